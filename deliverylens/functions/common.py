@@ -41,8 +41,3 @@ def isin_if_set(col, values) -> Column:
 def safe_ratio(numerator, denominator) -> Column:
     """``numerator / denominator``; NULL for a zero or NULL divisor (A4)."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Pass-through marker for global aggregates that always give one row."""
-    return df
