@@ -8,17 +8,18 @@ map-side instead of being shuffled row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.functions.common import report_double
 from deliverylens.functions.keys import after_first_separator, after_last_separator
 from deliverylens.functions.timefn import (
-    humanize_seconds, in_range, last_days_window, parse_instant, report_as_of, seconds_between,
+    humanize_seconds, in_range, last_days_window, month_start, parse_instant, report_as_of, seconds_between,
     sunday_week, utc_midnight,
 )
 from deliverylens.sources.tables import read_tables
-import datetime as dt
 
 
 def merged_recently(t: dict, as_of) -> DataFrame:
@@ -150,3 +151,21 @@ def run_pull_requests_with_reviews(spark: SparkSession, root: str):
 
 def run_approx_weekly_active_authors(spark: SparkSession, root: str):
     return approx_weekly_active_authors(_prs(spark, root))
+
+
+def top_reviewers_per_month(t: dict, k: int = 5) -> DataFrame:
+    """The k reviewers with the most reviews in each UTC calendar month.
+
+    Reviews are counted per (month, reviewer) first, so the ranking window
+    only sees one row per reviewer and month; ties go to the reviewer name
+    in ascending order. The limit per month is the feature (a top-k card).
+    """
+    counts = (t["vcs_pull_request_review"].filter(F.col("reviewer").isNotNull() & F.col("submittedAt").isNotNull())
+              .groupBy(month_start("submittedAt").alias("month"), "reviewer").agg(F.count(F.lit(1)).alias("reviews")))
+    w = Window.partitionBy("month").orderBy(F.desc("reviews"), F.asc("reviewer"))
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("month", "rank", "reviewer", "reviews"))
+
+
+def run_top_reviewers_per_month(spark: SparkSession, root: str, k: int = 5):
+    return top_reviewers_per_month(_prs(spark, root, "vcs_pull_request_review"), k)

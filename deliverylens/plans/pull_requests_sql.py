@@ -62,3 +62,11 @@ WITH r AS (
 SELECT p.id, p.title, COALESCE(r.reviews, []) AS reviews, CAST(len(COALESCE(r.reviews, [])) AS INTEGER) AS review_count
 FROM vcs_pull_request p LEFT JOIN r ON r.pullRequest = p.id
 """
+
+TOP_FIVE_REVIEWERS_PER_MONTH_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', submittedAt)) AS DATE) AS month, reviewer, COUNT(*)::BIGINT AS reviews
+  FROM vcs_pull_request_review WHERE reviewer IS NOT NULL AND submittedAt IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY reviews DESC, reviewer) AS INTEGER) AS rank FROM c)
+SELECT month, rank, reviewer, reviews FROM r WHERE rank <= 5
+"""

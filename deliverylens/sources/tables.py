@@ -33,3 +33,25 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path (local, HDFS or object store) is a folder, asked through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_reader(spark: SparkSession, path: str, schema):
+    """A Parquet stream reader over a table path.
+
+    A table stored as a folder streams that folder (new files are new
+    input). A table stored as one file streams its parent folder, filtered
+    to that file name.
+    """
+    reader = spark.readStream.schema(schema)
+    if is_directory(spark, path):
+        return reader, path
+    parent, name = os.path.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", name), parent

@@ -97,3 +97,7 @@ def test_approx_authors_close(spark, root):
     for w, s in weekly.items():
         assert abs(got[w] - len(s)) <= 0.05 * len(s)
     assert exact  # the table has dated authors
+
+
+def test_top_reviewers_match_sql(spark, root):
+    assert_same(P.run_top_reviewers_per_month(spark, root), PS.TOP_FIVE_REVIEWERS_PER_MONTH_SQL, root)
