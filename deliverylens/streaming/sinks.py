@@ -40,3 +40,18 @@ def run_available_now(stream_writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def epochs(spark: SparkSession, out: str) -> list[int]:
+    """Epoch numbers written under ``out`` (listed through Hadoop's FileSystem)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)

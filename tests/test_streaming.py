@@ -55,3 +55,22 @@ def test_restart_and_replay_do_not_double_count(spark, root, scratch):
     early.repartition(2).write.parquet(os.path.join(source, "part=2"))
     final = J.run_counts(spark, source, schema, J.merged_pr_counts, ["repository", "week"], out, ckpt)
     _same(final, J.merged_pr_counts(prs))
+
+
+def test_apply_stream_restart_equals_batch(spark, root, scratch):
+    from deliverylens.plans import apply as AP
+    from deliverylens.streaming import apply_stream as S
+    calls = spark.read.parquet(f"{root}/api_calls.parquet")
+    source, work = os.path.join(scratch, "calls"), os.path.join(scratch, "work")
+    cut = calls.agg(F.percentile_approx("posted_at", 0.5)).first()[0]
+    first = calls.groupBy("call_id").agg(F.min("posted_at").alias("f"))
+    tagged = calls.join(first, "call_id")
+    tagged.filter(F.col("f") < F.lit(cut)).drop("f").coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    S.run_apply_stream(spark, source, calls.schema, work)
+    # the rest arrives later, plus a replay of deliveries already applied
+    rest = tagged.filter(F.col("f") >= F.lit(cut)).drop("f")
+    rest.unionByName(calls.limit(50)).coalesce(1).write.parquet(os.path.join(source, "part=2"))
+    final = S.run_apply_stream(spark, source, calls.schema, work)
+    batch = AP.apply_calls(calls)
+    as_rows = lambda df: sorted(tuple(r) for r in AP.store_summary(df).collect())
+    assert as_rows(final) == as_rows(batch)
