@@ -133,27 +133,37 @@ CHANGELOG_TYPE = "array<struct<status:struct<category:string,detail:string>,chan
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def body_variant() -> Column:
-    return F.col("_v")
+def parameters(endpoints=None) -> list[str]:
+    """Distinct parameter names of the given endpoints (all by default), in catalog order."""
+    seen: dict[str, None] = {}
+    for name in (endpoints or ENDPOINTS):
+        for param, _, _ in ENDPOINTS[name]:
+            seen.setdefault(param, None)
+    return list(seen)
 
 
 def raw(param: str) -> Column:
-    """The parameter as a Variant: SQL NULL when absent, a Variant null for JSON null."""
-    return F.try_variant_get(body_variant(), f"$.{param}", "variant")
+    """The parameter as a Variant: SQL NULL when absent, a Variant null for JSON null.
 
-
-def present(param: str) -> Column:
-    r = raw(param)
-    return r.isNotNull() & ~F.is_variant_null(r)
+    ``parsed`` turns the body into a map of parameter to Variant once, so
+    each parameter is a small map lookup and the validation and projection
+    expressions stay compact enough for generated code.
+    """
+    return F.col("_m")[param]
 
 
 def json_type(param: str) -> Column:
+    """The parameter's JSON type as Spark names it (STRING, BIGINT, OBJECT<...>, VOID for null)."""
     return F.schema_of_variant(raw(param))
 
 
+def present(param: str) -> Column:
+    return raw(param).isNotNull() & (json_type(param) != F.lit("VOID"))
+
+
 def text(param: str) -> Column:
     """The parameter as text (numbers as their JSON text)."""
-    return F.try_variant_get(body_variant(), f"$.{param}", "string")
+    return F.try_variant_get(raw(param), "$", "string")
 
 
 def timestamp(param: str) -> Column:
@@ -163,22 +173,21 @@ def timestamp(param: str) -> Column:
 
 def category(param: str) -> Column:
     """A {category, detail} object; a non-object gives a NULL struct."""
-    return F.when(json_type(param).startswith("OBJECT"),
-                  F.try_variant_get(body_variant(), f"$.{param}", CATEGORY_TYPE))
+    return F.when(json_type(param).startswith("OBJECT"), F.try_variant_get(raw(param), "$", CATEGORY_TYPE))
 
 
 def number(param: str, spark_type: str = "double") -> Column:
     t = json_type(param)
     numeric = t.startswith("DECIMAL") | t.isin(*_INTEGRAL) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
-    return F.when(numeric, F.try_variant_get(body_variant(), f"$.{param}", spark_type))
+    return F.when(numeric, F.try_variant_get(raw(param), "$", spark_type))
 
 
 def boolean(param: str) -> Column:
-    return F.when(json_type(param) == F.lit("BOOLEAN"), F.try_variant_get(body_variant(), f"$.{param}", "boolean"))
+    return F.when(json_type(param) == F.lit("BOOLEAN"), F.try_variant_get(raw(param), "$", "boolean"))
 
 
 def changelog(param: str) -> Column:
-    return F.try_variant_get(body_variant(), f"$.{param}", CHANGELOG_TYPE)
+    return F.try_variant_get(raw(param), "$", CHANGELOG_TYPE)
 
 
 def _type_ok(param: str, kind: str) -> Column:
@@ -214,11 +223,11 @@ def _bad_type(endpoint: str) -> Column:
     return cond
 
 
-def parsed(calls: DataFrame) -> DataFrame:
-    """Calls with the body parsed once (``_v``) and an ``is_object`` flag."""
-    v = F.try_parse_json(F.col("body"))
-    return (calls.withColumn("_v", v)
-            .withColumn("is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))))
+def parsed(calls: DataFrame, endpoints=None) -> DataFrame:
+    """Calls with the body parsed once into a map of parameter to Variant (``_m``,
+    NULL unless the body is a JSON object) and an ``is_object`` flag."""
+    as_map = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+    return calls.withColumn("_m", as_map).withColumn("is_object", F.col("_m").isNotNull())
 
 
 def rejection_reason(endpoints=None) -> Column:
@@ -258,7 +267,7 @@ def deliveries(calls: DataFrame) -> DataFrame:
 def valid_calls(calls: DataFrame, endpoints) -> DataFrame:
     """Deliveries of the given endpoints that pass validation, with ``seq``."""
     endpoints = list(endpoints)
-    d = parsed(deliveries(calls.filter(F.col("endpoint").isin(*endpoints))))
+    d = parsed(deliveries(calls.filter(F.col("endpoint").isin(*endpoints))), endpoints)
     return (d.withColumn("reason", rejection_reason(endpoints)).filter(F.col("reason").isNull()).drop("reason")
             .withColumn("seq", F.struct("posted_at", "call_id")))
 
