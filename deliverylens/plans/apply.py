@@ -247,80 +247,101 @@ ENDPOINT_WRITES: dict[str, Write] = {
 }
 
 
-def _value(param: str, kind: str) -> Column:
-    """A parameter as stored text: JSON text for objects and arrays, ISO text for times."""
-    if not param:
-        return F.lit(None).cast("string")
-    if kind == A.TIMESTAMP:
-        return F.date_format(A.timestamp(param), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    if kind in (A.CATEGORY, A.JSON):
-        raw = A.raw(param)
-        return F.when(raw.isNotNull() & ~F.is_variant_null(raw), F.to_json(raw))
-    return A.text(param)
-
-
-def _key_value(param: str, kind: str) -> Column:
-    if kind == A.CATEGORY:
-        return category_detail_key_part(A.category(param))
-    if kind == A.TIMESTAMP:
-        return epoch_key_part(A.timestamp(param))
-    return A.text(param)
-
-
-def _flatten(w: Write, is_root: bool) -> tuple[Column, list[Column], list[Column]]:
-    """(id, write structs, must-exist ids) for a write and its parents."""
-    structs: list[Column] = []
-    required: list[Column] = []
-    parent_ids: dict[str, Column] = {}
-    for col, parent in w.parents.items():
-        pid, pstructs, preq = _flatten(parent, False)
-        parent_ids[col] = pid
-        if parent.must_exist:
-            required.append(F.struct(F.lit(parent.table).alias("table"), pid.alias("id")))
-        else:
-            structs.extend(pstructs)
-        required.extend(preq)
-    parts = []
+_PART = "struct<param:string,kind:string>"
+_VALUE = f"struct<column:string,parts:array<{_PART}>,is_id:boolean>"
+WRITE_SPEC_SCHEMA = (f"endpoint string, table string, id_parts array<{_PART}>, value_specs array<{_VALUE}>, "
+                     f"updates array<string>, anonymous boolean, requires array<struct<table:string,parts:array<{_PART}>>>")
+
+
+def _id_parts(w: Write) -> list[tuple[str, str]]:
+    """The leaf parameters an id joins, in order (a parent's id embeds its own key parts)."""
+    parts: list[tuple[str, str]] = []
     for k in TABLE_KEYS[w.table]:
-        if k in parent_ids:
-            parts.append(parent_ids[k])
+        if k in w.parents:
+            parts.extend(_id_parts(w.parents[k]))
         elif k in w.fields:
-            parts.append(_key_value(*w.fields[k]))
+            parts.append(w.fields[k])
         else:
             # A key part the endpoint never supplies stays empty (an incident without a source).
-            parts.append(F.lit(None).cast("string"))
-    wid = pkey(*parts)
-    values = [F.lit(c) for c in list(w.fields) + list(parent_ids)]
-    vals = [_value(*w.fields[c]) for c in w.fields] + list(parent_ids.values())
-    updates = (w.updates + ["origin"]) if is_root else []
-    structs.append(F.struct(
-        F.lit(w.table).alias("table"), wid.alias("id"),
-        F.map_from_arrays(F.array(*values), F.array(*[v.cast("string") for v in vals])).alias("values")
-        if values else F.create_map().cast("map<string,string>").alias("values"),
-        F.array(*[F.lit(u) for u in updates]).cast("array<string>").alias("updates"),
-        F.lit(w.anonymous).alias("anonymous")))
-    return wid, structs, required
+            parts.append(("", A.TEXT))
+    return parts
+
+
+def write_specs() -> list[tuple]:
+    """The endpoint catalog flattened to one row per write (root and parents)."""
+    rows = []
+
+    def walk(endpoint, w, is_root, requires):
+        values = [(c, [(p, k)], False) for c, (p, k) in w.fields.items()]
+        for col, parent in w.parents.items():
+            values.append((col, _id_parts(parent), True))
+            if parent.must_exist:
+                requires.append((parent.table, _id_parts(parent)))
+            else:
+                walk(endpoint, parent, False, requires)
+        updates = (w.updates + ["origin"]) if is_root else []
+        rows.append([endpoint, w.table, _id_parts(w), values, updates, w.anonymous])
+
+    for endpoint, root in ENDPOINT_WRITES.items():
+        requires: list = []
+        start = len(rows)
+        walk(endpoint, root, True, requires)
+        for row in rows[start:]:
+            row.append(requires)
+    return [tuple(r) for r in rows]
+
+
+def _key_text(v: Column, kind: Column) -> Column:
+    """A parameter as an id part: text, epoch milliseconds for times, printed JSON for objects."""
+    as_text = F.try_variant_get(v, "$", "string")
+    return (F.when(kind == F.lit(A.CATEGORY),
+                   category_detail_key_part(F.when(F.schema_of_variant(v).startswith("OBJECT"),
+                                                   F.try_variant_get(v, "$", A.CATEGORY_TYPE))))
+            .when(kind == F.lit(A.TIMESTAMP),
+                  epoch_key_part(F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_to_timestamp(as_text))))
+            .otherwise(as_text))
+
+
+def _value_text(v: Column, kind: Column) -> Column:
+    """A parameter as stored text: JSON text for objects and arrays, ISO text for times."""
+    as_text = F.try_variant_get(v, "$", "string")
+    present = v.isNotNull() & (F.schema_of_variant(v) != F.lit("VOID"))
+    ts = F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_to_timestamp(as_text))
+    return (F.when(kind == F.lit(A.TIMESTAMP), F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+            .when(kind.isin(A.CATEGORY, A.JSON), F.when(present, F.to_json(v)))
+            .otherwise(as_text))
+
+
+def _join_key(parts: Column) -> Column:
+    m = F.col("_m")
+    return F.array_join(F.transform(parts, lambda p: F.coalesce(_key_text(m[p["param"]], p["kind"]), F.lit(""))),
+                        "|")
 
 
 def projected_writes(calls: DataFrame) -> DataFrame:
     """One row per write of every valid call: table, id, seq, origin, refreshedAt, values, updates.
 
-    One projection: a CASE over the endpoint yields each call's array of
-    writes, which is exploded, so the plan stays one scan deep whatever the
-    number of endpoints.
+    The write catalog (one row per write of each endpoint, a fixed set of
+    about a hundred rows) is broadcast to the calls; ids and values are
+    computed with higher-order functions over each write's specification,
+    so the expressions have the same small size for every endpoint.
     """
+    spark = calls.sparkSession
     valid = A.valid_calls(calls, list(ENDPOINT_WRITES))
-    writes_case, requires_case = None, None
-    for endpoint, root in ENDPOINT_WRITES.items():
-        _, structs, required = _flatten(root, True)
-        hit = F.col("endpoint") == F.lit(endpoint)
-        arr = F.array(*structs)
-        req = F.array(*required).cast("array<struct<table:string,id:string>>")
-        writes_case = F.when(hit, arr) if writes_case is None else writes_case.when(hit, arr)
-        requires_case = F.when(hit, req) if requires_case is None else requires_case.when(hit, req)
-    rows = valid.select("seq", F.col("posted_at").alias("refreshedAt"), A.text("data_origin").alias("origin"),
-                        requires_case.alias("requires"), F.explode(writes_case).alias("w"))
-    return rows.select("seq", "refreshedAt", "origin", "requires", "w.*")
+    specs = spark.createDataFrame(write_specs(), WRITE_SPEC_SCHEMA)
+    rows = valid.join(F.broadcast(specs), "endpoint", "inner")
+    m = F.col("_m")
+    value_entries = F.transform(
+        "value_specs",
+        lambda c: F.struct(c["column"].alias("key"),
+                           F.when(c["is_id"], _join_key(c["parts"]))
+                           .otherwise(_value_text(m[F.get(c["parts"], 0)["param"]], F.get(c["parts"], 0)["kind"]))
+                           .alias("value")))
+    requires = F.transform("requires", lambda r: F.struct(r["table"].alias("table"), _join_key(r["parts"]).alias("id")))
+    return rows.select(
+        "seq", F.col("posted_at").alias("refreshedAt"), A.text("data_origin").alias("origin"),
+        requires.alias("requires"), "table", _join_key(F.col("id_parts")).alias("id"),
+        F.map_from_entries(value_entries).alias("values"), "updates", "anonymous")
 
 
 def _accept(writes: DataFrame, current: DataFrame | None) -> DataFrame:

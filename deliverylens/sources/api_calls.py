@@ -190,62 +190,56 @@ def changelog(param: str) -> Column:
     return F.try_variant_get(raw(param), "$", CHANGELOG_TYPE)
 
 
-def _type_ok(param: str, kind: str) -> Column:
-    t = json_type(param)
-    if kind == TIMESTAMP:
-        return (t == F.lit("STRING")) & F.try_to_timestamp(text(param)).isNotNull()
-    if kind == CATEGORY:
-        return t.startswith("OBJECT")
-    if kind == TASK_TYPE:
-        return t.startswith("OBJECT") | (t == F.lit("STRING"))
-    if kind == FLOAT:
-        return t.startswith("DECIMAL") | t.isin(*_INTEGRAL) | t.isin("DOUBLE", "FLOAT")
-    if kind == INT:
-        return t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    if kind == BOOLEAN:
-        return t == F.lit("BOOLEAN")
-    return F.lit(True)
-
-
-def _missing(endpoint: str) -> Column:
-    cond = F.lit(False)
-    for param, _, required in ENDPOINTS[endpoint]:
-        if required:
-            cond = cond | ~present(param)
-    return cond
-
-
-def _bad_type(endpoint: str) -> Column:
-    cond = F.lit(False)
-    for param, kind, _ in ENDPOINTS[endpoint]:
-        if kind not in (TEXT, JSON):
-            cond = cond | (present(param) & ~_type_ok(param, kind))
-    return cond
+def _type_ok_of(kind: Column, v: Column) -> Column:
+    """Whether Variant ``v`` converts to parameter type ``kind`` (a column holding the type name)."""
+    t = F.schema_of_variant(v)
+    numeric = t.startswith("DECIMAL") | t.isin(*_INTEGRAL) | t.isin("DOUBLE", "FLOAT")
+    return (F.when(kind == F.lit(TIMESTAMP),
+                   (t == F.lit("STRING")) & F.try_to_timestamp(F.try_variant_get(v, "$", "string")).isNotNull())
+            .when(kind == F.lit(CATEGORY), t.startswith("OBJECT"))
+            .when(kind == F.lit(TASK_TYPE), t.startswith("OBJECT") | (t == F.lit("STRING")))
+            .when(kind == F.lit(FLOAT), numeric)
+            .when(kind == F.lit(INT), t.isin(*_INTEGRAL) | t.rlike(r"^DECIMAL\(\d+,0\)$"))
+            .when(kind == F.lit(BOOLEAN), t == F.lit("BOOLEAN"))
+            .otherwise(F.lit(True)))
+
+
+SPEC_SCHEMA = "endpoint string, _specs array<struct<param:string,kind:string,required:boolean>>"
+
+
+def parameter_specs(spark) -> DataFrame:
+    """The endpoint catalog as a small table: endpoint -> array of (param, kind, required)."""
+    return spark.createDataFrame([(name, [(p, k, r) for p, k, r in params]) for name, params in ENDPOINTS.items()],
+                                 SPEC_SCHEMA)
 
 
 def parsed(calls: DataFrame, endpoints=None) -> DataFrame:
     """Calls with the body parsed once into a map of parameter to Variant (``_m``,
     NULL unless the body is a JSON object) and an ``is_object`` flag."""
     as_map = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
-    return calls.withColumn("_m", as_map).withColumn("is_object", F.col("_m").isNotNull())
+    # The catalog is a fixed table of 28 rows, so broadcasting it is always cheap.
+    specs = F.broadcast(parameter_specs(calls.sparkSession))
+    return (calls.join(specs, "endpoint", "left").withColumn("_m", as_map)
+            .withColumn("is_object", F.col("_m").isNotNull()))
 
 
 def rejection_reason(endpoints=None) -> Column:
     """First reason a parsed call cannot be applied, or NULL.
 
     Order: bad_json, unknown_endpoint, missing_required, bad_type. Names are
-    case-sensitive. Only the branches of ``endpoints`` are built when given.
+    case-sensitive. The call's parameter list is looked up in the catalog
+    and checked with ``exists`` over it, so the expression has the same
+    small size for any number of endpoints.
     """
-    names = list(endpoints or ENDPOINTS)
     endpoint = F.col("endpoint")
-    m_expr, b_expr = None, None
-    for name in names:
-        m_expr = (F.when(endpoint == F.lit(name), _missing(name)) if m_expr is None
-                  else m_expr.when(endpoint == F.lit(name), _missing(name)))
-        b_expr = (F.when(endpoint == F.lit(name), _bad_type(name)) if b_expr is None
-                  else b_expr.when(endpoint == F.lit(name), _bad_type(name)))
-    missing = F.coalesce(m_expr, F.lit(False))
-    bad = F.coalesce(b_expr, F.lit(False))
+    specs = F.coalesce(F.col("_specs"), F.array().cast("array<struct<param:string,kind:string,required:boolean>>"))
+    m = F.col("_m")
+
+    def absent(v):
+        return v.isNull() | (F.schema_of_variant(v) == F.lit("VOID"))
+
+    missing = F.exists(specs, lambda sp: sp["required"] & absent(m[sp["param"]]))
+    bad = F.exists(specs, lambda sp: ~absent(m[sp["param"]]) & ~_type_ok_of(sp["kind"], m[sp["param"]]))
     return (F.when(~F.col("is_object"), "bad_json")
             .when(endpoint.isNull() | ~endpoint.isin(*ENDPOINTS.keys()), "unknown_endpoint")
             .when(missing, "missing_required")
