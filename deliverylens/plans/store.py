@@ -164,3 +164,55 @@ def run_incidents_from_tasks(spark: SparkSession, root: str, as_of=None, mark=EP
 
 def run_task_root_ancestor(spark: SparkSession, root: str):
     return task_root_ancestor(read_tables(spark, root, "tms_task"))
+
+
+# ---- staging views ------------------------------------------------------------------
+
+# Column renames of the staging views, in the order the views list them
+# (source column, view column).
+BASE_BUILD_COLUMNS = [
+    ("id", "id"), ("origin", "origin"), ("refreshedAt", "refreshed_at"), ("uid", "uid"), ("name", "name"),
+    ("number", "number"), ("createdAt", "created_at"), ("startedAt", "started_at"), ("endedAt", "ended_at"),
+    ("status", "status"), ("url", "url"), ("pipeline", "pipeline"), ("statusDetail", "status_detail"),
+    ("statusCategory", "status_category"),
+]
+BASE_PIPELINE_COLUMNS = [("id", "id"), ("name", "name")]
+BASE_TASK_COLUMNS = [
+    ("id", "task_id"), ("uid", "task_uid"), ("name", "task_name"), ("origin", "task_origin"),
+    ("description", "task_description"), ("url", "task_url"), ("status", "task_status"),
+    ("priority", "task_priority"), ("createdAt", "task_created_at"), ("updatedAt", "task_updated_at"),
+    ("refreshedAt", "refreshed_at"), ("creator", "creator_identity_id"), ("typeDetail", "type_detail"),
+    ("source", "task_source"),
+]
+
+
+def _rename(df: DataFrame, mapping) -> DataFrame:
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
+
+
+def base_build(t: dict, as_of=EPOCH) -> DataFrame:
+    """Builds with snake-case columns (T1); generated status columns are recomputed."""
+    return _rename(S.conform_builds(t["cicd_build"], as_of), BASE_BUILD_COLUMNS)
+
+
+def base_pipeline(t: dict) -> DataFrame:
+    """Pipeline ids and names (T2)."""
+    return _rename(t["cicd_pipeline"], BASE_PIPELINE_COLUMNS)
+
+
+def base_task(t: dict) -> DataFrame:
+    """Tasks with prefixed snake-case columns; the creator becomes creator_identity_id (T3)."""
+    return _rename(t["tms_task"].withColumn("typeDetail", F.col("type.detail")), BASE_TASK_COLUMNS)
+
+
+def task_creator_checks(t: dict, output_path: str | None = None) -> DataFrame:
+    """Not-null test of the task-creator report (T10): failing rows per column.
+
+    When ``output_path`` is given the report itself is written there first.
+    """
+    from deliverylens.plans.tasks import not_null_failures, task_creators
+    report = task_creators(t)
+    if output_path:
+        report.write.mode("overwrite").parquet(output_path)
+        report = report.sparkSession.read.parquet(output_path)
+    return not_null_failures(report, ["month", "year", "creator_identity_id", "num_tasks_created", "rank"])
