@@ -86,3 +86,17 @@ def test_asof_edges(spark):
         "pid string, k string, at timestamp")
     out = {r["pid"]: r["m"] for r in latest_at_or_before(probes, refs, "k", "at", "ts", "id", "id", ["pid"], "m").collect()}
     assert out == {"p1": "d3", "p2": "d1", "p3": None, "p4": None, "p5": None, "p6": None}
+
+
+def test_exact_median_with_a_hot_group(spark):
+    import random
+    from deliverylens.operators.quantiles import exact_median
+    rng = random.Random(7)
+    rows = [("hot", rng.random() * 1000) for _ in range(20001)]
+    rows += [("hot", 500.0)] * 50 + [("even", 1.0), ("even", 4.0), ("one", 2.5), ("one", None), ("ties", 3.0),
+                                     ("ties", 3.0), ("ties", 9.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["median"] for r in exact_median(df, "k", "v").collect()}
+    hot = sorted(v for k, v in rows if k == "hot")
+    assert got["hot"] == hot[len(hot) // 2]
+    assert got["even"] == 2.5 and got["one"] == 2.5 and got["ties"] == 3.0
