@@ -16,19 +16,19 @@ def report_double(col) -> Column:
 
 
 def not_equal_or_null(col, value) -> Column:
-    """The dashboard '!=' operator: keeps rows where the column is NULL (P3)."""
+    """The dashboard '!=' operator: keeps rows where the column is NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return ~c.eqNullSafe(F.lit(value))
 
 
 def not_empty(col) -> Column:
-    """Neither NULL nor the empty text (P4)."""
+    """Neither NULL nor the empty text."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & (c != F.lit(""))
 
 
 def isin_if_set(col, values) -> Column:
-    """Exact membership when a list is given; TRUE when the filter is unset (P6)."""
+    """Exact membership when a list is given; TRUE when the filter is unset."""
     if values is None:
         return F.lit(True)
     c = F.col(col) if isinstance(col, str) else col
@@ -39,5 +39,5 @@ def isin_if_set(col, values) -> Column:
 
 
 def safe_ratio(numerator, denominator) -> Column:
-    """``numerator / denominator``; NULL for a zero or NULL divisor (A4)."""
+    """``numerator / denominator``; NULL for a zero or NULL divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

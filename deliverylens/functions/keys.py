@@ -18,7 +18,7 @@ def _col(c) -> Column:
 
 
 def pkey(*parts) -> Column:
-    """Join key parts with '|', a NULL part as empty text (K1).
+    """Join key parts with '|', a NULL part as empty text.
 
     ``concat_ws`` would drop NULL parts and shift the slots, so the parts are
     coalesced first.
@@ -50,12 +50,12 @@ def after_last_separator(col) -> Column:
 
 
 def epoch_key_part(ts) -> Column:
-    """A timestamp as epoch milliseconds in text, used as a key part (K3)."""
+    """A timestamp as epoch milliseconds in text, used as a key part."""
     return F.unix_millis(_col(ts)).cast("string")
 
 
 def category_detail_key_part(col) -> Column:
-    """A category/detail object printed the way the store prints JSON keys (K2).
+    """A category/detail object printed the way the store prints JSON keys.
 
     Shorter keys come first and a space follows ':' and ','; NULL fields are
     left out, so ``{"detail": "B", "category": "A"}``.

@@ -54,7 +54,7 @@ def utc_midnight(day: dt.date) -> dt.datetime:
 
 
 def last_days_window(as_of, days: int = 30, include_today: bool = True) -> tuple[dt.datetime, dt.datetime]:
-    """Half-open bounds of a relative day window (P5).
+    """Half-open bounds of a relative day window.
 
     With today's date ``d`` (UTC date of ``as_of``): ``[d - days, d + 1)`` with
     the current day, ``[d - days, d)`` without it.
@@ -83,13 +83,13 @@ def utc_date(col) -> Column:
 
 
 def sunday_week(col) -> Column:
-    """The Sunday on or before the UTC date of a timestamp (F2)."""
+    """The Sunday on or before the UTC date of a timestamp."""
     d = utc_date(col)
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
 def monday_week(col) -> Column:
-    """The Monday on or before the UTC date of a timestamp (F2)."""
+    """The Monday on or before the UTC date of a timestamp."""
     d = utc_date(col)
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
@@ -114,7 +114,7 @@ def millis_to_timestamp(col) -> Column:
 
 
 def humanize_seconds(seconds) -> Column:
-    """Print a duration as its non-zero parts, largest first (F4).
+    """Print a duration as its non-zero parts, largest first.
 
     Years are 360 days and months 30 days; seconds are rounded half away from
     zero; units are always plural; NULL gives the empty text.

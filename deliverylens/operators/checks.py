@@ -12,7 +12,7 @@ from deliverylens.functions.keys import pkey
 
 
 def check_keys(t: dict) -> DataFrame:
-    """Per table: duplicate ids, rows missing a required value, ids that differ from their key parts (K9)."""
+    """Per table: duplicate ids, rows missing a required value, ids that differ from their key parts."""
     rows = []
     for name, parts in KEY_PARTS.items():
         df = t[name]
@@ -43,7 +43,7 @@ def _orphan_values(t: dict, child: str, column: str, parent: str) -> DataFrame:
 
 
 def check_references(t: dict) -> DataFrame:
-    """Per foreign key: child rows pointing at no parent, and the distinct missing values (K10)."""
+    """Per foreign key: child rows pointing at no parent, and the distinct missing values."""
     out = []
     for child, column, parent in FOREIGN_KEYS:
         missing = _orphan_values(t, child, column, parent)

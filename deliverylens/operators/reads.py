@@ -34,7 +34,7 @@ _COMPARISONS = {
 
 
 def where(expr: dict) -> Column:
-    """A boolean expression from a nested mapping (P2).
+    """A boolean expression from a nested mapping.
 
     ``{"origin": {"_eq": "a"}, "_or": [{...}, {...}], "_not": {...}}``;
     several keys at one level are ANDed; ``{}`` is TRUE. Nested column
@@ -59,20 +59,20 @@ def where(expr: dict) -> Column:
 
 
 def select_where(df: DataFrame, columns: list[str], expr: dict | None = None) -> DataFrame:
-    """Rows matching ``expr``, with the chosen columns (P1)."""
+    """Rows matching ``expr``, with the chosen columns."""
     out = df.filter(where(expr)) if expr else df
     return out.select(*columns)
 
 
 def lookup_parent(df: DataFrame, fk: str, parent: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Attach the parent row a foreign key names as a struct column ``name`` (J4); NULL when missing."""
+    """Attach the parent row a foreign key names as a struct column ``name``; NULL when missing."""
     p = parent.select(F.col("id").alias("_pid"), F.struct(*[F.col(c) for c in columns]).alias(name))
     return df.join(p, df[fk] == p["_pid"], "left").drop("_pid")
 
 
 def nest_children(df: DataFrame, child: DataFrame, fk: str, columns: list[str], order_by: list[str],
                   name: str) -> DataFrame:
-    """Nest each row's children as a sorted array ``name`` (J5); empty, never NULL, without children.
+    """Nest each row's children as a sorted array ``name``; empty, never NULL, without children.
 
     Children are collected per parent id in one aggregation and sorted by
     ``order_by`` (ascending, NULLs last), then by the remaining columns.
@@ -90,7 +90,7 @@ def nest_children(df: DataFrame, child: DataFrame, fk: str, columns: list[str],
 
 def filter_by_relation(df: DataFrame, key: str, related: DataFrame, related_key: str,
                        expr: dict | None = None) -> DataFrame:
-    """Rows that have at least one related row matching ``expr`` (J6); each row once."""
+    """Rows that have at least one related row matching ``expr``; each row once."""
     r = related.filter(where(expr)) if expr else related
     return df.join(r.select(F.col(related_key).alias(key)).distinct(), key, "left_semi")
 
@@ -104,7 +104,7 @@ _AGGREGATES = {
 
 def table_aggregate(df: DataFrame, aggregates: dict[str, tuple[str, str]], expr: dict | None = None,
                     by: list[str] | None = None) -> DataFrame:
-    """Aggregates of a table, optionally per foreign key (A8).
+    """Aggregates of a table, optionally per foreign key.
 
     ``aggregates`` maps an output name to (function, column); functions are
     count, min, max, sum, avg, stddev and variance.
@@ -115,7 +115,7 @@ def table_aggregate(df: DataFrame, aggregates: dict[str, tuple[str, str]], expr:
 
 
 def page(df: DataFrame, order_by: list[Column], limit: int, offset: int = 0, tiebreak: str = "id") -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` of a stable order (O2); the tie-break makes pages repeatable."""
+    """Rows ``offset+1 .. offset+limit`` of a stable order; the tie-break makes pages repeatable."""
     if limit <= 0 or offset < 0:
         raise ValueError("limit must be positive and offset non-negative")
     return df.orderBy(*order_by, F.asc(tiebreak)).offset(offset).limit(limit)

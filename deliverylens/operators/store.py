@@ -15,7 +15,7 @@ from deliverylens.operators.graph import blocked_closure
 
 
 def conform(df: DataFrame, schema: list[tuple[str, str]], generated: list[tuple[str, str, str]], as_of) -> DataFrame:
-    """Bring rows to the current schema (K8).
+    """Bring rows to the current schema.
 
     Columns are cast to their current types; columns the input lacks are
     NULL; a NULL refreshedAt becomes ``as_of``; generated struct fields are
@@ -37,7 +37,7 @@ def conform_builds(builds: DataFrame, as_of) -> DataFrame:
 
 
 def expand_pull_requests(prs: DataFrame) -> DataFrame:
-    """The generated pull-request columns: state fields and diff counts (K4, K5)."""
+    """The generated pull-request columns: state fields and diff counts."""
     return prs.select(
         "id", "uid", "repository", F.col("state.category").alias("stateCategory"),
         F.col("state.detail").alias("stateDetail"),
@@ -47,7 +47,7 @@ def expand_pull_requests(prs: DataFrame) -> DataFrame:
 
 
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
-    """Set columns on rows matching ``cond`` (W6); a NULL condition does not match."""
+    """Set columns on rows matching ``cond``; a NULL condition does not match."""
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
@@ -59,14 +59,14 @@ def origin_matches(origin: str) -> Column:
 
 
 def delete_by_origin(df: DataFrame, origin: str) -> tuple[DataFrame, DataFrame]:
-    """Rows kept after deleting one writer's rows, and a one-row count report (W4)."""
+    """Rows kept after deleting one writer's rows, and a one-row count report."""
     hit = origin_matches(origin)
     report = df.agg(F.count_if(hit).alias("affected_rows"), F.count_if(~hit).alias("remaining_rows"))
     return df.filter(~hit), report
 
 
 def purge_origin(t: dict, origin: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete one writer's rows from every table, children before parents (W5).
+    """Delete one writer's rows from every table, children before parents.
 
     A candidate row is kept (blocked) when a surviving row refers to it.
     Returns the surviving tables and, per table, deleted and blocked counts.
@@ -126,20 +126,20 @@ def purge_origin(t: dict, origin: str) -> tuple[dict[str, DataFrame], DataFrame]
 
 
 def delete_insert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataFrame:
-    """Replace whole target rows by key and insert new keys (T8)."""
+    """Replace whole target rows by key and insert new keys."""
     kept = target.join(delta.select(key), key, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
 def materialize(target: DataFrame | None, model: DataFrame, key: str = "id", full_refresh: bool = False) -> DataFrame:
-    """Create on first run, replace on a requested full refresh, otherwise merge by key (T9)."""
+    """Create on first run, replace on a requested full refresh, otherwise merge by key."""
     if target is None or full_refresh:
         return model
     return delete_insert(target, model, key)
 
 
 def incremental_mark(target: DataFrame | None):
-    """The greatest refreshedAt of a target table; the epoch when it is empty or absent (T7)."""
+    """The greatest refreshedAt of a target table; the epoch when it is empty or absent."""
     import datetime as dt
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     if target is None:

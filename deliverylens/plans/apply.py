@@ -1,4 +1,4 @@
-"""Apply a mixed, ordered batch of endpoint calls to every canonical table (W3).
+"""Apply a mixed, ordered batch of endpoint calls to every canonical table.
 
 Each endpoint is a tree of writes: the root row and the parent rows it
 names (created as stubs when missing). A write sets some columns on insert

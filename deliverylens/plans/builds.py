@@ -1,6 +1,6 @@
 """Builds dashboard and build read jobs.
 
-Dashboard filters (P6): ``created`` bounds ``createdAt`` and defaults to the
+Dashboard filters: ``created`` bounds ``createdAt`` and defaults to the
 last 30 days before ``as_of`` (``[today-30, today+1)``); pass ``None`` for no
 date filter or a ``(lo, hi)`` pair. ``names`` keeps builds of pipelines with
 those exact names; ``None`` keeps all.
@@ -66,7 +66,7 @@ def _per_pipeline_then_named(per_pipeline: DataFrame, t: dict, names, how: str)
 
 
 def builds_by_ci_job(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Builds per pipeline name, largest first (M10)."""
+    """Builds per pipeline name, largest first."""
     per = filtered_builds(t, as_of, created).groupBy("pipeline").agg(F.count(F.lit(1)).alias("n"))
     named = _per_pipeline_then_named(per, t, names, "left")
     return (named.groupBy("name").agg(F.sum("n").cast("long").alias("count"))
@@ -74,7 +74,7 @@ def builds_by_ci_job(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
 
 
 def builds_by_status(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Builds per status category (M11); NULL status is its own group."""
+    """Builds per status category; NULL status is its own group."""
     builds = filtered_builds(t, as_of, created).withColumn("statusCategory", F.col("status.category"))
     if names is None:
         return builds.groupBy("statusCategory").agg(F.count(F.lit(1)).alias("count"))
@@ -89,7 +89,7 @@ def _duration_sums(builds: DataFrame, *keys) -> DataFrame:
 
 
 def avg_build_time(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Mean of endedAt - startedAt in minutes (M12).
+    """Mean of endedAt - startedAt in minutes.
 
     Only builds with a createdAt whose pipeline exists count; negative
     durations are kept.
@@ -101,7 +101,7 @@ def avg_build_time(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
 
 
 def avg_build_time_by_job_week(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Mean build minutes per pipeline name and Monday week of createdAt (M13)."""
+    """Mean build minutes per pipeline name and Monday week of createdAt."""
     builds = (filtered_builds(t, as_of, created).filter(F.col("createdAt").isNotNull())
               .withColumn("week", monday_week("createdAt")))
     per = _duration_sums(builds, "pipeline", "week")
@@ -112,7 +112,7 @@ def avg_build_time_by_job_week(t: dict, as_of, created=DEFAULT, names=None) -> D
 
 
 def unsuccessful_ci_jobs(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Builds whose status category is not exactly 'Success', per pipeline name (M14).
+    """Builds whose status category is not exactly 'Success', per pipeline name.
 
     NULL status or category counts as unsuccessful.
     """
@@ -132,7 +132,7 @@ def _named_builds(t: dict, as_of, created, names) -> DataFrame:
 
 
 def avg_build_steps(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Mean number of steps per build, a build without steps counting as one (M15)."""
+    """Mean number of steps per build, a build without steps counting as one."""
     builds = _named_builds(t, as_of, created, names).select("id")
     steps = (t["cicd_build_step"].filter(F.col("build").isNotNull())
              .groupBy(F.col("build").alias("id")).agg(F.count(F.lit(1)).alias("n")))
@@ -141,21 +141,21 @@ def avg_build_steps(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
 
 
 def builds_per_week(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Mean weekly build count over Sunday weeks that have builds (M16)."""
+    """Mean weekly build count over Sunday weeks that have builds."""
     weekly = (_named_builds(t, as_of, created, names).filter(F.col("createdAt").isNotNull())
               .groupBy(sunday_week("createdAt").alias("week")).agg(F.count(F.lit(1)).alias("n")))
     return weekly.agg(report_double(F.avg("n")).alias("avg"))
 
 
 def build_reliability(t: dict, as_of, created=DEFAULT, names=None) -> DataFrame:
-    """Share of builds whose status category is exactly 'Success' (M17)."""
+    """Share of builds whose status category is exactly 'Success'."""
     builds = _named_builds(t, as_of, created, names)
     ok = F.when(F.col("status.category").eqNullSafe("Success"), 1).otherwise(0)
     return builds.agg(report_double(safe_ratio(F.sum(ok), F.count(F.lit(1)))).alias("reliability"))
 
 
 def total_builds(t: dict) -> DataFrame:
-    """Count of all builds, stubs included (M3)."""
+    """Count of all builds, stubs included."""
     return t["cicd_build"].agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -171,7 +171,7 @@ def weekly_build_health(t: dict) -> DataFrame:
 
 
 def build_aggregate_by_job(t: dict) -> DataFrame:
-    """Relationship aggregate of builds per pipeline (A8): count and time statistics."""
+    """Relationship aggregate of builds per pipeline: count and time statistics."""
     secs = seconds_between("startedAt", "endedAt")
     return (t["cicd_build"].filter(F.col("pipeline").isNotNull())
             .groupBy("pipeline")
@@ -185,7 +185,7 @@ def build_aggregate_by_job(t: dict) -> DataFrame:
 
 
 def builds_with_parent_job(t: dict) -> DataFrame:
-    """Builds with their pipeline's columns attached (J4); a missing pipeline gives NULLs."""
+    """Builds with their pipeline's columns attached; a missing pipeline gives NULLs."""
     pipelines = t["cicd_pipeline"].select(
         F.col("id").alias("pipeline_id"), F.col("name").alias("pipeline_name"),
         F.col("organization").alias("pipeline_organization"))
@@ -197,7 +197,7 @@ def builds_with_parent_job(t: dict) -> DataFrame:
 
 
 def recent_builds_page(t: dict, pipeline: str, limit: int = 50, offset: int = 0) -> DataFrame:
-    """One page of a pipeline's builds, newest first (O2).
+    """One page of a pipeline's builds, newest first.
 
     Order: createdAt descending with NULLs first, then id ascending, so pages
     are stable. The limit is the feature here: a list page.
@@ -213,7 +213,7 @@ def recent_builds_page(t: dict, pipeline: str, limit: int = 50, offset: int = 0)
 
 
 def builds_with_failed_steps(t: dict) -> DataFrame:
-    """Builds with at least one step whose status category is exactly 'Failed' (J6)."""
+    """Builds with at least one step whose status category is exactly 'Failed'."""
     failed = (t["cicd_build_step"].filter(F.col("status.category") == F.lit("Failed"))
               .groupBy(F.col("build").alias("id")).agg(F.count(F.lit(1)).alias("failed_steps")))
     return (t["cicd_build"].select("id", "pipeline", F.col("status.category").alias("statusCategory"))

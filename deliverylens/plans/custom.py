@@ -1,4 +1,4 @@
-"""User-defined metrics: parameterised Spark SQL over the canonical tables (C1).
+"""User-defined metrics: parameterised Spark SQL over the canonical tables.
 
 A metric is SQL text. Tables are referenced as ``{table_name}`` and bound
 to DataFrames (no session-wide views are created), named parameters are

@@ -59,7 +59,7 @@ def _completion(done_sum: Column, all_sum: Column) -> Column:
 # ---- overview (per epic) -------------------------------------------------------
 
 def epics_points_by_status(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Points per epic name and task status detail (M31)."""
+    """Points per epic name and task status detail."""
     per = _per_epic(epic_tasks(t), t, names, epic_status, [F.col("status.detail").alias("statusDetail")],
                     [F.sum("pts").alias("s")])
     return per.groupBy("epic", "statusDetail").agg(report_double(F.sum("s")).alias("sum"))
@@ -73,7 +73,7 @@ def _assignment_weeks(t: dict, tasks: DataFrame) -> DataFrame:
 
 
 def epics_developers_by_week(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Distinct assignees per epic name and Sunday week of assignment (M32)."""
+    """Distinct assignees per epic name and Sunday week of assignment."""
     pairs = (_assignment_weeks(t, epic_tasks(t))
              .groupBy(F.col("epic").alias("epic_id"), "week", "assignee").agg(F.lit(1).alias("one")))
     named = pairs.join(selected_epics(t, names, epic_status), "epic_id", "inner")
@@ -100,19 +100,19 @@ def _epic_rows(t: dict, names, epic_status, with_description: bool) -> DataFrame
 
 
 def epics_list(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Named Jira epics with the latest change of the same-uid task, latest first (M33)."""
+    """Named Jira epics with the latest change of the same-uid task, latest first."""
     return _epic_rows(t, names, epic_status, with_description=False)
 
 
 def epics_completion(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Done points over all points, per epic name (M34)."""
+    """Done points over all points, per epic name."""
     per = _per_epic(epic_tasks(t), t, names, epic_status, [],
                     [F.sum(F.when(_done(), F.col("pts")).otherwise(0.0)).alias("d"), F.sum("pts").alias("a")])
     return per.groupBy("epic").agg(_completion(F.sum("d"), F.sum("a")).alias("Completion"))
 
 
 def epics_assignments(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Assignments per epic name and assigned user name (M35).
+    """Assignments per epic name and assigned user name.
 
     The user name is the assignee id after its source prefix
     (``Jira|ann`` gives ``ann``); NULL or empty names are left out.
@@ -125,7 +125,7 @@ def epics_assignments(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame
 
 
 def epics_done_by_week(t: dict, names=None, epic_status=IN_PROGRESS) -> DataFrame:
-    """Done points per epic name and Sunday week of statusChangedAt (M36)."""
+    """Done points per epic name and Sunday week of statusChangedAt."""
     per = _per_epic(epic_tasks(t).filter(_done()), t, names, epic_status,
                     [sunday_week("statusChangedAt").alias("week")], [F.sum("pts").alias("s")])
     return per.groupBy("epic", "week").agg(report_double(F.sum("s")).alias("sum"))
@@ -140,19 +140,19 @@ def _selected_tasks(t: dict, names) -> DataFrame:
 
 
 def epic_completion(t: dict, names=None) -> DataFrame:
-    """One completion ratio over the selected epics (M37)."""
+    """One completion ratio over the selected epics."""
     tasks = _selected_tasks(t, names)
     return tasks.agg(_completion(F.sum(F.when(_done(), F.col("pts")).otherwise(0.0)), F.sum("pts"))
                      .alias("Completion"))
 
 
 def epic_detail(t: dict, names=None) -> DataFrame:
-    """Selected named Jira epics with status, latest change and description (M38)."""
+    """Selected named Jira epics with status, latest change and description."""
     return _epic_rows(t, names, None, with_description=True)
 
 
 def epic_points_by_status(t: dict, names=None) -> DataFrame:
-    """Points per task status detail over the selected epics (M39)."""
+    """Points per task status detail over the selected epics."""
     return (_selected_tasks(t, names).groupBy(F.col("status.detail").alias("statusDetail"))
             .agg(report_double(F.sum("pts")).alias("sum")))
 
@@ -165,27 +165,27 @@ def _running_total(weekly: DataFrame) -> DataFrame:
 
 
 def epic_cumulative_done(t: dict, names=None) -> DataFrame:
-    """Running done points by Sunday week of statusChangedAt (M40)."""
+    """Running done points by Sunday week of statusChangedAt."""
     weekly = (_selected_tasks(t, names).filter(_done() & F.col("statusChangedAt").isNotNull())
               .groupBy(sunday_week("statusChangedAt").alias("week")).agg(F.sum("pts").alias("s")))
     return _running_total(weekly)
 
 
 def epic_cumulative_scope(t: dict, names=None) -> DataFrame:
-    """Running points by Sunday week of createdAt (M41)."""
+    """Running points by Sunday week of createdAt."""
     weekly = (_selected_tasks(t, names).filter(F.col("createdAt").isNotNull())
               .groupBy(sunday_week("createdAt").alias("week")).agg(F.sum("pts").alias("s")))
     return _running_total(weekly)
 
 
 def epic_developers_by_week(t: dict, names=None) -> DataFrame:
-    """Distinct assignees per Sunday week of assignment over the selected epics (M42)."""
+    """Distinct assignees per Sunday week of assignment over the selected epics."""
     return (_assignment_weeks(t, _selected_tasks(t, names))
             .groupBy("week").agg(F.count_distinct("assignee").alias("count")))
 
 
 def epic_top_assignees(t: dict, names=None, k: int = 3) -> DataFrame:
-    """The k user names with the most assignments in the selected epics (M43).
+    """The k user names with the most assignments in the selected epics.
 
     Ties are broken by user name so the report is stable; the limit is the
     feature (a top-k card).
@@ -198,7 +198,7 @@ def epic_top_assignees(t: dict, names=None, k: int = 3) -> DataFrame:
 
 
 def epic_points_by_type(t: dict, names=None) -> DataFrame:
-    """Points per task type detail over the selected epics (M44)."""
+    """Points per task type detail over the selected epics."""
     return (_selected_tasks(t, names).groupBy(F.col("type.detail").alias("typeDetail"))
             .agg(report_double(F.sum("pts")).alias("sum")))
 

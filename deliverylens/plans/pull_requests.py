@@ -27,23 +27,23 @@ def merged_recently(t: dict, as_of) -> DataFrame:
 
 
 def total_prs(t: dict) -> DataFrame:
-    """All pull requests, stubs included (M1)."""
+    """All pull requests, stubs included."""
     return t["vcs_pull_request"].agg(F.count(F.lit(1)).alias("count"))
 
 
 def prs_merged(t: dict, as_of) -> DataFrame:
-    """Pull requests merged in the last 30 days (M5)."""
+    """Pull requests merged in the last 30 days."""
     return merged_recently(t, as_of).agg(F.count(F.lit(1)).alias("count"))
 
 
 def prs_merged_by_author(t: dict, as_of) -> DataFrame:
-    """Recent merges per author uid (M6); equal uids from two sources merge."""
+    """Recent merges per author uid; equal uids from two sources merge."""
     return (merged_recently(t, as_of).groupBy(after_first_separator("author").alias("uid"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def prs_by_repo_week(t: dict, as_of) -> DataFrame:
-    """Recent merges per repository name and Sunday week of mergedAt (M7)."""
+    """Recent merges per repository name and Sunday week of mergedAt."""
     return (merged_recently(t, as_of)
             .groupBy(after_last_separator("repository").alias("name"), sunday_week("mergedAt").alias("week"))
             .agg(F.count(F.lit(1)).alias("count")))
@@ -55,13 +55,13 @@ def _reviews_per_pr(t: dict) -> DataFrame:
 
 
 def pr_avg_reviews(t: dict, as_of) -> DataFrame:
-    """Mean reviews per reviewed pull request merged in the last 30 days (M8)."""
+    """Mean reviews per reviewed pull request merged in the last 30 days."""
     prs = merged_recently(t, as_of).select("id")
     return prs.join(_reviews_per_pr(t), "id", "inner").agg(report_double(F.avg("reviews")).alias("avg"))
 
 
 def pr_cycle_time(t: dict, as_of) -> DataFrame:
-    """Mean mergedAt - createdAt over merges since today-30, as text parts (M9)."""
+    """Mean mergedAt - createdAt over merges since today-30, as text parts."""
     today = parse_instant(as_of).date()
     lo = utc_midnight(today - dt.timedelta(days=30))
     prs = t["vcs_pull_request"].filter(in_range("mergedAt", (lo, None)) & F.col("createdAt").isNotNull())
@@ -81,7 +81,7 @@ def pr_first_review_latency(t: dict) -> DataFrame:
 
 
 def pull_requests_with_reviews(t: dict) -> DataFrame:
-    """Pull requests with their reviews nested as a sorted list (J5).
+    """Pull requests with their reviews nested as a sorted list.
 
     Reviews sort by submittedAt ascending with NULLs last, then review id.
     A pull request without reviews gets an empty list.

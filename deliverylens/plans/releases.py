@@ -36,13 +36,13 @@ def _released_tasks(t: dict, released=None, boards=None) -> DataFrame:
 
 
 def release_issues(t: dict, released=None, boards=None) -> DataFrame:
-    """Distinct done Jira tasks per release and release day (M29)."""
+    """Distinct done Jira tasks per release and release day."""
     return (_released_tasks(t, released, boards).groupBy("release", "day")
             .agg(F.count_distinct("id").alias("count")).orderBy("day", "release"))
 
 
 def release_issues_by_epic(t: dict, released=None, boards=None) -> DataFrame:
-    """Distinct done Jira tasks per release, release day and epic name (M28)."""
+    """Distinct done Jira tasks per release, release day and epic name."""
     epics = t["tms_epic"].select(F.col("id").alias("epic"), F.col("name").alias("epic_name"))
     return (_released_tasks(t, released, boards).join(epics, "epic", "left")
             .groupBy("release", "day", F.col("epic_name").alias("epic"))
@@ -50,7 +50,7 @@ def release_issues_by_epic(t: dict, released=None, boards=None) -> DataFrame:
 
 
 def release_developers(t: dict, released=None, boards=None) -> DataFrame:
-    """Distinct assignees of done Jira tasks per release and release day (M30)."""
+    """Distinct assignees of done Jira tasks per release and release day."""
     a = t["tms_task_assignment"].select(F.col("task").alias("id"), "assignee")
     return (_released_tasks(t, released, boards).join(a, "id", "left").groupBy("release", "day")
             .agg(F.count_distinct("assignee").alias("count")).orderBy("day", "release"))

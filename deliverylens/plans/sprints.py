@@ -35,7 +35,7 @@ def _done_tasks(t: dict, jira_only: bool) -> DataFrame:
 
 
 def sprint_velocity(t: dict, ended=None) -> DataFrame:
-    """Raw story points of done Jira tasks per sprint (M25); NULL points are ignored."""
+    """Raw story points of done Jira tasks per sprint; NULL points are ignored."""
     per = (_done_tasks(t, True).groupBy(F.col("sprint").alias("sprint_id"))
            .agg(F.sum(F.col("points").cast("double")).alias("s")))
     return (per.join(_sprints(t, ended), "sprint_id", "inner")
@@ -43,7 +43,7 @@ def sprint_velocity(t: dict, ended=None) -> DataFrame:
 
 
 def sprint_developers(t: dict, ended=None) -> DataFrame:
-    """Distinct assignees of done Jira tasks per sprint (M26); 0 when none are assigned."""
+    """Distinct assignees of done Jira tasks per sprint; 0 when none are assigned."""
     a = t["tms_task_assignment"].select(F.col("task").alias("id"), "assignee")
     pairs = (_done_tasks(t, True).select("id", F.col("sprint").alias("sprint_id")).join(a, "id", "left")
              .groupBy("sprint_id", "assignee").agg(F.lit(1).alias("one")))
@@ -52,7 +52,7 @@ def sprint_developers(t: dict, ended=None) -> DataFrame:
 
 
 def sprint_points_by_epic(t: dict, ended=None) -> DataFrame:
-    """Raw points of done tasks (any source) per sprint and epic name (M27)."""
+    """Raw points of done tasks (any source) per sprint and epic name."""
     per = (_done_tasks(t, False).groupBy(F.col("sprint").alias("sprint_id"), F.col("epic").alias("epic_id"))
            .agg(F.sum(F.col("points").cast("double")).alias("s")))
     epics = t["tms_epic"].select(F.col("id").alias("epic_id"), F.col("name").alias("epic"))

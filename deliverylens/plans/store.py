@@ -58,7 +58,7 @@ def purge_origin(t: dict, origin: str) -> DataFrame:
 
 
 def deployments_from_builds(t: dict, as_of, mark=EPOCH) -> DataFrame:
-    """Deployments derived from builds of pipelines named like '%deploy%' (T4).
+    """Deployments derived from builds of pipelines named like '%deploy%'.
 
     Builds refreshed after ``mark``; id = 'transformed_build|' + build uid;
     builds sharing a uid keep the latest refreshedAt, then the greatest id.
@@ -77,7 +77,7 @@ def deployments_from_builds(t: dict, as_of, mark=EPOCH) -> DataFrame:
 
 
 def incidents_from_tasks(t: dict, as_of, mark=EPOCH) -> DataFrame:
-    """Incidents derived from tasks typed 'Incident' (T5); id = source|uid."""
+    """Incidents derived from tasks typed 'Incident'; id = source|uid."""
     tasks = t["tms_task"].filter((F.col("refreshedAt") > F.lit(parse_instant(mark)))
                                  & (F.col("type.detail") == F.lit("Incident")))
     row = F.struct("refreshedAt", "id", "uid", "source", "origin", "name", "description", "url", "priority", "status",
@@ -191,22 +191,22 @@ def _rename(df: DataFrame, mapping) -> DataFrame:
 
 
 def base_build(t: dict, as_of=EPOCH) -> DataFrame:
-    """Builds with snake-case columns (T1); generated status columns are recomputed."""
+    """Builds with snake-case columns; generated status columns are recomputed."""
     return _rename(S.conform_builds(t["cicd_build"], as_of), BASE_BUILD_COLUMNS)
 
 
 def base_pipeline(t: dict) -> DataFrame:
-    """Pipeline ids and names (T2)."""
+    """Pipeline ids and names."""
     return _rename(t["cicd_pipeline"], BASE_PIPELINE_COLUMNS)
 
 
 def base_task(t: dict) -> DataFrame:
-    """Tasks with prefixed snake-case columns; the creator becomes creator_identity_id (T3)."""
+    """Tasks with prefixed snake-case columns; the creator becomes creator_identity_id."""
     return _rename(t["tms_task"].withColumn("typeDetail", F.col("type.detail")), BASE_TASK_COLUMNS)
 
 
 def task_creator_checks(t: dict, output_path: str | None = None) -> DataFrame:
-    """Not-null test of the task-creator report (T10): failing rows per column.
+    """Not-null test of the task-creator report: failing rows per column.
 
     When ``output_path`` is given the report itself is written there first.
     """

@@ -26,37 +26,37 @@ def _status_is(value: str) -> Column:
 
 
 def total_tasks(t: dict) -> DataFrame:
-    """All tasks of any source, type or status (M2)."""
+    """All tasks of any source, type or status."""
     return t["tms_task"].agg(F.count(F.lit(1)).alias("count"))
 
 
 def tasks_open(t: dict) -> DataFrame:
-    """Tasks whose status category is exactly 'Todo' (M21)."""
+    """Tasks whose status category is exactly 'Todo'."""
     return t["tms_task"].filter(_status_is("Todo")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def tasks_created(t: dict, as_of) -> DataFrame:
-    """Tasks created in ``[today-30, today)``, today excluded (M22)."""
+    """Tasks created in ``[today-30, today)``, today excluded."""
     window = last_days_window(as_of, 30, include_today=False)
     return t["tms_task"].filter(in_range("createdAt", window)).agg(F.count(F.lit(1)).alias("count"))
 
 
 def tasks_completed(t: dict, as_of) -> DataFrame:
-    """Done tasks with updatedAt in the last 30 days (M23)."""
+    """Done tasks with updatedAt in the last 30 days."""
     window = last_days_window(as_of, 30)
     return (t["tms_task"].filter(_status_is("Done") & in_range("updatedAt", window))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def tasks_created_by_day(t: dict, as_of) -> DataFrame:
-    """Tasks created in the last 30 days that are still 'Todo', per UTC day (M19)."""
+    """Tasks created in the last 30 days that are still 'Todo', per UTC day."""
     window = last_days_window(as_of, 30)
     return (t["tms_task"].filter(_status_is("Todo") & in_range("createdAt", window))
             .groupBy(utc_date("createdAt").alias("day")).agg(F.count(F.lit(1)).alias("count")))
 
 
 def tasks_completed_by_day(t: dict, as_of) -> DataFrame:
-    """Done tasks per UTC day of updatedAt, last 30 days (M20)."""
+    """Done tasks per UTC day of updatedAt, last 30 days."""
     window = last_days_window(as_of, 30)
     return (t["tms_task"].filter(_status_is("Done") & in_range("updatedAt", window))
             .groupBy(utc_date("updatedAt").alias("day")).agg(F.count(F.lit(1)).alias("count")))
@@ -96,7 +96,7 @@ def stage_durations(tasks: DataFrame, as_of) -> DataFrame:
 
 
 def task_status_detail(t: dict, as_of, origin: str = DEFAULT_STAGE_ORIGIN) -> DataFrame:
-    """Milliseconds each task of one origin spent in each stage (M18).
+    """Milliseconds each task of one origin spent in each stage.
 
     Done tasks (``lower(status.category) = 'done'``) also get a 0 row for
     every stage measured on any kept task that they lack; a stage with a
@@ -138,7 +138,7 @@ def task_status_detail(t: dict, as_of, origin: str = DEFAULT_STAGE_ORIGIN) -> Da
 
 
 def task_cycle_time_distribution(t: dict, as_of, origin: str = DEFAULT_STAGE_ORIGIN) -> DataFrame:
-    """Distinct tasks per not-done stage and day band (M24).
+    """Distinct tasks per not-done stage and day band.
 
     days = milliseconds * 1.15e-8 (this factor, as the dashboard uses, not
     1/86,400,000). Bands: < 2 '0-1', < 5 '2-4', < 9 '5-8', < 13 '9-12', else
@@ -154,7 +154,7 @@ def task_cycle_time_distribution(t: dict, as_of, origin: str = DEFAULT_STAGE_ORI
 
 
 def task_creators(t: dict) -> DataFrame:
-    """Tasks created per creator per UTC calendar month, ranked within the month (T6)."""
+    """Tasks created per creator per UTC calendar month, ranked within the month."""
     d = utc_date("createdAt")
     tasks = t["tms_task"].select("id", F.month(d).alias("month"), F.year(d).alias("year"),
                                  F.col("creator").alias("creator_identity_id"))
@@ -165,7 +165,7 @@ def task_creators(t: dict) -> DataFrame:
 
 
 def not_null_failures(df: DataFrame, columns) -> DataFrame:
-    """Failing-row counts of a not-null test per column (T10), in one pass."""
+    """Failing-row counts of a not-null test per column, in one pass."""
     aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
     wide = df.agg(*aggs)
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
@@ -173,7 +173,7 @@ def not_null_failures(df: DataFrame, columns) -> DataFrame:
 
 
 def tasks_by_additional_field(t: dict, field: str = "team", value: str = "Alpha") -> DataFrame:
-    """Tasks whose open JSON attributes hold ``field`` with the exact text ``value`` (P8).
+    """Tasks whose open JSON attributes hold ``field`` with the exact text ``value``.
 
     Only a JSON string equal to the value matches: numbers, NULL,
     unparsable or non-object attributes never do.

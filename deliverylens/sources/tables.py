@@ -16,7 +16,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table (S1)."""
+    """Scan one table."""
     return spark.read.parquet(table_path(root, name))
 
 
@@ -27,7 +27,7 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
-    """Materialise a result as a Parquet table (S11) and return its path."""
+    """Materialise a result as a Parquet table and return its path."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
