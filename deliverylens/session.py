@@ -13,14 +13,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from at any scale: adaptive execution re-plans
-# joins from runtime sizes, splits skewed shuffle partitions and coalesces
-# tiny ones after a filter.
+# joins from runtime sizes (a side is broadcast only when its measured size
+# is under the threshold), splits skewed shuffle partitions and coalesces
+# tiny ones after a filter towards the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
