@@ -346,7 +346,10 @@ def projected_writes(calls: DataFrame) -> DataFrame:
 
 def _accept(writes: DataFrame, current: DataFrame | None) -> DataFrame:
     """Drop every write of a call that needs a row that neither the store nor an earlier call holds."""
-    created = writes.groupBy("table", "id").agg(F.min("seq").alias("first_seq"))
+    # Only tables that a call can require are looked up (a fixed, small set).
+    required_tables = sorted({r[0] for spec in write_specs() for r in spec[6]})
+    created = (writes.filter(F.col("table").isin(required_tables))
+               .groupBy("table", "id").agg(F.min("seq").alias("first_seq")))
     needs = (writes.filter(F.size("requires") > 0).select("seq", F.explode("requires").alias("r")).distinct()
              .select("seq", F.col("r.table").alias("table"), F.col("r.id").alias("id")))
     checked = needs.join(created, ["table", "id"], "left")
