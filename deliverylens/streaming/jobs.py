@@ -48,11 +48,11 @@ def build_status_counts(builds: DataFrame) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, source: str, schema, counts_fn, keys: list[str], out: str, checkpoint: str,
-               max_files: int | None = None) -> DataFrame:
+               max_files: int | None = None, compact_every: int = 100) -> DataFrame:
     """Run a counting job over everything available now and return the current counts."""
     stream = counts_fn(_read_stream(spark, source, schema, max_files))
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_epoch_deltas(out)))
+              .foreachBatch(write_epoch_deltas(out, keys, ["count"], compact_every)))
     run_available_now(writer)
     return current_view(spark, out, keys, ["count"])
 
@@ -91,9 +91,9 @@ def latest_records_stream(records: DataFrame) -> DataFrame:
 
 
 def run_latest(spark: SparkSession, stream: DataFrame, keys: list[str], columns: list[str], out: str,
-               checkpoint: str) -> DataFrame:
+               checkpoint: str, compact_every: int = 100) -> DataFrame:
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_epoch_deltas(out)))
+              .foreachBatch(write_epoch_deltas(out, keys, columns, compact_every)))
     run_available_now(writer)
     return current_view(spark, out, keys, columns)
 

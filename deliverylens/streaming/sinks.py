@@ -17,19 +17,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_epoch_deltas(out: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own epoch folder."""
+def _numbered(spark: SparkSession, out: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` folders under ``out`` (listed through Hadoop's FileSystem)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def write_epoch_deltas(out: str, keys: list[str] | None = None, columns: list[str] | None = None,
+                       compact_every: int = 100):
+    """A ``foreachBatch`` function writing each micro-batch to its own epoch folder.
+
+    With ``keys`` and ``columns`` given, every ``compact_every`` epochs the
+    current view is also written as ``base=<epoch>``, so readers skip the
+    deltas before it. Rewriting the same base on a retry gives the same rows.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(
             os.path.join(out, f"epoch={epoch_id}"))
+        if keys and columns and compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            spark = batch.sparkSession
+            view = current_view(spark, out, keys, columns, upto=epoch_id)
+            view.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(
+                os.path.join(out, f"base={epoch_id}"))
 
     return write
 
 
-def current_view(spark: SparkSession, out: str, keys: list[str], schema_columns: list[str]) -> DataFrame:
-    """The latest emitted row per key across all epoch folders."""
-    deltas = spark.read.option("basePath", out).parquet(os.path.join(out, "epoch=*"))
+def current_view(spark: SparkSession, out: str, keys: list[str], schema_columns: list[str],
+                 upto: int | None = None) -> DataFrame:
+    """The latest emitted row per key: the newest base plus the epoch deltas after it."""
+    bases = [b for b in _numbered(spark, out, "base") if upto is None or b < upto]
+    first = bases[-1] if bases else -1
+    paths = [os.path.join(out, f"base={first}")] if bases else []
+    paths += [os.path.join(out, f"epoch={e}") for e in _numbered(spark, out, "epoch")
+              if e > first and (upto is None or e <= upto)]
+    if not paths:
+        raise ValueError(f"no output under {out}")
+    deltas = spark.read.parquet(*paths)
     latest = F.max_by(F.struct(*[F.col(c) for c in schema_columns]), F.col("epoch")).alias("r")
     return deltas.groupBy(*keys).agg(latest).select(*keys, *[F.col("r")[c].alias(c) for c in schema_columns])
 
@@ -43,15 +77,5 @@ def run_available_now(stream_writer) -> None:
 
 
 def epochs(spark: SparkSession, out: str) -> list[int]:
-    """Epoch numbers written under ``out`` (listed through Hadoop's FileSystem)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    """Epoch numbers written under ``out``."""
+    return _numbered(spark, out, "epoch")

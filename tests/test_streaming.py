@@ -74,3 +74,15 @@ def test_apply_stream_restart_equals_batch(spark, root, scratch):
     batch = AP.apply_calls(calls)
     as_rows = lambda df: sorted(tuple(r) for r in AP.store_summary(df).collect())
     assert as_rows(final) == as_rows(batch)
+
+
+def test_compacted_output_equals_batch(spark, root, scratch):
+    """Many small batches with compaction every two epochs give the batch counts."""
+    builds = spark.read.parquet(f"{root}/cicd_build.parquet")
+    source = os.path.join(scratch, "source")
+    builds.repartition(6).write.parquet(source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    got = J.run_counts(spark, source, builds.schema, J.build_status_counts, ["day", "statusCategory"], out, ckpt,
+                       max_files=1, compact_every=2)
+    assert any(name.startswith("base=") for name in os.listdir(out))
+    _same(got, J.build_status_counts(builds))
