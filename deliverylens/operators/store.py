@@ -146,3 +146,45 @@ def incremental_mark(target: DataFrame | None):
         return epoch
     row = target.agg(F.max("refreshedAt").alias("m")).first()
     return parse_instant(row["m"]) if row and row["m"] is not None else epoch
+
+
+# ---- generated columns of the other tables ---------------------------------------------
+
+# Quality measures of a code-quality row; each becomes <measure>Value (the measure's "value" as text).
+QUALITY_MEASURES = ["bugs", "branchCoverage", "codeSmells", "complexity", "coverage", "duplications",
+                    "duplicatedBlocks", "lineCoverage", "securityHotspots", "vulnerabilities"]
+# Test-result counts of a test execution, read from testCaseResultsStats.
+TEST_RESULT_COUNTS = ["failure", "success", "skipped", "unknown", "custom", "total"]
+# Device fields of a test execution, read from deviceInfo.
+DEVICE_FIELDS = ["name", "os", "browser", "type"]
+
+
+def expand_category_detail(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``<col>Category`` and ``<col>Detail`` for each category/detail struct column."""
+    return df.withColumns({**{f"{c}Category": F.col(c).getField("category") for c in columns},
+                           **{f"{c}Detail": F.col(c).getField("detail") for c in columns}})
+
+
+def expand_quality(df: DataFrame) -> DataFrame:
+    """``<measure>Value`` text columns from the JSON measures of code-quality rows."""
+    return df.withColumns({f"{m}Value": F.get_json_object(F.col(m), "$.value") for m in QUALITY_MEASURES})
+
+
+def expand_test_case(df: DataFrame) -> DataFrame:
+    """Before/after description and condition of test cases, from their JSON objects."""
+    return df.withColumns({f"{side}{field.capitalize()}": F.get_json_object(F.col(side), f"$.{field}")
+                           for side in ("before", "after") for field in ("description", "condition")})
+
+
+def expand_test_execution(df: DataFrame) -> DataFrame:
+    """Result counts (integers; a non-integer gives NULL) and device fields of test executions.
+
+    Device fields keep JSON quoting, as a JSON field read as JSON does: a
+    name "Pixel" is stored as the text ``"Pixel"``.
+    """
+    counts = {f"testCaseResultsStats{k.capitalize()}":
+              F.get_json_object(F.col("testCaseResultsStats"), f"$.{k}").try_cast("int") for k in TEST_RESULT_COUNTS}
+    device = F.try_parse_json(F.col("deviceInfo"))
+    fields = {f"deviceInfo{k.capitalize()}": F.to_json(F.try_variant_get(device, f"$.{k}", "variant"))
+              for k in DEVICE_FIELDS}
+    return df.withColumns({**counts, **fields})

@@ -124,3 +124,24 @@ def test_update_keeps_row_count(spark, root):
     out = ST.update_rows_where(t, "myjirasrc", None, "2026-01-01T00:00:00Z")
     assert out.count() == t["tms_task"].count()
     assert out.filter(F.col("changed") & F.col("priority").isNotNull()).count() == 0
+
+
+def test_generated_columns_of_other_tables(spark):
+    from deliverylens.operators import store as S
+    quality = spark.createDataFrame([('{"value": "3", "unit": "count"}', None, '{"value": 81.5}')],
+                                    "bugs string, coverage string, duplications string")
+    q = S.expand_quality(quality.withColumns({m: F.col(m) if m in quality.columns else F.lit(None).cast("string")
+                                              for m in S.QUALITY_MEASURES})).first()
+    assert (q["bugsValue"], q["coverageValue"], q["duplicationsValue"]) == ("3", None, "81.5")
+    cases = spark.createDataFrame([('{"description": "logged in", "condition": "ok"}', None)],
+                                  "before string, after string")
+    c = S.expand_test_case(cases).first()
+    assert (c["beforeDescription"], c["beforeCondition"], c["afterDescription"]) == ("logged in", "ok", None)
+    runs = spark.createDataFrame([('{"failure": 2, "success": "x", "total": 5}', '{"name": "Pixel", "os": null}')],
+                                 "testCaseResultsStats string, deviceInfo string")
+    r = S.expand_test_execution(runs).first()
+    assert (r["testCaseResultsStatsFailure"], r["testCaseResultsStatsSuccess"], r["testCaseResultsStatsTotal"]) == (2, None, 5)
+    assert r["deviceInfoName"] == '"Pixel"' and r["deviceInfoOs"] == "null" and r["deviceInfoBrowser"] is None
+    cd = S.expand_category_detail(spark.createDataFrame([(("A", "b"),)], "status struct<category:string,detail:string>"),
+                                  ["status"]).first()
+    assert (cd["statusCategory"], cd["statusDetail"]) == ("A", "b")
