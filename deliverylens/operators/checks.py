@@ -12,21 +12,27 @@ from deliverylens.functions.keys import pkey
 
 
 def check_keys(t: dict) -> DataFrame:
-    """Per table: duplicate ids, rows missing a required value, ids that differ from their key parts."""
+    """Per table: duplicate ids, rows missing a required value, ids that differ from their key parts.
+
+    One pass per table: rows are grouped by id (one shuffle), counting rows
+    and failing rows per id; a second, tiny aggregation sums those counts.
+    """
     rows = []
     for name, parts in KEY_PARTS.items():
         df = t[name]
-        dupes = (df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-                 .agg(F.count(F.lit(1)).alias("failures")).select(F.lit("duplicate_id").alias("check_name"), "failures"))
         missing = F.lit(False)
         for c in REQUIRED[name]:
             missing = missing | F.col(c).isNull()
         mismatch = ~F.col("id").eqNullSafe(pkey(*parts))
-        single = df.agg(F.count_if(missing).alias("null_required"), F.count_if(mismatch).alias("id_mismatch"))
-        single = single.selectExpr("stack(2, 'null_required', null_required, 'id_mismatch', id_mismatch) "
-                                   "as (check_name, failures)")
-        rows.append(dupes.unionByName(single).select(F.lit(name).alias("table_name"), "check_name",
-                                                     F.col("failures").cast("long").alias("failures")))
+        per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("m"),
+                                      F.count_if(mismatch).alias("x"))
+        totals = per_id.agg(F.count_if(F.col("n") > 1).alias("duplicate_id"),
+                            F.coalesce(F.sum("m"), F.lit(0)).alias("null_required"),
+                            F.coalesce(F.sum("x"), F.lit(0)).alias("id_mismatch"))
+        stacked = totals.selectExpr("stack(3, 'duplicate_id', duplicate_id, 'null_required', null_required, "
+                                    "'id_mismatch', id_mismatch) as (check_name, failures)")
+        rows.append(stacked.select(F.lit(name).alias("table_name"), "check_name",
+                                   F.col("failures").cast("long").alias("failures")))
     return reduce(DataFrame.unionByName, rows)
 
 
