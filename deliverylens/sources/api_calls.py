@@ -190,9 +190,8 @@ def changelog(param: str) -> Column:
     return F.try_variant_get(raw(param), "$", CHANGELOG_TYPE)
 
 
-def _type_ok_of(kind: Column, v: Column) -> Column:
-    """Whether Variant ``v`` converts to parameter type ``kind`` (a column holding the type name)."""
-    t = F.schema_of_variant(v)
+def _type_ok_of(kind: Column, t: Column, v: Column) -> Column:
+    """Whether Variant ``v`` of JSON type ``t`` converts to parameter type ``kind``."""
     numeric = t.startswith("DECIMAL") | t.isin(*_INTEGRAL) | t.isin("DOUBLE", "FLOAT")
     return (F.when(kind == F.lit(TIMESTAMP),
                    (t == F.lit("STRING")) & F.try_to_timestamp(F.try_variant_get(v, "$", "string")).isNotNull())
@@ -214,32 +213,33 @@ def parameter_specs(spark) -> DataFrame:
 
 
 def parsed(calls: DataFrame, endpoints=None) -> DataFrame:
-    """Calls with the body parsed once into a map of parameter to Variant (``_m``,
-    NULL unless the body is a JSON object) and an ``is_object`` flag."""
-    as_map = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+    """Deliveries (from ``deliveries``) with the endpoint's parameter catalog and an ``is_object`` flag."""
     # The catalog is a fixed table of 28 rows, so broadcasting it is always cheap.
     specs = F.broadcast(parameter_specs(calls.sparkSession))
-    return (calls.join(specs, "endpoint", "left").withColumn("_m", as_map)
-            .withColumn("is_object", F.col("_m").isNotNull()))
+    return calls.join(specs, "endpoint", "left").withColumn("is_object", F.col("_m").isNotNull())
 
 
 def rejection_reason(endpoints=None) -> Column:
     """First reason a parsed call cannot be applied, or NULL.
 
     Order: bad_json, unknown_endpoint, missing_required, bad_type. Names are
-    case-sensitive. The call's parameter list is looked up in the catalog
-    and checked with ``exists`` over it, so the expression has the same
-    small size for any number of endpoints.
+    case-sensitive. The call's parameter list comes from the catalog; each
+    parameter is looked up and typed once, then checked, so the expression
+    has the same small size for any number of endpoints.
     """
     endpoint = F.col("endpoint")
     specs = F.coalesce(F.col("_specs"), F.array().cast("array<struct<param:string,kind:string,required:boolean>>"))
     m = F.col("_m")
+    with_value = F.transform(specs, lambda sp: F.struct(sp["kind"].alias("kind"), sp["required"].alias("required"),
+                                                        m[sp["param"]].alias("v")))
+    typed = F.transform(with_value, lambda x: F.struct(x["kind"].alias("kind"), x["required"].alias("required"),
+                                                       x["v"].alias("v"), F.schema_of_variant(x["v"]).alias("t")))
 
-    def absent(v):
-        return v.isNull() | (F.schema_of_variant(v) == F.lit("VOID"))
+    def absent(x):
+        return x["v"].isNull() | (x["t"] == F.lit("VOID"))
 
-    missing = F.exists(specs, lambda sp: sp["required"] & absent(m[sp["param"]]))
-    bad = F.exists(specs, lambda sp: ~absent(m[sp["param"]]) & ~_type_ok_of(sp["kind"], m[sp["param"]]))
+    missing = F.exists(typed, lambda x: x["required"] & absent(x))
+    bad = F.exists(typed, lambda x: ~absent(x) & ~_type_ok_of(x["kind"], x["t"], x["v"]))
     return (F.when(~F.col("is_object"), "bad_json")
             .when(endpoint.isNull() | ~endpoint.isin(*ENDPOINTS.keys()), "unknown_endpoint")
             .when(missing, "missing_required")
@@ -249,13 +249,17 @@ def rejection_reason(endpoints=None) -> Column:
 def deliveries(calls: DataFrame) -> DataFrame:
     """One row per call_id: the copy with the earliest posted_at, then smallest body.
 
-    A partial aggregation (min of a struct), so a delivery repeated many
-    times is combined map-side.
+    The body is parsed before the aggregation into a map of parameter to
+    Variant (``_m``, NULL unless it is a JSON object), so it is parsed once
+    per row and reaches later checks as a plain column. ``min_by`` is a
+    partial aggregation, so a delivery repeated many times is combined
+    map-side.
     """
-    first = F.min(F.struct("posted_at", "body", "endpoint")).alias("d")
-    return (calls.groupBy("call_id").agg(first)
+    as_map = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+    first = F.min_by(F.struct("endpoint", "posted_at", "body", "_m"), F.struct("posted_at", "body")).alias("d")
+    return (calls.withColumn("_m", as_map).groupBy("call_id").agg(first)
             .select("call_id", F.col("d.endpoint").alias("endpoint"), F.col("d.posted_at").alias("posted_at"),
-                    F.col("d.body").alias("body")))
+                    F.col("d.body").alias("body"), F.col("d._m").alias("_m")))
 
 
 def valid_calls(calls: DataFrame, endpoints) -> DataFrame:
