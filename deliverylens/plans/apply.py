@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.keys import category_detail_key_part, epoch_key_part, pkey
+from deliverylens.functions.keys import category_detail_key_part, epoch_key_part
 from deliverylens.sources import api_calls as A
 from deliverylens.sources.tables import read_tables
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from deliverylens.functions.common import isin_if_set, report_double, safe_ratio
 from deliverylens.functions.timefn import (
     in_range, last_days_window, minutes_between, monday_week, report_as_of, seconds_between,
-    sunday_week, utc_date,
+    sunday_week,
 )
 from deliverylens.sources.tables import read_tables
 

@@ -8,8 +8,6 @@ history needs no shuffle. Only the per-(task, stage) sums are aggregated.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -133,15 +133,6 @@ CHANGELOG_TYPE = "array<struct<status:struct<category:string,detail:string>,chan
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parameters(endpoints=None) -> list[str]:
-    """Distinct parameter names of the given endpoints (all by default), in catalog order."""
-    seen: dict[str, None] = {}
-    for name in (endpoints or ENDPOINTS):
-        for param, _, _ in ENDPOINTS[name]:
-            seen.setdefault(param, None)
-    return list(seen)
-
-
 def raw(param: str) -> Column:
     """The parameter as a Variant: SQL NULL when absent, a Variant null for JSON null.
 
@@ -157,10 +148,6 @@ def json_type(param: str) -> Column:
     return F.schema_of_variant(raw(param))
 
 
-def present(param: str) -> Column:
-    return raw(param).isNotNull() & (json_type(param) != F.lit("VOID"))
-
-
 def text(param: str) -> Column:
     """The parameter as text (numbers as their JSON text)."""
     return F.try_variant_get(raw(param), "$", "string")
@@ -182,10 +169,6 @@ def number(param: str, spark_type: str = "double") -> Column:
     return F.when(numeric, F.try_variant_get(raw(param), "$", spark_type))
 
 
-def boolean(param: str) -> Column:
-    return F.when(json_type(param) == F.lit("BOOLEAN"), F.try_variant_get(raw(param), "$", "boolean"))
-
-
 def changelog(param: str) -> Column:
     return F.try_variant_get(raw(param), "$", CHANGELOG_TYPE)
 
@@ -212,14 +195,14 @@ def parameter_specs(spark) -> DataFrame:
                                  SPEC_SCHEMA)
 
 
-def parsed(calls: DataFrame, endpoints=None) -> DataFrame:
+def parsed(calls: DataFrame) -> DataFrame:
     """Deliveries (from ``deliveries``) with the endpoint's parameter catalog and an ``is_object`` flag."""
     # The catalog is a fixed table of 28 rows, so broadcasting it is always cheap.
     specs = F.broadcast(parameter_specs(calls.sparkSession))
     return calls.join(specs, "endpoint", "left").withColumn("is_object", F.col("_m").isNotNull())
 
 
-def rejection_reason(endpoints=None) -> Column:
+def rejection_reason() -> Column:
     """First reason a parsed call cannot be applied, or NULL.
 
     Order: bad_json, unknown_endpoint, missing_required, bad_type. Names are
@@ -265,8 +248,8 @@ def deliveries(calls: DataFrame) -> DataFrame:
 def valid_calls(calls: DataFrame, endpoints) -> DataFrame:
     """Deliveries of the given endpoints that pass validation, with ``seq``."""
     endpoints = list(endpoints)
-    d = parsed(deliveries(calls.filter(F.col("endpoint").isin(*endpoints))), endpoints)
-    return (d.withColumn("reason", rejection_reason(endpoints)).filter(F.col("reason").isNull()).drop("reason")
+    d = parsed(deliveries(calls.filter(F.col("endpoint").isin(*endpoints))))
+    return (d.withColumn("reason", rejection_reason()).filter(F.col("reason").isNull()).drop("reason")
             .withColumn("seq", F.struct("posted_at", "call_id")))
 
 
