@@ -41,6 +41,7 @@ def _pipelines(spark, rows):
 
 
 def test_dashboard_semantics_on_small_rows(spark):
+    # builds, pipelines and steps made up for the test
     t0 = dt.datetime(2025, 6, 10, 12, 0)
     as_of = "2025-06-15T08:00:00Z"
     rows = [

@@ -74,6 +74,7 @@ def test_time_to_restore_brute_force(spark, root):
 
 
 def test_asof_edges(spark):
+    # deployments and incidents made up for the test
     t = dt.datetime(2025, 3, 1, 12, 0)
     refs = spark.createDataFrame(
         [("a", t - dt.timedelta(days=3), "d1"), ("a", t, "d2"), ("a", t, "d3"),  # same instant: greatest id wins

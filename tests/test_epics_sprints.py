@@ -40,6 +40,7 @@ def test_epic_ordering_nulls_first(spark, root):
 
 
 def test_completion_rules(spark):
+    # tasks and epics made up for the test
     tasks = spark.createDataFrame(
         [("t1", "Jira", None, ("Done", "Done"), None, "e1"),
          ("t2", "Jira", None, ("Todo", "To Do"), 3.0, "e1"),

@@ -33,6 +33,7 @@ def test_failure_model_on_held_out_builds(spark, root):
 
 
 def test_failure_model_small_rows(spark):
+    # builds made up for the test
     t0 = dt.datetime(2025, 1, 1)
     rows = [(f"b{i}", "p1", t0 + dt.timedelta(days=i), ("Failed" if i % 2 else "Success", None)) for i in range(10)]
     rows += [("b99", "p2", t0, ("Success", None)), ("late", "p3", t0 + dt.timedelta(days=40), ("Running", None)),

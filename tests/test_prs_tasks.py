@@ -49,6 +49,7 @@ def test_stage_rows_on_small_tasks(spark):
     schema = (f"id string, origin string, uid string, name string, createdAt timestamp, "
               f"status struct<category:string,detail:string>, statusChangedAt timestamp, statusChangelog {cl}")
     day = 86_400_000
+    # tasks and changelogs made up for the test
     rows = [
         # two visits to Todo add up; equal changedAt keeps array order
         ("t1", "o", "1", "a", None, ("Done", "Done"), None,

@@ -11,6 +11,7 @@ from deliverylens.sources.tables import read_tables
 
 @pytest.fixture(scope="module")
 def builds(spark):
+    # builds made up for the test, with NULL origin, status and times
     rows = [("b1", "o1", "p1", ("Success", "ok"), dt.datetime(2025, 1, 1), 10),
             ("b2", "o2", "p1", ("Failed", None), dt.datetime(2025, 1, 2), None),
             ("b3", None, "p2", None, None, 30),

@@ -4,6 +4,7 @@ from deliverylens.plans import releases as R
 
 
 def _tables(spark):
+    # tasks, releases, boards and assignments made up for the test
     status = "struct<category:string,detail:string>"
     tasks = spark.createDataFrame(
         [("t1", "Jira", ("Done", "Done"), "e1"), ("t2", "Jira", ("Done", "Done"), None),
