@@ -424,6 +424,7 @@ def table_rows(store: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 
 def apply_api_calls(t: dict) -> DataFrame:
+    """All canonical rows after applying every endpoint call in order, values as sorted JSON text."""
     return store_summary(apply_calls(t["api_calls"]))
 
 

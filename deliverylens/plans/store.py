@@ -18,22 +18,27 @@ DEMO_ORIGIN = "mock-writer"
 
 
 def check_keys(t: dict) -> DataFrame:
+    """Duplicate ids, missing required values and ids that differ from their key parts, per table."""
     return checks.check_keys(t)
 
 
 def check_references(t: dict) -> DataFrame:
+    """Foreign keys naming no parent row, per edge: orphan rows and distinct missing values."""
     return checks.check_references(t)
 
 
 def origin_row_counts(t: dict) -> DataFrame:
+    """Rows per writer in every canonical table, NULL origin a group of its own."""
     return checks.origin_row_counts(t)
 
 
 def conform_builds(t: dict, as_of) -> DataFrame:
+    """Builds in the current schema with their generated status columns."""
     return S.conform_builds(t["cicd_build"], as_of)
 
 
 def conform_pull_requests(t: dict) -> DataFrame:
+    """The generated pull-request columns: state fields and the three diff counts."""
     return S.expand_pull_requests(t["vcs_pull_request"])
 
 
@@ -53,6 +58,7 @@ def delete_by_origin(t: dict, origin: str) -> DataFrame:
 
 
 def purge_origin(t: dict, origin: str) -> DataFrame:
+    """Deleted and blocked rows per table when one writer's rows are purged, children first."""
     _, report = S.purge_origin(t, origin)
     return report
 
@@ -110,6 +116,7 @@ def refresh_model(spark: SparkSession, model_fn, t: dict, target_path: str | Non
 
 
 def task_root_ancestor(t: dict) -> DataFrame:
+    """Each task's top-most ancestor and depth; tasks on or into a parent cycle get NULLs."""
     return root_ancestors(t["tms_task"].select("id", "parent"))
 
 
