@@ -101,3 +101,24 @@ def test_exact_median_with_a_hot_group(spark):
     hot = sorted(v for k, v in rows if k == "hot")
     assert got["hot"] == hot[len(hot) // 2]
     assert got["even"] == 2.5 and got["one"] == 2.5 and got["ties"] == 3.0
+
+
+def test_time_in_environment_across_days(spark):
+    from pyspark.sql import functions as F
+    # CD events made up for the test: one artifact deployed across three days, with a same-time tie
+    def ev(i, env, ms):
+        return (dt.datetime(2025, 1, 1), "CD", "o", "GitHub://acme/app-ci/1", "Success", None, "1", "2", None, None,
+                "GitHub://acme/app/a1", f"Argo://shop/{env}/{i}", "Success", str(ms), str(ms + 1000))
+    day = 86_400_000
+    rows = [ev("1", "Dev", 0), ev("2", "QA", 3_600_000), ev("3", "Staging", 2 * day), ev("4", "Prod", 2 * day),
+            ev("5", "Prod", 5 * day + 10)]
+    cols = ("received_at timestamp, kind string, origin string, run string, run_status string, "
+            "run_status_details string, run_start_time string, run_end_time string, commit string, "
+            "pull_request_number bigint, artifact string, deploy string, deploy_status string, "
+            "deploy_start_time string, deploy_end_time string")
+    t = {"cicd_events": spark.createDataFrame(rows, cols)}
+    got = {(r["env"]): (r["moves"], r["mean_seconds"]) for r in D.time_in_environment(t).collect()}
+    assert got["Dev"] == (1, 3600.0)
+    assert got["QA"] == (1, 2 * 86400.0 - 3600.0)
+    assert got["Staging"] == (1, 0.0)  # same start: ordered by id, Staging (3) before Prod (4)
+    assert got["Prod"] == (1, 3 * 86400.0 + 0.01)
