@@ -103,3 +103,11 @@ SPRINT_POINTS_PER_EPIC_SQL = "WITH " + _SPRINT_DONE + """
 SELECT d.sprint_name AS sprint, e.name AS epic, d.end_day, ROUND(SUM(CAST(d.points AS DOUBLE)), 9) AS sum
 FROM d LEFT JOIN tms_epic e ON e.id = d.epic GROUP BY 1, 2, 3
 """
+
+TOP_THREE_ASSIGNEES_SQL = "WITH " + _EPIC_TASKS + """
+, u AS (SELECT CASE WHEN strpos(a.assignee, '|') > 0 THEN substr(a.assignee, strpos(a.assignee, '|') + 1)
+                    WHEN a.assignee IS NOT NULL THEN '' END AS "user"
+        FROM et JOIN tms_task_assignment a ON a.task = et.id)
+SELECT "user", COUNT(*)::BIGINT AS count FROM u WHERE "user" IS NOT NULL AND "user" <> ''
+GROUP BY 1 ORDER BY count DESC, "user" LIMIT 3
+"""

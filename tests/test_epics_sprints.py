@@ -22,6 +22,7 @@ CASES = [
     (SP.run_sprint_velocity, ES.SPRINT_POINTS_SQL),
     (SP.run_sprint_developers, ES.SPRINT_ASSIGNEES_SQL),
     (SP.run_sprint_points_by_epic, ES.SPRINT_POINTS_PER_EPIC_SQL),
+    (E.run_epic_top_assignees, ES.TOP_THREE_ASSIGNEES_SQL),
 ]
 
 
