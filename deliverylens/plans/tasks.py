@@ -124,6 +124,7 @@ def task_status_detail(t: dict, as_of, origin: str = DEFAULT_STAGE_ORIGIN) -> Da
                      .groupBy("id").agg(F.collect_list("stage").alias("zero_null_stages")))
     zero_rows = (done.withColumn("own", F.array_distinct(complete_own))
                  .join(zero_measured, "id", "left")
+                 # the vocabulary is a single row: every done task gets the same stage list
                  .crossJoin(F.broadcast(vocabulary))
                  .withColumn("missing", F.array_except(
                      "all_stages", F.array_union("own", F.coalesce("zero_null_stages", F.array().cast(f"array<{_STAGE}>")))))
