@@ -10,6 +10,7 @@ the plan stays one join deep and a lost executor recomputes one round only.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +66,14 @@ def blocked_closure(seeds: DataFrame, candidates: DataFrame, id_col: str = "id",
     checkpoint_root(seeds.sparkSession)
     links = candidates.select(F.col(id_col).alias("c"), F.col(parent_col).alias("p"))
     cand_ids = candidates.select(F.col(id_col).alias("p"))
-    kept = seeds.select(F.col(id_col).alias("c")).distinct().checkpoint()
-    frontier = kept
+    # Each round's newly kept ids are checkpointed once; the kept set is the
+    # union of those small, already materialised pieces.
+    frontier = seeds.select(F.col(id_col).alias("c")).distinct().checkpoint()
+    pieces = [frontier]
     while not frontier.isEmpty():
+        kept = reduce(DataFrame.unionByName, pieces)
         parents = (frontier.join(links, "c", "inner").select("p").filter(F.col("p").isNotNull())
                    .join(cand_ids, "p", "left_semi").distinct().withColumnRenamed("p", "c"))
-        new = parents.join(kept, "c", "left_anti").checkpoint()
-        kept = kept.unionByName(new).checkpoint()
-        frontier = new
-    return kept.withColumnRenamed("c", id_col)
+        frontier = parents.join(kept, "c", "left_anti").checkpoint()
+        pieces.append(frontier)
+    return reduce(DataFrame.unionByName, pieces).withColumnRenamed("c", id_col)
