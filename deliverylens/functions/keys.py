@@ -26,14 +26,6 @@ def pkey(*parts) -> Column:
     return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(_col(p).cast("string"), F.lit("")) for p in parts])
 
 
-def key_part(col, index: int) -> Column:
-    """The ``index``-th part (0-based, negative counts from the end) of an id."""
-    arr = F.split(_col(col), r"\|", -1)
-    if index >= 0:
-        return F.get(arr, index)
-    return F.element_at(arr, index)
-
-
 def after_first_separator(col) -> Column:
     """Text after the first '|' (a user id ``source|uid`` gives ``uid``).
 

@@ -109,10 +109,6 @@ def minutes_between(start, end) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(60_000_000.0)
 
 
-def millis_to_timestamp(col) -> Column:
-    return F.timestamp_millis(_col(col).cast("long"))
-
-
 def humanize_seconds(seconds) -> Column:
     """Print a duration as its non-zero parts, largest first.
 
