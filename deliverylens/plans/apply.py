@@ -430,3 +430,41 @@ def apply_api_calls(t: dict) -> DataFrame:
 
 def run_apply_api_calls(spark: SparkSession, root: str):
     return apply_api_calls(read_tables(spark, root, "api_calls"))
+
+
+_CATEGORY_COLUMNS = {"status", "state", "type", "env", "severity", "tool", "valueType"}
+_INT_COLUMNS = {"number", "linesAdded", "linesDeleted", "charactersAdded"}
+
+
+def _typed(column: str) -> Column:
+    """A stored text value converted to the column's canonical type, chosen by its name."""
+    v = F.col("values")[column]
+    if column in _CATEGORY_COLUMNS:
+        return F.from_json(v, A.CATEGORY_TYPE)
+    if column == "statusChangelog":
+        return F.try_variant_get(F.try_parse_json(v), "$", A.CHANGELOG_TYPE)
+    if column.endswith("At"):
+        return F.try_to_timestamp(v)
+    if column in _INT_COLUMNS:
+        return v.try_cast("int")
+    if column == "points":
+        return v.try_cast("double")
+    if column == "inactive":
+        return v.try_cast("boolean")
+    return v
+
+
+def table_columns(table: str) -> list[str]:
+    """Every column any endpoint writes to ``table``, in first-seen order."""
+    seen: dict[str, None] = {}
+    for spec in write_specs():
+        if spec[1] == table:
+            for column, _, _ in spec[3]:
+                seen.setdefault(column, None)
+    return list(seen)
+
+
+def typed_table(store: DataFrame, table: str) -> DataFrame:
+    """One canonical table out of the store with typed columns (objects as structs, times as timestamps)."""
+    rows = store.filter(F.col("table_name") == F.lit(table))
+    return rows.select("id", "origin", "refreshedAt", *[_typed(c).alias(c) for c in table_columns(table)])

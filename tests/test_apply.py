@@ -74,3 +74,16 @@ def test_rejected_calls_leave_nothing(spark):
     assert ("cicd_Deployment", "Argo|d1") not in out
     assert not any(t == "cicd_Build" or t == "cicd_Pipeline" for t, _ in out)
     assert out[("cicd_Deployment", "Argo|d2")]["values"]["application"] == "real"
+
+
+def test_typed_tables_agree_with_focused_upserts(spark, calls, store):
+    builds = AP.typed_table(store, "cicd_Build")
+    assert dict(builds.dtypes)["status"].startswith("struct") and dict(builds.dtypes)["startedAt"] == "timestamp"
+    direct = {r["id"]: r for r in E.upsert_builds_from_calls({"api_calls": calls}).collect()}
+    got = {r["id"]: r for r in builds.collect()}
+    for i, d in direct.items():
+        g = got[i]
+        assert (g["status"]["category"] if g["status"] else None) == d["statusCategory"]
+        assert (g["startedAt"], g["endedAt"]) == (d["startedAt"], d["endedAt"])
+    tasks = AP.typed_table(store, "tms_Task")
+    assert dict(tasks.dtypes)["points"] == "double" and dict(tasks.dtypes)["statusChangelog"].startswith("array")
