@@ -15,6 +15,12 @@ def report_double(col) -> Column:
     return F.round(c.cast("double"), REPORT_DECIMALS)
 
 
+def not_equal_or_null(col, value) -> Column:
+    """The dashboard '!=' operator: true when the column differs or is NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return ~c.eqNullSafe(F.lit(value))
+
+
 def not_empty(col) -> Column:
     """Neither NULL nor the empty text."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deliverylens.functions.common import isin_if_set, report_double, safe_ratio
+from deliverylens.functions.common import isin_if_set, not_equal_or_null, report_double, safe_ratio
 from deliverylens.functions.timefn import (
     in_range, last_days_window, minutes_between, monday_week, report_as_of, seconds_between,
     sunday_week,
@@ -116,7 +116,7 @@ def unsuccessful_ci_jobs(t: dict, as_of, created=DEFAULT, names=None) -> DataFra
 
     NULL status or category counts as unsuccessful.
     """
-    builds = filtered_builds(t, as_of, created).filter(~F.col("status.category").eqNullSafe("Success"))
+    builds = filtered_builds(t, as_of, created).filter(not_equal_or_null("status.category", "Success"))
     per = builds.groupBy("pipeline").agg(F.count(F.lit(1)).alias("n"))
     named = _per_pipeline_then_named(per, t, names, "left")
     return (named.groupBy("name").agg(F.sum("n").cast("long").alias("count"))

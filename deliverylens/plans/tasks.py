@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deliverylens.functions.common import not_equal_or_null
 from deliverylens.functions.timefn import (
     in_range, last_days_window, parse_instant, report_as_of, utc_date,
 )
@@ -144,7 +145,7 @@ def task_cycle_time_distribution(t: dict, as_of, origin: str = DEFAULT_STAGE_ORI
     'over 12'; a NULL duration lands in 'over 12'.
     """
     rows = task_status_detail(t, as_of, origin).filter(
-        ~F.col("status_stage_category").eqNullSafe("Done"))
+        not_equal_or_null("status_stage_category", "Done"))
     days = F.col("status_stage_duration") * F.lit(1.15e-8)
     band = (F.when(days < 2, "0-1").when(days < 5, "2-4").when(days < 9, "5-8")
             .when(days < 13, "9-12").otherwise("over 12"))
