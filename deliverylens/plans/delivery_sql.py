@@ -117,3 +117,57 @@ r AS (
   FROM chk)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def _present(p: str) -> str:
+    return f"(json_type(body, '$.{p}') IS NOT NULL AND json_type(body, '$.{p}') <> 'NULL')"
+
+
+def _timestamp_ok(p: str) -> str:
+    return (f"(json_type(body, '$.{p}') = 'VARCHAR' "
+            f"AND TRY_CAST(json_extract_string(body, '$.{p}') AS TIMESTAMPTZ) IS NOT NULL)")
+
+
+_IMPACTS = f"""
+d AS (SELECT call_id, endpoint, posted_at, body FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY call_id ORDER BY posted_at, body) AS rn FROM api_calls)
+      WHERE rn = 1 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+apps AS (SELECT json_extract_string(body, '$.uid') AS app, posted_at, call_id FROM d
+         WHERE endpoint = 'compute_application' AND {_present('uid')} AND {_present('name')} AND {_present('platform')}),
+calls AS (
+  SELECT call_id, posted_at, '|' || json_extract_string(body, '$.data_incident_id') AS incident,
+         json_extract_string(body, '$.compute_Application') AS application,
+         json_extract_string(body, '$.data_origin') AS origin,
+         json_extract_string(body, '$.data_incident_severity.category') AS severityCategory,
+         json_extract_string(body, '$.data_incident_status.category') AS statusCategory,
+         TRY_CAST(json_extract_string(body, '$.data_created_at') AS TIMESTAMPTZ) AS createdAt,
+         TRY_CAST(json_extract_string(body, '$.data_resolved_at') AS TIMESTAMPTZ) AS resolvedAt
+  FROM d
+  WHERE endpoint = 'ims_incident_application_impact' AND {_present('data_incident_id')}
+    AND {_present('compute_Application')}
+    AND json_type(body, '$.data_incident_status') = 'OBJECT' AND json_type(body, '$.data_incident_severity') = 'OBJECT'
+    AND {_timestamp_ok('data_created_at')} AND {_timestamp_ok('data_resolved_at')}),
+accepted AS (
+  SELECT c.* FROM calls c
+  WHERE EXISTS (SELECT 1 FROM apps a WHERE a.app = c.application
+                AND (a.posted_at < c.posted_at OR (a.posted_at = c.posted_at AND a.call_id < c.call_id)))),
+fixed AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY incident ORDER BY posted_at, call_id) AS rn
+                         FROM accepted) WHERE rn = 1),
+impacts AS (
+  SELECT DISTINCT a.incident, a.application, f.severityCategory, f.createdAt, f.resolvedAt
+  FROM accepted a JOIN fixed f ON f.incident = a.incident)
+"""
+
+TIME_TO_RESTORE_SQL = "WITH " + _IMPACTS + """
+SELECT application, severityCategory AS severity, COUNT(DISTINCT incident)::BIGINT AS incidents,
+       ROUND(AVG((epoch_us(resolvedAt) - epoch_us(createdAt)) / 1000000.0), 9) AS mean_seconds
+FROM impacts WHERE createdAt IS NOT NULL AND resolvedAt IS NOT NULL GROUP BY 1, 2
+"""
+
+INCIDENT_COUNT_SQL = "WITH " + _IMPACTS + """,
+ids AS (
+  SELECT COALESCE(source, '') || '|' || COALESCE(uid, '') AS id FROM tms_task
+  WHERE type.detail = 'Incident' AND refreshedAt > TIMESTAMPTZ '1970-01-01 00:00:00+00'
+  UNION SELECT incident FROM impacts)
+SELECT COUNT(*)::BIGINT AS count FROM ids
+"""

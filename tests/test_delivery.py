@@ -15,6 +15,8 @@ CASES = [
     (D.run_deployment_frequency, S.PROD_DEPLOYMENTS_PER_APP_WEEK_SQL),
     (D.run_time_in_environment, S.TIME_IN_ENVIRONMENT_SQL),
     (D.run_lead_time_for_changes, S.LEAD_TIME_FOR_CHANGES_SQL),
+    (D.run_time_to_restore, S.TIME_TO_RESTORE_SQL),
+    (D.run_total_incidents, S.INCIDENT_COUNT_SQL),
 ]
 
 
