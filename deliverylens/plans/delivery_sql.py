@@ -171,3 +171,18 @@ ids AS (
   UNION SELECT incident FROM impacts)
 SELECT COUNT(*)::BIGINT AS count FROM ids
 """
+
+CHANGE_FAILURE_RATE_SQL = _DEPLOYMENTS + ", " + _IMPACTS + """,
+prod AS (SELECT * FROM dep WHERE envCategory = 'Prod' AND statusCategory = 'Success'),
+failed AS (
+  SELECT i.application,
+         (SELECT p.id FROM prod p
+          WHERE p.application = i.application AND p.startedAt <= timezone('UTC', i.createdAt)
+          ORDER BY p.startedAt DESC, p.id DESC LIMIT 1) AS dep_id
+  FROM impacts i WHERE i.createdAt IS NOT NULL),
+per_app AS (SELECT application, COUNT(*) AS deployments FROM prod GROUP BY 1),
+failures AS (SELECT application, COUNT(DISTINCT dep_id) AS n FROM failed WHERE dep_id IS NOT NULL GROUP BY 1)
+SELECT a.application, a.deployments::BIGINT AS deployments, COALESCE(f.n, 0)::BIGINT AS failed,
+       ROUND(COALESCE(f.n, 0)::DOUBLE / a.deployments, 9) AS rate
+FROM per_app a LEFT JOIN failures f ON f.application = a.application
+"""

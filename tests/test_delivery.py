@@ -17,6 +17,7 @@ CASES = [
     (D.run_lead_time_for_changes, S.LEAD_TIME_FOR_CHANGES_SQL),
     (D.run_time_to_restore, S.TIME_TO_RESTORE_SQL),
     (D.run_total_incidents, S.INCIDENT_COUNT_SQL),
+    (D.run_change_failure_rate, S.CHANGE_FAILURE_RATE_SQL),
 ]
 
 
