@@ -104,3 +104,13 @@ WITH f AS (SELECT build, COUNT(*)::BIGINT AS failed_steps FROM cicd_build_step
 SELECT b.id, b.pipeline, b.status.category AS statusCategory, f.failed_steps
 FROM cicd_build b JOIN f ON f.build = b.id
 """
+
+BUSIEST_PIPELINE_FIRST_PAGE_SQL = """
+WITH busiest AS (SELECT pipeline FROM cicd_build WHERE pipeline IS NOT NULL
+                 GROUP BY pipeline ORDER BY COUNT(*) DESC, pipeline LIMIT 1),
+ordered AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY b.createdAt DESC NULLS FIRST, b.id) AS position, b.id, b.uid, b.createdAt,
+         b.status.category AS statusCategory
+  FROM cicd_build b JOIN busiest USING (pipeline))
+SELECT position::BIGINT AS position, id, uid, createdAt, statusCategory FROM ordered WHERE position <= 50
+"""
