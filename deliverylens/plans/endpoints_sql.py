@@ -93,3 +93,51 @@ last_timed AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER
 SELECT l.id, l.uid, l.pipeline, l.statusCategory, l.statusDetail, t.startedAt, t.endedAt, l.origin, l.refreshedAt
 FROM last_call l LEFT JOIN last_timed t ON t.id = l.id
 """
+
+_TASK_REQUIRED = ["data_task_id", "data_task_created_at", "data_task_type", "data_task_status", "data_task_points",
+                  "data_task_priority", "data_task_status_changelog", "data_task_updated_at", "data_task_source"]
+
+TASKS_FROM_CALLS_SQL = "WITH " + _DELIVERIES + f""",
+c AS (
+  SELECT posted_at, call_id, {_key('data_task_source', 'data_task_id')} AS id, {_text('data_task_id')} AS uid,
+         {_text('data_task_source')} AS source, {_text('data_origin')} AS origin,
+         CASE WHEN {_obj('data_task_type')} THEN json_extract_string(body, '$.data_task_type.category') END AS typeCategory,
+         CASE WHEN {_obj('data_task_type')} THEN json_extract_string(body, '$.data_task_type.detail') END AS typeDetail,
+         json_extract_string(body, '$.data_task_status.category') AS statusCategory,
+         json_extract_string(body, '$.data_task_status.detail') AS statusDetail,
+         CAST({_text('data_task_points')} AS DOUBLE) AS points, {_text('data_task_priority')} AS priority,
+         CAST({_text('data_task_created_at')} AS TIMESTAMPTZ) AS createdAt,
+         CAST({_text('data_task_updated_at')} AS TIMESTAMPTZ) AS updatedAt,
+         CASE WHEN json_type(body, '$.data_task_status_changelog') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.data_task_status_changelog') AS INTEGER) END AS changelog_entries,
+         posted_at AS refreshedAt
+  FROM d
+  WHERE endpoint = 'tms_task' AND {' AND '.join(_present(p) for p in _TASK_REQUIRED)}
+    AND json_type(body, '$.data_task_type') IN ('OBJECT', 'VARCHAR') AND {_obj('data_task_status')}
+    AND json_type(body, '$.data_task_points') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND {_ts_ok('data_task_created_at')} AND {_ts_ok('data_task_updated_at')}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY posted_at DESC, call_id DESC) AS rn FROM c)
+SELECT id, uid, source, origin, typeCategory, typeDetail, statusCategory, statusDetail, points, priority, createdAt,
+       updatedAt, changelog_entries, refreshedAt
+FROM r WHERE rn = 1
+"""
+
+_REVIEW_REQUIRED = ["data_review_id", "data_pull_request_id", "data_review_state", "data_review_submitted_at",
+                    "data_review_repository", "data_review_organization", "data_review_source"]
+
+REVIEWS_FROM_CALLS_SQL = "WITH " + _DELIVERIES + f""",
+c AS (
+  SELECT posted_at, call_id,
+         {_key('data_review_source', 'data_review_organization', 'data_review_repository', 'data_pull_request_id', 'data_review_id')} AS id,
+         {_text('data_review_id')} AS uid,
+         {_key('data_review_source', 'data_review_organization', 'data_review_repository', 'data_pull_request_id')} AS pullRequest,
+         json_extract_string(body, '$.data_review_state.category') AS stateCategory,
+         json_extract_string(body, '$.data_review_state.detail') AS stateDetail,
+         CAST({_text('data_review_submitted_at')} AS TIMESTAMPTZ) AS submittedAt,
+         {_text('data_origin')} AS origin, posted_at AS refreshedAt
+  FROM d
+  WHERE endpoint = 'vcs_pull_request_review' AND {' AND '.join(_present(p) for p in _REVIEW_REQUIRED)}
+    AND {_obj('data_review_state')} AND {_ts_ok('data_review_submitted_at')}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY posted_at DESC, call_id DESC) AS rn FROM c)
+SELECT id, uid, pullRequest, stateCategory, stateDetail, submittedAt, origin, refreshedAt FROM r WHERE rn = 1
+"""
