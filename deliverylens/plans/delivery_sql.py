@@ -186,3 +186,11 @@ SELECT a.application, a.deployments::BIGINT AS deployments, COALESCE(f.n, 0)::BI
        ROUND(COALESCE(f.n, 0)::DOUBLE / a.deployments, 9) AS rate
 FROM per_app a LEFT JOIN failures f ON f.application = a.application
 """
+
+INCIDENT_IMPACTS_FROM_CALLS_SQL = "WITH " + _IMPACTS + """,
+pairs AS (SELECT incident, application, origin FROM (
+            SELECT *, ROW_NUMBER() OVER (PARTITION BY incident, application ORDER BY posted_at, call_id) AS rn
+            FROM accepted) WHERE rn = 1)
+SELECT p.incident, p.application, f.statusCategory, f.severityCategory, f.createdAt, f.resolvedAt, p.origin
+FROM pairs p JOIN fixed f ON f.incident = p.incident
+"""

@@ -21,6 +21,11 @@ CASES = [
 ]
 
 
+def test_incident_impacts_match_sql(spark, root):
+    from deliverylens.plans import endpoints
+    assert_same(endpoints.run_incidents_from_impact_calls(spark, root), S.INCIDENT_IMPACTS_FROM_CALLS_SQL, root)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_jobs_match_sql(spark, root, job, sql):
     assert_same(job(spark, root), sql, root)
