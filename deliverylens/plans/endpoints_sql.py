@@ -141,3 +141,24 @@ c AS (
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY posted_at DESC, call_id DESC) AS rn FROM c)
 SELECT id, uid, pullRequest, stateCategory, stateDetail, submittedAt, origin, refreshedAt FROM r WHERE rn = 1
 """
+
+PARENT_STUBS_FROM_CALLS_SQL = "WITH " + _DELIVERIES + f""",
+c AS (
+  SELECT posted_at, call_id, endpoint, {_text('data_origin')} AS origin,
+         {_key('data_run_source', 'data_run_organization')} AS org_id,
+         {_key('data_run_source', 'data_run_organization', 'data_run_pipeline')} AS pipeline_id
+  FROM d
+  WHERE (endpoint IN ('cicd_build', 'cicd_build_with_start_end')
+         AND {' AND '.join(_present(p) for p in _BUILD_REQUIRED)} AND {_obj('run_status')}
+         AND (endpoint = 'cicd_build' OR ({_ts_ok('run_start_time')} AND {_ts_ok('run_end_time')})))
+     OR (endpoint = 'cicd_pipeline' AND {_present('data_run_pipeline')})
+     OR (endpoint = 'cicd_organization_from_run' AND {_present('data_run_organization')})),
+named AS (
+  SELECT 'organization' AS kind, org_id AS id, origin, posted_at, call_id FROM c
+  UNION ALL
+  SELECT 'pipeline', pipeline_id, origin, posted_at, call_id FROM c WHERE endpoint <> 'cicd_organization_from_run'),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY kind, id ORDER BY posted_at, call_id) AS first_rank FROM named)
+SELECT kind, id, regexp_extract(id, '[^|]*$') AS uid, MAX(CASE WHEN first_rank = 1 THEN origin END) AS origin,
+       MAX(posted_at) AS refreshedAt
+FROM r GROUP BY kind, id
+"""
