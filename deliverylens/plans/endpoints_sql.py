@@ -162,3 +162,24 @@ SELECT kind, id, regexp_extract(id, '[^|]*$') AS uid, MAX(CASE WHEN first_rank =
        MAX(posted_at) AS refreshedAt
 FROM r GROUP BY kind, id
 """
+
+METRIC_VALUES_FROM_CALLS_SQL = "WITH " + _DELIVERIES + f""",
+v AS (
+  SELECT posted_at, call_id, {_key('data_definition', 'data_uid')} AS id, {_text('data_definition')} AS definition,
+         {_text('data_uid')} AS uid, CAST({_text('data_computedAt')} AS TIMESTAMPTZ) AS computedAt,
+         {_text('data_value')} AS value
+  FROM d
+  WHERE endpoint = 'core_metric_value' AND {_present('data_uid')} AND {_present('data_value')}
+    AND {_present('data_definition')} AND {_ts_ok('data_computedAt')}),
+last AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY posted_at DESC, call_id DESC) AS rn
+                        FROM v) WHERE rn = 1),
+tags AS (
+  SELECT {_key('data_value_definition_uid', 'data_value_uid')} AS id, list_sort(list_distinct(list({_text('data_tag_id')}))) AS tags
+  FROM d
+  WHERE endpoint = 'core_metric_value_tag' AND {_present('data_value_uid')} AND {_present('data_value_definition_uid')}
+    AND {_present('data_tag_id')}
+  GROUP BY 1)
+SELECT l.id, l.definition, l.uid, l.computedAt, l.value, TRY_CAST(l.value AS DOUBLE) AS value_number,
+       COALESCE(t.tags, []) AS tags
+FROM last l LEFT JOIN tags t ON t.id = l.id
+"""
