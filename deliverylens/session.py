@@ -7,6 +7,7 @@ keeps displayed values and Parquet round trips unambiguous.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,19 +58,28 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the driver and every executor run in one local process."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that setting is
-    unset (a local run or a test), a fresh folder is made once per
-    application and used from then on.
+    The cluster names it in ``spark.checkpoint.dir``, or the application in
+    ``SparkContext.setCheckpointDir``. With neither, a single-machine session
+    gets a fresh folder once per application; on a cluster that folder would
+    be invisible to the executors, so a ``ValueError`` asks for the setting.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        app = spark.sparkContext.applicationId
+        if not is_single_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        app = context.applicationId
         if app not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="deliverylens-ckpt-")
         configured = _LOCAL_ROOTS[app]
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured

@@ -7,9 +7,12 @@ column pruning and filters of each job reach the Parquet scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deliverylens.session import checkpoint_root
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -35,6 +38,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def materialise(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write an intermediate result once into the shared folder and return it reread, with its path.
+
+    Unlike a cached frame it survives lost executors, and it cuts the lineage.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that ``materialise`` wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path (local, HDFS or object store) is a folder, asked through Hadoop's FileSystem."""
     jvm = spark.sparkContext._jvm
