@@ -178,6 +178,20 @@ def exchange(counts: np.ndarray, classes: np.ndarray, sizes: Sizes) -> np.ndarra
     return np.where(counts.any((1, 2)), moved, classes)
 
 
+def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
+    """At most ``most`` words with their counts, from the highest count down, without a sort of all words."""
+    step = F.floor(F.log2("n") * 64)
+    size, least = 0, None
+    for row in vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # 64 steps a doubling
+        size += row["count"]
+        if size > most:
+            break
+        least = row.step
+    found = vocabulary.where(F.lit(False) if least is None else step >= least).toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")])
+    return found.column("word").to_pylist(), found.column("n").to_numpy()
+
+
 def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     """Score all texts by a class model of those not held out.
 
@@ -192,8 +206,7 @@ def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
         F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
     vocabulary, _ = materialise(count_words(keyed.where("not held_out")), "word-counts")
-    known = vocabulary.orderBy(F.desc("n"), "word").limit(sizes.known_words).toArrow()
-    words, counts = known.column("word").to_pylist(), known.column("n").to_numpy()
+    words, counts = frequent_words(vocabulary, sizes.known_words)
     texts, _ = materialise(encode_texts(keyed, words, counts, sizes), "encoded-texts")
     training = texts.where("not held_out")
 
