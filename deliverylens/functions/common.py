@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reported floating metrics are rounded to this many decimals so that results
-# do not depend on partitioning: a floating sum depends on addition order.
-REPORT_DECIMALS = 9
-
 
 def report_double(col) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.cast("double"), REPORT_DECIMALS)
+    return c.cast("double")
 
 
 def not_equal_or_null(col, value) -> Column:

@@ -100,6 +100,21 @@ def month_start(col) -> Column:
     return F.make_date(F.year(d), F.month(d), F.lit(1))
 
 
+#: Epoch milliseconds of the first and the last instant with a four-digit year.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def instant_from_millis(millis) -> Column:
+    """A timestamp from epoch milliseconds, given as a number or as digits; NULL outside the years 1 to 9999."""
+    number = _col(millis).try_cast("decimal(38,0)")
+    return F.when(number.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(number.try_cast("long")))
+
+
+def instant_from_text(text) -> Column:
+    """A timestamp from ISO text; NULL unless the text has a full date."""
+    return F.when(_col(text).rlike(r"^\s*[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"), F.try_to_timestamp(_col(text)))
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microsecond precision (may be negative)."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
@@ -112,16 +127,17 @@ def minutes_between(start, end) -> Column:
 def humanize_seconds(seconds) -> Column:
     """Print a duration as its non-zero parts, largest first.
 
-    Years are 360 days and months 30 days; seconds are rounded half away from
-    zero; units are always plural; NULL gives the empty text.
+    Years are 360 days and months 30 days; what remains below a minute is
+    rounded to seconds, half away from zero, so 59.7 seconds give '60 seconds'; units are always plural; NULL gives the empty text.
     Example: 31 days and 90 seconds gives '1 months 1 days 1 minutes 30 seconds'.
     """
-    total = F.round(_col(seconds), 0).cast("long")
+    total = F.round(_col(seconds) * 1_000_000, 0).cast("long")
     parts = []
     remaining = total
     for unit, size in (("years", 360 * 86400), ("months", 30 * 86400), ("days", 86400),
                        ("hours", 3600), ("minutes", 60), ("seconds", 1)):
-        n = F.floor(remaining / F.lit(size)).cast("long") if size > 1 else remaining
+        size *= 1_000_000
+        n = (F.floor if unit != "seconds" else F.round)(remaining / F.lit(size)).cast("long")
         parts.append(F.when(n != 0, F.concat(n.cast("string"), F.lit(f" {unit}"))))
         remaining = remaining - n * F.lit(size)
     text = F.concat_ws(" ", *parts)

@@ -32,7 +32,7 @@ def root_ancestors(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     # Resolve parents to existing nodes; a dangling parent makes a root.
     resolved = (links.join(ids.select(F.col("x").alias("p")), "p", "left_semi").select("x", "p"))
     state = (links.select("x").join(resolved, "x", "left")
-             .select("x", F.coalesce("p", "x").alias("a"), F.when(F.col("p").isNull(), 0).otherwise(1).alias("d"),
+             .select("x", F.coalesce("p", "x").alias("a"), F.when(F.col("p").isNull(), 0).otherwise(1).cast("long").alias("d"),
                      F.col("p").isNull().alias("done")))
     state = state.checkpoint()
     total = state.count()

@@ -31,12 +31,12 @@ SELECT ROUND(AVG(r.n), 9) AS avg FROM vcs_pull_request p JOIN r ON r.pullRequest
 """
 
 MEAN_CYCLE_TIME_TEXT_SQL = """
-WITH m AS (SELECT AVG(epoch_us(mergedAt) - epoch_us(createdAt)) / 1000000.0 AS s
+WITH m AS (SELECT AVG(epoch_us(mergedAt) - epoch_us(createdAt)) AS us
            FROM vcs_pull_request
            WHERE mergedAt >= TIMESTAMPTZ '2025-12-02 00:00:00+00' AND createdAt IS NOT NULL),
-r AS (SELECT CAST(ROUND(s) AS BIGINT) AS x FROM m),
+r AS (SELECT CAST(ROUND(us) AS BIGINT) // 60000000 * 60 AS x, CAST(ROUND((CAST(ROUND(us) AS BIGINT) % 60000000) / 1000000.0) AS BIGINT) AS se FROM m),
 p AS (SELECT x, x // 31104000 AS y, (x % 31104000) // 2592000 AS mo, (x % 2592000) // 86400 AS d,
-             (x % 86400) // 3600 AS h, (x % 3600) // 60 AS mi, x % 60 AS se FROM r)
+             (x % 86400) // 3600 AS h, (x % 3600) // 60 AS mi, se FROM r)
 SELECT CASE WHEN x IS NULL THEN '' ELSE concat_ws(' ',
   CASE WHEN y <> 0 THEN y || ' years' END, CASE WHEN mo <> 0 THEN mo || ' months' END,
   CASE WHEN d <> 0 THEN d || ' days' END, CASE WHEN h <> 0 THEN h || ' hours' END,

@@ -12,10 +12,11 @@ boards does not change it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.functions.timefn import in_range, utc_date
+from deliverylens.sources.tables import read_tables
 
 
 def _released_tasks(t: dict, released=None, boards=None) -> DataFrame:
@@ -54,3 +55,18 @@ def release_developers(t: dict, released=None, boards=None) -> DataFrame:
     a = t["tms_task_assignment"].select(F.col("task").alias("id"), "assignee")
     return (_released_tasks(t, released, boards).join(a, "id", "left").groupBy("release", "day")
             .agg(F.count_distinct("assignee").alias("count")).orderBy("day", "release"))
+
+
+RELEASE_TABLES = ("tms_task", "tms_release", "tms_task_release_relationship")
+
+
+def run_release_issues(spark: SparkSession, root: str):
+    return release_issues(read_tables(spark, root, *RELEASE_TABLES))
+
+
+def run_release_issues_by_epic(spark: SparkSession, root: str):
+    return release_issues_by_epic(read_tables(spark, root, *RELEASE_TABLES, "tms_epic"))
+
+
+def run_release_developers(spark: SparkSession, root: str):
+    return release_developers(read_tables(spark, root, *RELEASE_TABLES, "tms_task_assignment"))

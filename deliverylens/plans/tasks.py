@@ -82,13 +82,13 @@ def stage_durations(tasks: DataFrame, as_of) -> DataFrame:
                         lambda e, i: F.struct(e["changedAt"].isNull().alias("n"),
                                               e["changedAt"].alias("t"), i.alias("p"),
                                               _stage_of(e).alias("s")))
-    ordered = F.array_sort(keyed)
-    with_end = F.transform(
+    # The outer transform binds the sorted history, so it is sorted once and not again for each entry.
+    with_end = F.transform(F.array(F.array_sort(keyed)), lambda ordered: F.transform(
         ordered,
         lambda e, i: F.struct(
             e["s"].alias("s"),
             (F.when(i + 1 < F.size(ordered), F.get(ordered, i + 1)["t"]).otherwise(F.lit(as_of_ms))
-             - e["t"]).alias("d")))
+             - e["t"]).alias("d"))))[0]
     return (tasks.withColumn("entry", F.explode(with_end))
             .select("*", F.col("entry.s").alias("stage"), F.col("entry.d").alias("d"))
             .drop("entry"))

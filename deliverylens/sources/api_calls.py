@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deliverylens.functions.timefn import instant_from_text
+
 TEXT, TIMESTAMP, CATEGORY, TASK_TYPE, FLOAT, INT, BOOLEAN, JSON = (
     "text", "timestamp", "category", "task_type", "float", "int", "boolean", "json")
 
@@ -155,7 +157,7 @@ def text(param: str) -> Column:
 
 def timestamp(param: str) -> Column:
     """An ISO timestamp given as JSON text; anything else gives NULL."""
-    return F.when(json_type(param) == F.lit("STRING"), F.try_to_timestamp(text(param)))
+    return F.when(json_type(param) == F.lit("STRING"), instant_from_text(text(param)))
 
 
 def category(param: str) -> Column:
@@ -177,7 +179,7 @@ def _type_ok_of(kind: Column, t: Column, v: Column) -> Column:
     """Whether Variant ``v`` of JSON type ``t`` converts to parameter type ``kind``."""
     numeric = t.startswith("DECIMAL") | t.isin(*_INTEGRAL) | t.isin("DOUBLE", "FLOAT")
     return (F.when(kind == F.lit(TIMESTAMP),
-                   (t == F.lit("STRING")) & F.try_to_timestamp(F.try_variant_get(v, "$", "string")).isNotNull())
+                   (t == F.lit("STRING")) & instant_from_text(F.try_variant_get(v, "$", "string")).isNotNull())
             .when(kind == F.lit(CATEGORY), t.startswith("OBJECT"))
             .when(kind == F.lit(TASK_TYPE), t.startswith("OBJECT") | (t == F.lit("STRING")))
             .when(kind == F.lit(FLOAT), numeric)
@@ -247,8 +249,8 @@ def deliveries(calls: DataFrame) -> DataFrame:
 
 def valid_calls(calls: DataFrame, endpoints) -> DataFrame:
     """Deliveries of the given endpoints that pass validation, with ``seq``."""
-    endpoints = list(endpoints)
-    d = parsed(deliveries(calls.filter(F.col("endpoint").isin(*endpoints))))
+    # Copies of a call are settled over all endpoints first: only the earliest counts.
+    d = parsed(deliveries(calls).filter(F.col("endpoint").isin(*endpoints)))
     return (d.withColumn("reason", rejection_reason()).filter(F.col("reason").isNull()).drop("reason")
             .withColumn("seq", F.struct("posted_at", "call_id")))
 

@@ -66,7 +66,7 @@ DEPLOYMENT_COLUMNS = ["uid", "source", "application", "envCategory", "statusCate
 def latest_deployments_stream(events: DataFrame) -> DataFrame:
     """Streaming latest event per deployment id (as ``cicd_events.deployments`` in batch)."""
     rows = C.cd_rows(events)
-    order = F.struct(F.col("received_at").alias("_r"), F.col("deploy_end_time").cast("decimal(38,0)").alias("_t"),
+    order = F.struct(F.col("received_at").alias("_r"), F.col("deploy_end_time").try_cast("decimal(38,0)").alias("_t"),
                      "deploy_id", "deploy_source", "application", "environment", "deploy_status",
                      "deploy_start_time", "deploy_end_time", "artifact_id", "origin", "run")
     best = rows.groupBy("id").agg(F.max(order).alias("w"))
@@ -74,8 +74,8 @@ def latest_deployments_stream(events: DataFrame) -> DataFrame:
         "id", F.col("w.deploy_id").alias("uid"), F.col("w.deploy_source").alias("source"),
         F.col("w.application").alias("application"), F.col("w.environment").alias("envCategory"),
         F.col("w.deploy_status").alias("statusCategory"),
-        F.timestamp_millis(F.col("w.deploy_start_time").cast("decimal(38,0)").cast("long")).alias("startedAt"),
-        F.timestamp_millis(F.col("w.deploy_end_time").cast("decimal(38,0)").cast("long")).alias("endedAt"),
+        C.epoch_ms("w.deploy_start_time").alias("startedAt"),
+        C.epoch_ms("w.deploy_end_time").alias("endedAt"),
         F.col("w.artifact_id").alias("artifact"), F.col("w.origin").alias("origin"))
 
 

@@ -62,7 +62,7 @@ def test_change_failure_rate_brute_force(spark, root):
                 best = (started, dep_id)
         if best:
             failed.setdefault(app, set()).add(best[1])
-    expected = {a: (a, n, len(failed.get(a, ())), round(len(failed.get(a, ())) / n, 9)) for a, n in counts.items()}
+    expected = {a: (a, n, len(failed.get(a, ())), pytest.approx(len(failed.get(a, ())) / n)) for a, n in counts.items()}
     got = {r[0]: tuple(r) for r in D.run_change_failure_rate(spark, root).collect()}
     assert got == expected
 
