@@ -15,6 +15,7 @@ document's id and text, so a repeated run draws the same.
 from __future__ import annotations
 
 import functools
+import gc
 import heapq
 import itertools
 import math
@@ -37,6 +38,58 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]{{1,48}}|{SPACE}+|\n")
 
 
+class Word:
+    """The lattice of one word.
+
+    ``steps`` holds, for each position, the running weights of the ways on, the
+    ways as (end, ids), and their total. ``paths`` lists all segmentations with
+    their running probabilities where they are few and the word recurs; each is
+    (ways, log-probability, ids).
+    """
+
+    __slots__ = ("steps", "paths", "uses")
+
+    def __init__(self, steps: list[tuple]):
+        self.steps, self.paths, self.uses = steps, None, 0
+
+    def share(self, at: int, way: int) -> float:
+        """Probability of a way on from a position."""
+        weights, _, total = self.steps[at]
+        return (weights[way] - (weights[way - 1] if way else 0.0)) / total
+
+    def finish(self, ways: tuple, log_prob: float) -> tuple:
+        ids, at = (), 0
+        for way in ways:
+            at, pieces = self.steps[at][1][way]
+            ids += pieces
+        return ways, log_prob, ids
+
+    def walk(self, draw) -> tuple:
+        """One segmentation by its probability."""
+        steps, size, at, prob, ways, ids = self.steps, len(self.steps), 0, 1.0, [], []
+        while at < size:
+            weights, choices, total = steps[at]
+            way = bisect_right(weights, draw() * total, 0, len(weights) - 1) if len(weights) > 1 else 0
+            prob *= (weights[way] - (weights[way - 1] if way else 0.0)) / total
+            at, pieces = choices[way]
+            ways.append(way)
+            ids += pieces
+        return tuple(ways), math.log(prob or 1e-300), tuple(ids)
+
+    def list_paths(self, most: int) -> None:
+        """Fill ``paths`` unless there are more than ``most``."""
+        found, waiting = [], [((), 0, 1.0)]
+        while waiting:
+            ways, at, prob = waiting.pop()
+            if at == len(self.steps):
+                found.append((ways, prob))
+            else:
+                waiting += [((*ways, n), self.steps[at][1][n][0], prob * self.share(at, n)) for n in range(len(self.steps[at][1]))]
+            if len(found) + len(waiting) > most:
+                return
+        self.paths = list(itertools.accumulate(p for _, p in found)), [self.finish(w, math.log(p or 1e-300)) for w, p in found]
+
+
 class PieceLattice:
     """Pieces of a vocabulary with a weight each, and the lattices of recurring words.
 
@@ -45,7 +98,7 @@ class PieceLattice:
     piece are spelled in bytes.
     """
 
-    def __init__(self, model_file: str, cached_words: int = 300_000):
+    def __init__(self, model_file: str, cached_words: int = 80_000, listed_paths: int = 40):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_file=model_file)
@@ -53,48 +106,48 @@ class PieceLattice:
         self.bytes_from = self.processor.piece_to_id("<0x00>")
         self.pieces = {self.processor.id_to_piece(i): i for i in ids if not (
             self.processor.is_byte(i) or self.processor.is_control(i) or self.processor.is_unknown(i))}
-        self.longest = max(map(len, self.pieces))
+        #: Pieces, and with -1 all other texts that a piece begins with.
+        self.starts = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
         rank = np.array([max(0.0, -self.processor.get_score(i)) for i in ids])
         self.weight = (1 / (rank + 2)).tolist()
         for i in range(self.bytes_from, self.bytes_from + 256):
             self.weight[i] = 1 / len(rank)
-        self.cached_words, self.words = cached_words, {}
+        self.cached_words, self.listed_paths, self.words = cached_words, listed_paths, {}
 
-    def word(self, text: str) -> list[tuple]:
-        """For each position: running shares of the ways on, and for each way its end, ids, and log share."""
+    def word(self, text: str) -> Word:
         found = self.words.get(text)
         if found is None:
             if len(self.words) >= self.cached_words:
-                self.words.clear()
-            found = self.words[text] = self._word(text)
+                recurring = {t: w for t, w in self.words.items() if w.uses > 2}
+                self.words = recurring if 2 * len(recurring) < self.cached_words else {}
+            found = self.words[text] = Word(self._steps(text))
+        found.uses += 1
+        if found.uses == 3:
+            found.list_paths(self.listed_paths)
         return found
 
-    def _word(self, text: str) -> list[tuple]:
-        size, find, weight = len(text), self.pieces.get, self.weight
+    def _steps(self, text: str) -> list[tuple]:
+        size, find, weight = len(text), self.starts.get, self.weight
         total, steps = [0.0] * size + [1.0], [()] * size
         for at in range(size - 1, -1, -1):
-            ways, shares, so_far = [], [], 0.0
-            for end in range(at + 1, min(size, at + self.longest) + 1):
+            ways, weights, so_far = [], [], 0.0
+            for end in range(at + 1, size + 1):
                 piece = find(text[at:end])
-                if piece is not None:
+                if piece is None:  # no longer piece starts like this
+                    break
+                if piece >= 0:
                     so_far += weight[piece] * total[end]
-                    shares.append(so_far)
+                    weights.append(so_far)
                     ways.append((end, (piece,)))
-            if find(text[at]) is None:
+            if text[at] not in self.pieces:
                 spelled = tuple(self.bytes_from + b for b in text[at].encode("utf-8", "replace"))
                 so_far += math.prod(weight[i] for i in spelled) * total[at + 1]
-                shares.append(so_far)
+                weights.append(so_far)
                 ways.append((at + 1, spelled))
             total[at] = so_far
-            steps[at] = ([s / so_far for s in shares[:-1]], ways, so_far)
+            steps[at] = (weights, ways, so_far)
         return steps
 
-    @staticmethod
-    def share(steps: list[tuple], at: int, way: int) -> float:
-        """Probability of a way on from a position."""
-        shares = steps[at][0]
-        return (shares[way] if way < len(shares) else 1.0) - (shares[way - 1] if way else 0.0)
-
 
 def below(noise: random.Random, log_mass: float, bound: float) -> float:
     """Largest perturbed log-probability in a set of the given mass, drawn under a bound."""
@@ -104,10 +157,10 @@ def below(noise: random.Random, log_mass: float, bound: float) -> float:
 class SegmentationSampler:
     """Draws segmentations of one text in order of their perturbed log-probability.
 
-    A path is a list of ways, one list per word. A waiting set holds the paths
+    A path lists one segmentation per word. A waiting set holds the paths
     that share ``path[:word]`` and the ways ``begun`` in that word, and go on
     from there by none of the ways ``barred``. A set without ``begun`` (None)
-    holds those that differ from ``path[word]`` anywhere in that word.
+    holds those that differ from the path's own segmentation of that word.
     """
 
     def __init__(self, lattice: PieceLattice, text: str, seed: int, count: int):
@@ -124,24 +177,16 @@ class SegmentationSampler:
         self.serial += 1
         heapq.heappush(self.queue, (-best, self.serial, *members))
 
-    def _walk(self, steps: list[tuple], at: int) -> tuple[list[int], float]:
-        ways, log_share, draw = [], 0.0, self.noise.random
-        while at < len(steps):
-            shares, choices, _ = steps[at]
-            way = bisect_right(shares, draw()) if shares else 0
-            ways.append(way)
-            if shares:
-                log_share += math.log(PieceLattice.share(steps, at, way) or 1e-300)
-            at = choices[way][0]
-        return ways, log_share
-
-    def _go_on(self, path: list[list[int]], log_prob: float, best: float) -> tuple[list[list[int]], float]:
+    def _go_on(self, path: list[tuple], log_prob: float, best: float) -> tuple[list[tuple], float]:
         """Draw the words after the path; the sets that differ first in one of them join the queue."""
-        first, logs = len(path), []
-        for steps in self.words[first:]:
-            ways, log_share = self._walk(steps, 0)
-            path.append(ways)
-            logs.append(log_share)
+        first, draw = len(path), self.noise.random
+        for word in self.words[first:]:
+            if word.paths:
+                shares, paths = word.paths
+                path.append(paths[bisect_right(shares, draw(), 0, len(paths) - 1)])
+            else:
+                path.append(word.walk(draw))
+        logs = [log_share for _, log_share, _ in path[first:]]
         if logs:
             own = np.array(logs)
             before = log_prob + np.cumsum(own) - own
@@ -162,43 +207,41 @@ class SegmentationSampler:
         yield *self._go_on([], 0.0, best), best
         while self.queue:
             top, _, path, word, log_prob, begun, barred = heapq.heappop(self.queue)
-            best, steps = -top, self.words[word]
+            best, lattice = -top, self.words[word]
             if begun is None:
                 self._split(path, word, log_prob, best)
                 continue
-            at = 0
+            steps, at = lattice.steps, 0
             for way in begun:
                 at = steps[at][1][way][0]
             free = [n for n in range(len(steps[at][1])) if n not in barred]
-            shares = [PieceLattice.share(steps, at, n) for n in free]
+            shares = [lattice.share(at, n) for n in free]
             way = self.noise.choices(free, shares)[0]
-            left = sum(shares) - PieceLattice.share(steps, at, way)
+            left = sum(shares) - lattice.share(at, way)
             if len(free) > 1 and left > 0:
                 self._push(log_prob + math.log(left), best, path, word, log_prob, begun, (*barred, way))
-            ways, log_word = [*begun, way], log_prob + math.log(PieceLattice.share(steps, at, way))
+            ways, log_word = (*begun, way), log_prob + math.log(lattice.share(at, way))
             at = steps[at][1][way][0]
             while at < len(steps):
-                way, share = self._free_step(steps, at)
-                if share < 1:
-                    self._push(log_word + math.log1p(-share), best, path, word, log_word, list(ways), (way,))
-                ways.append(way)
+                weights, choices, total = steps[at]
+                way = bisect_right(weights, self.noise.random() * total, 0, len(weights) - 1)
+                share = lattice.share(at, way)
+                if len(weights) > 1 and share < 1:
+                    self._push(log_word + math.log1p(-share), best, path, word, log_word, ways, (way,))
+                ways += (way,)
                 log_word += math.log(share)
-                at = steps[at][1][way][0]
-            yield *self._go_on([*path[:word], ways], log_word, best), best
+                at = choices[way][0]
+            yield *self._go_on([*path[:word], lattice.finish(ways, 0.0)], log_word, best), best
 
-    def _free_step(self, steps: list[tuple], at: int) -> tuple[int, float]:
-        way = bisect_right(steps[at][0], self.noise.random())
-        return way, PieceLattice.share(steps, at, way)
-
-    def _split(self, path: list[list[int]], word: int, log_prob: float, best: float) -> None:
+    def _split(self, path: list[tuple], word: int, log_prob: float, best: float) -> None:
         """Part the paths that differ in a word by the step at which they first do; one part holds the maximum."""
-        steps, at, parts = self.words[word], 0, []
-        for n, way in enumerate(path[word]):
-            share = PieceLattice.share(steps, at, way)
-            if share < 1 and len(steps[at][1]) > 1:
-                parts.append((log_prob + math.log1p(-share), log_prob, path[word][:n], (way,)))
+        lattice, at, parts = self.words[word], 0, []
+        for n, way in enumerate(path[word][0]):
+            share = lattice.share(at, way)
+            if share < 1 and len(lattice.steps[at][1]) > 1:
+                parts.append((log_prob + math.log1p(-share), log_prob, path[word][0][:n], (way,)))
             log_prob += math.log(share or 1e-300)
-            at = steps[at][1][way][0]
+            at = lattice.steps[at][1][way][0]
         if not parts:
             return
         most = max(p[0] for p in parts)
@@ -216,16 +259,8 @@ def sample_text(lattice: PieceLattice, text: str | None, seed: int, count: int)
     sampler = SegmentationSampler(lattice, prepared, seed, count)
     drawn = list(itertools.islice(sampler.draw(), count if prepared else 1))
     limit = -sampler.queue[0][0] if sampler.queue else -math.inf  # the best segmentation left out
-    result = []
-    for path, log_prob, _ in drawn:
-        ids: list[int] = []
-        for steps, ways in zip(sampler.words, path):
-            at = 0
-            for way in ways:
-                at, pieces = steps[at][1][way]
-                ids += pieces
-        result.append((ids, log_prob, -math.expm1(-math.exp(min(log_prob - limit, 700.0)))))
-    return result
+    return [(list(itertools.chain.from_iterable(ids for _, _, ids in path)), log_prob,
+             -math.expm1(-math.exp(min(log_prob - limit, 700.0)))) for path, log_prob, _ in drawn]
 
 
 @functools.lru_cache(maxsize=1)
@@ -246,6 +281,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2) -> Da
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model_file)
+        gc.disable()  # lattices hold no cycles, and searching them for some takes half the time
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part, rows = batch.slice(start, 256), []
@@ -257,6 +293,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2) -> Da
                 columns = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
                                                  ["doc_id", "sample", "log_prob", "inclusion", "ids"])
+        gc.enable()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sample, "doc_id long, sample int, log_prob double, inclusion double, ids binary")
