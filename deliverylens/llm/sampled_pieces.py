@@ -7,15 +7,15 @@ others: the noise of a set of segmentations has a known maximum, so the sets
 wait in a queue by that maximum. Taking the best set draws its best member and
 splits what is left of it into smaller sets, whose maxima are drawn below it.
 
-No piece spans the start of a word, so the lattice falls apart into words, whose
-sums over all paths are kept for words that recur. Noise is seeded by the
-document's id and text, so a repeated run draws the same.
+No piece spans the start of a word, so the lattice falls apart into words. The
+lattices of all words in a group of texts are built together, as arrays, and
+all texts of the group are walked at once. Noise is seeded by the document's id
+and text, so a repeated run draws the same, however rows are grouped.
 """
 
 from __future__ import annotations
 
 import functools
-import gc
 import heapq
 import itertools
 import math
@@ -23,7 +23,7 @@ import os
 import random
 import re
 import zlib
-from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,71 +34,39 @@ from pyspark.sql import functions as F
 from deliverylens.sources.tables import read_table
 
 SPACE = "▁"
-#: Spaces with the word after them, or a line feed; runs without either are cut after this many characters.
-WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]{{1,48}}|{SPACE}+|\n")
+#: Spaces with the word after them, or a line feed; longer runs are cut after this many characters.
+WORDS = re.compile(f"{SPACE}{{0,48}}[^{SPACE}\n]{{1,48}}|{SPACE}{{1,48}}|\n")
+#: Texts are handled in groups of about this many characters; a longer text is a group of its own.
+GROUP_CHARS = 1 << 21
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Word:
-    """The lattice of one word.
+def mixed(state: np.ndarray) -> np.ndarray:
+    """SplitMix64's output for its states."""
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return state ^ (state >> np.uint64(31))
+
+
+def uniform(state: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded."""
+    return ((mixed(state) >> np.uint64(12)).astype(float) + 0.5) * 2.0**-52
 
-    ``steps`` holds, for each position, the running weights of the ways on, the
-    ways as (end, ids), and their total. ``paths`` lists all segmentations with
-    their running probabilities where they are few and the word recurs; each is
-    (ways, log-probability, ids).
-    """
 
-    __slots__ = ("steps", "paths", "uses")
-
-    def __init__(self, steps: list[tuple]):
-        self.steps, self.paths, self.uses = steps, None, 0
-
-    def share(self, at: int, way: int) -> float:
-        """Probability of a way on from a position."""
-        weights, _, total = self.steps[at]
-        return (weights[way] - (weights[way - 1] if way else 0.0)) / total
-
-    def finish(self, ways: tuple, log_prob: float) -> tuple:
-        ids, at = (), 0
-        for way in ways:
-            at, pieces = self.steps[at][1][way]
-            ids += pieces
-        return ways, log_prob, ids
-
-    def walk(self, draw) -> tuple:
-        """One segmentation by its probability."""
-        steps, size, at, prob, ways, ids = self.steps, len(self.steps), 0, 1.0, [], []
-        while at < size:
-            weights, choices, total = steps[at]
-            way = bisect_right(weights, draw() * total, 0, len(weights) - 1) if len(weights) > 1 else 0
-            prob *= (weights[way] - (weights[way - 1] if way else 0.0)) / total
-            at, pieces = choices[way]
-            ways.append(way)
-            ids += pieces
-        return tuple(ways), math.log(prob or 1e-300), tuple(ids)
-
-    def list_paths(self, most: int) -> None:
-        """Fill ``paths`` unless there are more than ``most``."""
-        found, waiting = [], [((), 0, 1.0)]
-        while waiting:
-            ways, at, prob = waiting.pop()
-            if at == len(self.steps):
-                found.append((ways, prob))
-            else:
-                waiting += [((*ways, n), self.steps[at][1][n][0], prob * self.share(at, n)) for n in range(len(self.steps[at][1]))]
-            if len(found) + len(waiting) > most:
-                return
-        self.paths = list(itertools.accumulate(p for _, p in found)), [self.finish(w, math.log(p or 1e-300)) for w, p in found]
+def stream(seed: int, size: int) -> np.ndarray:
+    """States of ``size`` independent streams."""
+    return np.uint64(seed) + GOLDEN * np.arange(1, size + 1, dtype=np.uint64)
 
 
 class PieceLattice:
-    """Pieces of a vocabulary with a weight each, and the lattices of recurring words.
+    """Pieces of a vocabulary with a weight each, and the tree of their characters.
 
     A merge-ranked vocabulary has no probabilities; a piece of rank r gets a
     weight of 1 / (r + 2), as word frequencies follow it. Characters without a
-    piece are spelled in bytes.
+    piece are spelled in bytes and weigh as much as the rarest piece.
     """
 
-    def __init__(self, model_file: str, cached_words: int = 80_000, listed_paths: int = 40):
+    def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_file=model_file)
@@ -106,169 +74,238 @@ class PieceLattice:
         self.bytes_from = self.processor.piece_to_id("<0x00>")
         self.pieces = {self.processor.id_to_piece(i): i for i in ids if not (
             self.processor.is_byte(i) or self.processor.is_control(i) or self.processor.is_unknown(i))}
-        #: Pieces, and with -1 all other texts that a piece begins with.
-        self.starts = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
-        rank = np.array([max(0.0, -self.processor.get_score(i)) for i in ids])
-        self.weight = (1 / (rank + 2)).tolist()
-        for i in range(self.bytes_from, self.bytes_from + 256):
-            self.weight[i] = 1 / len(rank)
-        self.cached_words, self.listed_paths, self.words = cached_words, listed_paths, {}
-
-    def word(self, text: str) -> Word:
-        found = self.words.get(text)
-        if found is None:
-            if len(self.words) >= self.cached_words:
-                recurring = {t: w for t, w in self.words.items() if w.uses > 2}
-                self.words = recurring if 2 * len(recurring) < self.cached_words else {}
-            found = self.words[text] = Word(self._steps(text))
-        found.uses += 1
-        if found.uses == 3:
-            found.list_paths(self.listed_paths)
-        return found
-
-    def _steps(self, text: str) -> list[tuple]:
-        size, find, weight = len(text), self.starts.get, self.weight
-        total, steps = [0.0] * size + [1.0], [()] * size
-        for at in range(size - 1, -1, -1):
-            ways, weights, so_far = [], [], 0.0
-            for end in range(at + 1, size + 1):
-                piece = find(text[at:end])
-                if piece is None:  # no longer piece starts like this
-                    break
-                if piece >= 0:
-                    so_far += weight[piece] * total[end]
-                    weights.append(so_far)
-                    ways.append((end, (piece,)))
-            if text[at] not in self.pieces:
-                spelled = tuple(self.bytes_from + b for b in text[at].encode("utf-8", "replace"))
-                so_far += math.prod(weight[i] for i in spelled) * total[at + 1]
-                weights.append(so_far)
-                ways.append((at + 1, spelled))
-            total[at] = so_far
-            steps[at] = (weights, ways, so_far)
-        return steps
-
-
-def below(noise: random.Random, log_mass: float, bound: float) -> float:
-    """Largest perturbed log-probability in a set of the given mass, drawn under a bound."""
-    return log_mass - math.log(math.exp(min(log_mass - bound, 700.0)) - math.log(noise.random() or 1e-300))
-
-
-class SegmentationSampler:
+        self.weight = 1 / (np.array([max(0.0, -self.processor.get_score(i)) for i in ids]) + 2)
+        self.spelled_weight = 1 / len(ids)
+        nodes = {"": 0}
+        for piece in self.pieces:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        keys = np.array([nodes[start[:-1]] << 21 | ord(start[-1]) for start in nodes if start])
+        order = np.argsort(keys)
+        self.keys, self.children = keys[order], order + 1
+        self.piece_at = np.array([self.pieces.get(start, -1) for start in nodes])
+
+    def follow(self, node: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tree nodes have a child for a character, and those children."""
+        key = node << 21 | char
+        slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        has = self.keys[slot] == key
+        return has, self.children[slot[has]]
+
+
+class WordLattices:
+    """The lattices of many words.
+
+    Node 0 is the end of every word. The other nodes are the characters, those
+    nearest to the end of their word first. The ways on from node n are numbered
+    ``first[n]`` up to ``first[n + 1]``; each has the node it leads to, its piece
+    (or -1 - character, if that is spelled in bytes) and its share of the
+    probability.
+    """
+
+    def __init__(self, vocabulary: PieceLattice, words: list[str]):
+        self.bytes_from = vocabulary.bytes_from
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(chars))
+        at = np.argsort(left.astype(np.uint8), kind="stable")
+        number = np.zeros(len(chars) + 1, np.int64)
+        number[at] = np.arange(1, len(chars) + 1)
+        self.start = number[np.cumsum(sizes) - sizes]
+
+        ways, found, length = np.zeros(len(chars) + 1, np.int64), [], 0
+        everywhere = at
+        node, tree = np.arange(1, len(chars) + 1), np.zeros(len(chars), np.int64)
+        while len(node):
+            has, tree = vocabulary.follow(tree, chars[at + length])
+            at, node = at[has], node[has]
+            length += 1
+            piece, more = vocabulary.piece_at[tree], left[at] > length
+            ends = np.where(more, number[at + length], 0)
+            whole = piece >= 0
+            found.append((node[whole], ends[whole], piece[whole], ways[node[whole]]))
+            ways[node[whole]] += 1
+            if length == 1:
+                spelled = everywhere[ways[1:] == 0]
+                ends = np.where(left[spelled] > 1, number[spelled + 1], 0)
+                found.append((number[spelled], ends, -1 - chars[spelled], ways[number[spelled]]))
+                ways[number[spelled]] = 1
+            at, node, tree = at[more], node[more], tree[more]
+
+        self.first = np.concatenate([[0], np.cumsum(ways)])
+        self.end, self.piece = np.empty((2, self.first[-1]), np.int64)
+        for node, ends, piece, rank in found:
+            place = self.first[node] + rank
+            self.end[place], self.piece[place] = ends, piece
+        self._share(vocabulary, np.bincount(left)[1:], ways)
+
+    def _share(self, vocabulary: PieceLattice, nodes_at: np.ndarray, ways: np.ndarray) -> None:
+        """Sum the weights of all paths from each node, the last characters first."""
+        weight = np.where(self.piece < 0, vocabulary.spelled_weight, vocabulary.weight[np.maximum(self.piece, 0)])
+        total, self.share, low = np.ones(len(ways)), np.empty(len(weight)), 1
+        for many in nodes_at:
+            high = low + many
+            if many:
+                part = slice(self.first[low], self.first[high])
+                mass = weight[part] * total[self.end[part]]
+                total[low:high] = np.add.reduceat(mass, self.first[low:high] - part.start)
+                self.share[part] = mass / np.repeat(total[low:high], ways[low:high])
+            low = high
+        self.sums = np.concatenate([[0.0], np.cumsum(self.share)])
+
+    def walk(self, node: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One path from each node to the end of its word by its probability: the ways in order, and their number per node."""
+        steps, count, who = [], np.zeros(len(node), np.int64), np.arange(len(node))
+        on = node > 0
+        node, state, who = node[on], state[on], who[on]
+        while len(node):
+            state = state + GOLDEN
+            low, high = self.first[node], self.first[node + 1]
+            goal = self.sums[low] + uniform(state) * (self.sums[high] - self.sums[low])
+            way = high - 1  # the longest piece, mostly the likeliest
+            over = np.flatnonzero(self.sums[way] > goal)
+            while len(over):
+                way[over] -= 1
+                over = over[self.sums[way[over]] > goal[over]]
+            steps.append((who, way))
+            count[who] += 1
+            node = self.end[way]
+            on = node > 0
+            node, state, who = node[on], state[on], who[on]
+        path, offset = np.empty(count.sum(), np.int64), np.cumsum(count) - count
+        for n, (who, way) in enumerate(steps):
+            path[offset[who] + n] = way
+        return path, count
+
+    def ids(self, path: np.ndarray) -> np.ndarray:
+        """Piece ids along a path."""
+        piece = self.piece[path]
+        spelled = piece < 0
+        if not spelled.any():
+            return piece
+        chars = -1 - piece[spelled]
+        size = np.ones(len(piece), np.int64)
+        size[spelled] += (chars > 0x7F).astype(np.int64) + (chars > 0x7FF) + (chars > 0xFFFF)
+        text = chars.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        ids = np.repeat(piece, size)
+        ids[ids < 0] = self.bytes_from + np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64)
+        return ids
+
+
+class SegmentationSearch:
     """Draws segmentations of one text in order of their perturbed log-probability.
 
-    A path lists one segmentation per word. A waiting set holds the paths
-    that share ``path[:word]`` and the ways ``begun`` in that word, and go on
-    from there by none of the ways ``barred``. A set without ``begun`` (None)
-    holds those that differ from the path's own segmentation of that word.
+    A waiting set holds the paths that share ``path[:step]`` and go on from
+    there by none of the ways ``barred``.
     """
 
-    def __init__(self, lattice: PieceLattice, text: str, seed: int, count: int):
-        self.noise, self.count = random.Random(seed), count
-        self.words = [lattice.word(w) for w in WORDS.findall(text)]
+    def __init__(self, words: np.ndarray, seed: int, count: int):
+        self.words, self.noise, self.count = words, random.Random(seed), count
         self.queue: list[tuple] = []
         self.serial = 0
+        self.drawn: list[tuple[np.ndarray, float]] = []
+        #: Path so far, nodes still to walk from, log-probability and perturbed value of the next segmentation.
+        self.begun = np.empty(0, np.int64), words, 0.0, -math.log(-math.log(self.noise.random() or 1e-300))
 
-    def _push(self, log_mass: float, bound: float, *members) -> None:
-        if log_mass > -math.inf:
-            self._add(below(self.noise, log_mass, bound), members)
-
-    def _add(self, best: float, members: tuple) -> None:
+    def _wait(self, best: float, *members) -> None:
         self.serial += 1
         heapq.heappush(self.queue, (-best, self.serial, *members))
 
-    def _go_on(self, path: list[tuple], log_prob: float, best: float) -> tuple[list[tuple], float]:
-        """Draw the words after the path; the sets that differ first in one of them join the queue."""
-        first, draw = len(path), self.noise.random
-        for word in self.words[first:]:
-            if word.paths:
-                shares, paths = word.paths
-                path.append(paths[bisect_right(shares, draw(), 0, len(paths) - 1)])
-            else:
-                path.append(word.walk(draw))
-        logs = [log_share for _, log_share, _ in path[first:]]
-        if logs:
-            own = np.array(logs)
-            before = log_prob + np.cumsum(own) - own
-            with np.errstate(divide="ignore"):
-                mass = before + np.log(-np.expm1(np.minimum(own, 0)))
-            draws = np.random.default_rng(self.noise.getrandbits(63)).random(len(own)) + 1e-300
-            top = mass - np.log(np.exp(np.minimum(mass - best, 700)) - np.log(draws))
+    def begin(self, lattices: WordLattices) -> bool:
+        """Take the best set and choose how its best member leaves the shared path; False if none is left."""
+        if not self.queue:
+            return False
+        top, _, path, step, log_prob, barred = heapq.heappop(self.queue)
+        node = int(np.searchsorted(lattices.first, path[step], "right")) - 1
+        free = [w for w in range(lattices.first[node], lattices.first[node + 1]) if w not in barred]
+        shares = lattices.share[free].tolist()
+        chosen = self.noise.choices(range(len(free)), shares)[0]
+        way, share = free.pop(chosen), shares.pop(chosen)
+        if free:
+            mass = log_prob + math.log(sum(shares))
+            self._wait(float(below(mass, -top, self.noise.random() or 1e-300)), path, step, log_prob, (*barred, way))
+        word = np.count_nonzero(lattices.end[path[:step]] == 0)
+        ahead = np.concatenate([lattices.end[way:way + 1], self.words[word + 1:]])
+        self.begun = np.append(path[:step], way), ahead, log_prob + math.log(share), -top
+        return True
+
+    def finish(self, lattices: WordLattices, rest: np.ndarray) -> None:
+        """Complete the segmentation; the sets that leave it at one of the new steps join the queue."""
+        begun, _, log_prob, best = self.begun
+        path = np.concatenate([begun, rest])
+        if len(rest):
+            share = lattices.share[rest]
+            after = log_prob + np.cumsum(np.log(share))
+            before = np.concatenate([[log_prob], after[:-1]])
+            open_steps = np.flatnonzero(share < 1)
+            mass = before[open_steps] + np.log1p(-share[open_steps])
+            top = below(mass, best, uniform(stream(self.noise.getrandbits(64), len(mass))))
+            # no more sets than segmentations asked for can matter
             wanted = np.argpartition(-top, self.count)[:self.count] if len(top) > self.count else range(len(top))
-            for n in wanted:  # no more sets than segmentations asked for can matter
-                if mass[n] > -math.inf:
-                    self._add(float(top[n]), (path, first + int(n), float(before[n]), None, ()))
-            log_prob += float(own.sum())
-        return path, log_prob
-
-    def draw(self) -> Iterator[tuple[list[list[int]], float, float]]:
-        """Path, log-probability and perturbed value of one segmentation after the other."""
-        best = -math.log(-math.log(self.noise.random() or 1e-300))
-        yield *self._go_on([], 0.0, best), best
-        while self.queue:
-            top, _, path, word, log_prob, begun, barred = heapq.heappop(self.queue)
-            best, lattice = -top, self.words[word]
-            if begun is None:
-                self._split(path, word, log_prob, best)
-                continue
-            steps, at = lattice.steps, 0
-            for way in begun:
-                at = steps[at][1][way][0]
-            free = [n for n in range(len(steps[at][1])) if n not in barred]
-            shares = [lattice.share(at, n) for n in free]
-            way = self.noise.choices(free, shares)[0]
-            left = sum(shares) - lattice.share(at, way)
-            if len(free) > 1 and left > 0:
-                self._push(log_prob + math.log(left), best, path, word, log_prob, begun, (*barred, way))
-            ways, log_word = (*begun, way), log_prob + math.log(lattice.share(at, way))
-            at = steps[at][1][way][0]
-            while at < len(steps):
-                weights, choices, total = steps[at]
-                way = bisect_right(weights, self.noise.random() * total, 0, len(weights) - 1)
-                share = lattice.share(at, way)
-                if len(weights) > 1 and share < 1:
-                    self._push(log_word + math.log1p(-share), best, path, word, log_word, ways, (way,))
-                ways += (way,)
-                log_word += math.log(share)
-                at = choices[way][0]
-            yield *self._go_on([*path[:word], lattice.finish(ways, 0.0)], log_word, best), best
-
-    def _split(self, path: list[tuple], word: int, log_prob: float, best: float) -> None:
-        """Part the paths that differ in a word by the step at which they first do; one part holds the maximum."""
-        lattice, at, parts = self.words[word], 0, []
-        for n, way in enumerate(path[word][0]):
-            share = lattice.share(at, way)
-            if share < 1 and len(lattice.steps[at][1]) > 1:
-                parts.append((log_prob + math.log1p(-share), log_prob, path[word][0][:n], (way,)))
-            log_prob += math.log(share or 1e-300)
-            at = lattice.steps[at][1][way][0]
-        if not parts:
-            return
-        most = max(p[0] for p in parts)
-        chosen = self.noise.choices(range(len(parts)), [math.exp(p[0] - most) for p in parts])[0]
-        for n, (mass, before, begun, barred) in enumerate(parts):
-            if n == chosen:
-                self._add(best, (path, word, before, begun, barred))
-            else:
-                self._push(mass, best, path, word, before, begun, barred)
-
-
-def sample_text(lattice: PieceLattice, text: str | None, seed: int, count: int) -> list[tuple[list[int], float, float]]:
-    """Ids, log-probability and inclusion score of up to ``count`` distinct segmentations."""
-    prepared = SPACE + text.replace(" ", SPACE) if text else ""
-    sampler = SegmentationSampler(lattice, prepared, seed, count)
-    drawn = list(itertools.islice(sampler.draw(), count if prepared else 1))
-    limit = -sampler.queue[0][0] if sampler.queue else -math.inf  # the best segmentation left out
-    return [(list(itertools.chain.from_iterable(ids for _, _, ids in path)), log_prob,
-             -math.expm1(-math.exp(min(log_prob - limit, 700.0)))) for path, log_prob, _ in drawn]
+            for n in wanted:
+                step = int(open_steps[n])
+                self._wait(float(top[n]), path, len(begun) + step, float(before[step]), (int(rest[step]),))
+            log_prob = float(after[-1])
+        self.drawn.append((path, log_prob))
+
+
+def below(log_mass, bound, draw):
+    """Largest perturbed log-probability in sets of the given mass, drawn under a bound."""
+    return log_mass - np.log(np.exp(np.minimum(log_mass - bound, 700.0)) - np.log(draw))
+
+
+def sample_texts(vocabulary: PieceLattice, texts: list[str | None], seeds: list[int],
+                 count: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, the ids, log-probability and inclusion score of up to ``count`` distinct segmentations."""
+    numbers = defaultdict(itertools.count().__next__)
+    words = [[numbers[w] for w in WORDS.findall(SPACE + text.replace(" ", SPACE))] if text else [] for text in texts]
+    lattices = WordLattices(vocabulary, list(numbers))
+    searches = [SegmentationSearch(lattices.start[np.array(w, np.int64)], seed, count) for w, seed in zip(words, seeds)]
+    going = searches
+    for n in range(count):
+        going = [s for s in going if s.begin(lattices)] if n else going
+        if not going:
+            break
+        ahead = [s.begun[1] for s in going]
+        states = [mixed(stream(s.noise.getrandbits(64), len(a))) for s, a in zip(going, ahead)]
+        path, steps = lattices.walk(np.concatenate(ahead), np.concatenate(states))
+        ends = np.concatenate([[0], np.cumsum(steps)])[np.cumsum([0, *map(len, ahead)])]
+        for search, start, end in zip(going, ends[:-1], ends[1:]):
+            search.finish(lattices, path[start:end])
+    results = []
+    for search in searches:
+        limit = -search.queue[0][0] if search.queue else -math.inf  # the best segmentation left out
+        results.append([(lattices.ids(path), log_prob, -math.expm1(-math.exp(min(log_prob - limit, 700.0))))
+                        for path, log_prob in search.drawn])
+    return results
+
+
+def sample_text(vocabulary: PieceLattice, text: str | None, seed: int, count: int) -> list[tuple[np.ndarray, float, float]]:
+    """Ids, log-probability and inclusion score of up to ``count`` distinct segmentations of one text."""
+    return sample_texts(vocabulary, [text], [seed], count)[0]
 
 
 @functools.lru_cache(maxsize=1)
 def piece_lattice(model_file: str) -> PieceLattice:
-    """One lattice per Python worker, which keeps its words between tasks."""
+    """One vocabulary per Python worker, kept between tasks."""
     return PieceLattice(model_file)
 
 
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """Ids and texts of consecutive rows, about ``GROUP_CHARS`` characters at a time."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py())
+            size += len(texts[-1] or "")
+            if size >= GROUP_CHARS:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts
+
+
 def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2) -> DataFrame:
     """Up to ``count`` distinct segmentations of each text, whole, by decreasing perturbed log-probability.
 
@@ -280,20 +317,15 @@ def sample_segmentations(docs: DataFrame, model_file: str, count: int = 2) -> Da
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = piece_lattice(model_file)
-        gc.disable()  # lattices hold no cycles, and searching them for some takes half the time
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part, rows = batch.slice(start, 256), []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    seed = zlib.crc32(f"{doc_id}:{text}".encode("utf-8", "surrogatepass"))
-                    for n, (ids, log_prob, inclusion) in enumerate(sample_text(lattice, text, seed, count)):
-                        rows.append((doc_id, n, log_prob, inclusion, np.array(ids, "<u4").tobytes()))
-                kinds = [pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.binary()]
-                columns = zip(*rows) if rows else [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
-                                                 ["doc_id", "sample", "log_prob", "inclusion", "ids"])
-        gc.enable()
+        vocabulary = piece_lattice(model_file)
+        kinds = [pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.binary()]
+        for doc_ids, texts in text_groups(batches):
+            seeds = [zlib.crc32(f"{i}:{t}".encode("utf-8", "surrogatepass")) for i, t in zip(doc_ids, texts)]
+            rows = [(doc_id, n, log_prob, inclusion, ids.astype("<u4").tobytes())
+                    for doc_id, samples in zip(doc_ids, sample_texts(vocabulary, texts, seeds, count))
+                    for n, (ids, log_prob, inclusion) in enumerate(samples)]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)],
+                                             ["doc_id", "sample", "log_prob", "inclusion", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sample, "doc_id long, sample int, log_prob double, inclusion double, ids binary")
