@@ -16,7 +16,7 @@ import inspect
 import sys
 
 MODULES = ["builds", "pull_requests", "tasks", "epics", "sprints", "endpoints", "apply", "delivery", "sync", "store",
-           "custom", "failure_model", "flow", "releases"]
+           "custom", "failure_model", "flow", "releases", "loads", "models"]
 
 
 def jobs() -> dict[str, object]:

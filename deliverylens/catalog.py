@@ -51,3 +51,73 @@ BUILD_SCHEMA: list[tuple[str, str]] = [
 
 # Generated columns: (new column, source struct column, field)
 BUILD_GENERATED = [("statusCategory", "status", "category"), ("statusDetail", "status", "detail")]
+
+
+def _columns(text: str) -> list[tuple[str, str]]:
+    """Name and type of each column after the three that every table starts with."""
+    own = [tuple(column.split(" ", 1)) for column in text.split("; ")]
+    return BUILD_SCHEMA[:3] + own
+
+
+def _fields(*structs: str) -> list[tuple[str, str, str]]:
+    """Generated columns for the fields of category/detail columns."""
+    return [(f"{s}{field.capitalize()}", s, field) for s in structs for field in ("category", "detail")]
+
+
+# Current schema of every table in the store.
+STORE_SCHEMA: dict[str, list[tuple[str, str]]] = {
+    "cicd_pipeline": _columns("uid string; name string; description string; url string; organization string"),
+    "cicd_build": BUILD_SCHEMA,
+    "cicd_build_step": _columns(
+        f"uid string; name string; command string; type {CATEGORY_DETAIL}; createdAt timestamp; startedAt timestamp; "
+        f"endedAt timestamp; status {CATEGORY_DETAIL}; url string; build string"),
+    "vcs_pull_request": _columns(
+        f"uid string; number int; title string; state {CATEGORY_DETAIL}; url string; createdAt timestamp; "
+        "updatedAt timestamp; mergedAt timestamp; commitCount int; commentCount int; "
+        "diffStats struct<linesAdded:int,linesDeleted:int,filesChanged:int>; author string; mergeCommit string; "
+        "repository string"),
+    "vcs_pull_request_review": _columns(
+        f"uid string; number bigint; url string; state {CATEGORY_DETAIL}; submittedAt timestamp; reviewer string; "
+        "pullRequest string"),
+    "tms_task": _columns(
+        f"uid string; name string; description string; url string; type {CATEGORY_DETAIL}; priority string; "
+        f"status {CATEGORY_DETAIL}; points float; additionalFields string; createdAt timestamp; updatedAt timestamp; "
+        f"statusChangedAt timestamp; statusChangelog array<struct<status:{CATEGORY_DETAIL},changedAt:bigint>>; "
+        "source string; parent string; creator string; epic string; sprint string"),
+    "tms_epic": _columns(
+        f"uid string; name string; description string; status {CATEGORY_DETAIL}; source string; project string"),
+    "tms_sprint": _columns(
+        f"uid string; name string; description string; plannedPoints float; completedPoints float; "
+        f"state {CATEGORY_DETAIL}; startedAt timestamp; endedAt timestamp; source string"),
+    "tms_task_assignment": _columns("assignedAt timestamp; task string; assignee string"),
+    "tms_release": _columns(
+        "uid string; name string; description string; startedAt timestamp; releasedAt timestamp; source string"),
+    "tms_task_release_relationship": _columns("task string; release string"),
+    "tms_task_board": _columns("uid string; name string; source string"),
+    "tms_task_board_relationship": _columns("task string; board string"),
+}
+
+# Tables that only some stores have.
+OPTIONAL_TABLES: dict[str, list[tuple[str, str]]] = {
+    "ims_incident": _columns(
+        f"uid string; title string; description string; url string; priority {CATEGORY_DETAIL}; "
+        f"severity {CATEGORY_DETAIL}; status {CATEGORY_DETAIL}; createdAt timestamp; updatedAt timestamp; "
+        "acknowledgedAt timestamp; resolvedAt timestamp; source string"),
+    "survey_survey": _columns(
+        f"uid string; name string; description string; type {CATEGORY_DETAIL}; status {CATEGORY_DETAIL}; "
+        "startedAt timestamp; endedAt timestamp; creator string; "
+        "stats struct<questionCount:int,invitationCount:int,responseCount:int>; source string"),
+}
+
+GENERATED_COLUMNS: dict[str, list[tuple[str, str, str]]] = {
+    "cicd_build": BUILD_GENERATED,
+    "cicd_build_step": _fields("type", "status"),
+    "vcs_pull_request": _fields("state") + [(c, "diffStats", c) for c in ("linesAdded", "linesDeleted", "filesChanged")],
+    "vcs_pull_request_review": _fields("state"),
+    "tms_task": _fields("type", "status"),
+    "tms_epic": _fields("status"),
+    "tms_sprint": _fields("state"),
+    "ims_incident": _fields("priority", "severity", "status"),
+    "survey_survey": _fields("type", "status") + [
+        (c, "stats", c) for c in ("questionCount", "invitationCount", "responseCount")],
+}

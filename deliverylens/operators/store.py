@@ -131,11 +131,32 @@ def delete_insert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataF
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-def materialize(target: DataFrame | None, model: DataFrame, key: str = "id", full_refresh: bool = False) -> DataFrame:
-    """Create on first run, replace on a requested full refresh, otherwise merge by key."""
+def merge_supplied(target: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
+    """Insert new keys; on known ones replace only the columns that ``rows`` has."""
+    there, new = F.col("_new").isNotNull(), rows.select(key, F.struct("*").alias("_new"))
+    both = target.join(new, key, "full_outer")
+    old = [F.when(there, F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in rows.columns else F.col(c)
+           for c in target.columns if c != key]
+    return both.select(key, *old, *[F.col("_new")[c].alias(c) for c in rows.columns if c not in target.columns])
+
+
+def materialize(target: DataFrame | None, model: DataFrame, key: str = "id", full_refresh: bool = False,
+                on_schema_change: str = "append_new_columns") -> DataFrame:
+    """Create on first run, replace on a requested full refresh, otherwise merge by key.
+
+    Where the columns differ, ``ignore`` keeps those of the target, ``fail``
+    raises an error, ``append_new_columns`` adds the model's new ones and
+    ``sync_all_columns`` keeps those of the model. Missing values are NULL.
+    """
+    if on_schema_change not in ("ignore", "fail", "append_new_columns", "sync_all_columns"):
+        raise ValueError(f"unknown schema-change mode {on_schema_change}")
     if target is None or full_refresh:
         return model
-    return delete_insert(target, model, key)
+    if on_schema_change == "fail" and set(target.columns) != set(model.columns):
+        raise ValueError(f"columns changed: {sorted(set(target.columns) ^ set(model.columns))}")
+    merged = delete_insert(target, model, key)
+    columns = {"ignore": target.columns, "sync_all_columns": model.columns}.get(on_schema_change, merged.columns)
+    return merged.select(*columns)
 
 
 def incremental_mark(target: DataFrame | None):

@@ -183,3 +183,24 @@ SELECT l.id, l.definition, l.uid, l.computedAt, l.value, TRY_CAST(l.value AS DOU
        COALESCE(t.tags, []) AS tags
 FROM last l LEFT JOIN tags t ON t.id = l.id
 """
+
+SURVEY_RESULTS_SQL = "WITH " + _DELIVERIES + f""",
+r AS (
+  SELECT {_key('data_survey_uid', 'data_survey_source')} AS survey, {_key('data_question_uid', 'data_question_source')} AS question,
+         {_text('data_response')} AS answer,
+         ROW_NUMBER() OVER (PARTITION BY {_text('data_uid')}, survey, question ORDER BY posted_at, call_id) AS rn
+  FROM d
+  WHERE endpoint = 'survey_question_response' AND {_present('data_uid')} AND {_present('data_origin')}
+    AND (NOT {_present('data_submitted_at')} OR {_ts_ok('data_submitted_at')})
+    AND {_present('data_survey_uid')} AND {_present('data_question_uid')}),
+q AS (
+  SELECT {_key('data_uid', 'data_source')} AS question, {_text('data_question')} AS question_text,
+         ROW_NUMBER() OVER (PARTITION BY question ORDER BY posted_at DESC, call_id DESC) AS rn
+  FROM d
+  WHERE endpoint = 'survey_question' AND {_present('data_uid')} AND {_present('data_source')} AND {_present('data_origin')}),
+s AS (SELECT *, CASE WHEN regexp_full_match(answer, '-?[0-9]+([.][0-9]+)?') THEN CAST(answer AS DOUBLE) END AS score FROM r WHERE rn = 1)
+SELECT survey, s.question, ANY_VALUE(question_text) AS question_text, COUNT(*) AS responses, COUNT(score) AS scored,
+       AVG(score) AS mean_score
+FROM s LEFT JOIN (SELECT * FROM q WHERE rn = 1) q ON q.question = s.question
+GROUP BY survey, s.question
+"""

@@ -173,6 +173,18 @@ def run_task_root_ancestor(spark: SparkSession, root: str):
     return task_root_ancestor(read_tables(spark, root, "tms_task"))
 
 
+def run_base_build(spark: SparkSession, root: str, as_of=None):
+    return base_build(read_tables(spark, root, "cicd_build"), report_as_of(spark, as_of))
+
+
+def run_base_pipeline(spark: SparkSession, root: str):
+    return base_pipeline(read_tables(spark, root, "cicd_pipeline"))
+
+
+def run_base_task(spark: SparkSession, root: str):
+    return base_task(read_tables(spark, root, "tms_task"))
+
+
 # ---- staging views ------------------------------------------------------------------
 
 # Column renames of the staging views, in the order the views list them

@@ -44,11 +44,22 @@ def materialise(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     Unlike a cached frame it survives lost executors, and it cuts the lineage.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+    path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a folder of tables holds one of this name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove an intermediate table that ``materialise`` wrote in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
