@@ -2,47 +2,41 @@
 
 Spark's exact ``median`` keeps every value of a group in one aggregation
 buffer, so one application holding a third of all rows would hold a third
-of the data in one task. Here the median is found in two passes:
+of the data in memory. Here the median is found in two passes:
 
 1. per group, the count and approximate quantiles just below and above one
-   half (``percentile_approx``, a mergeable sketch with rank error at most
-   1/accuracy) bracket the middle;
-2. only values inside the bracket are collected and sorted, together with
-   the count of values below it, so the exact middle ranks can be read off.
-
-The bracket holds about ``2 * margin`` of a group's values. If the sketch
-misses (it cannot by its error bound, but the check is cheap), the group
-falls back to collecting all its values, so the result is always exact.
+   half (``percentile_approx``, a mergeable sketch) bracket the middle;
+2. equal values inside the bracket are counted, all values below it count as
+   one, and a running total over the sorted counts shows the middle values.
+
+The sketch's rank error is at most 1/accuracy, which is less than the margin,
+so the bracket always holds the middle. The running total reads a sorted
+stream that can spill; no group is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median", accuracy: int = 10_000,
                  margin: float = 0.002) -> DataFrame:
     """Per ``key``: the middle value, or the mean of the two middle values (NULLs ignored)."""
+    if margin * accuracy < 2:
+        raise ValueError("the margin must be at least twice the sketch's rank error")
     vals = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_x"))
     bounds = (vals.groupBy("_k")
               .agg(F.count(F.lit(1)).alias("_n"),
                    F.percentile_approx("_x", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q")))
-    tagged = vals.join(bounds, "_k")
-    lo, hi = F.col("_q")[0], F.col("_q")[1]
-    per = (tagged.groupBy("_k", "_n", "_q")
-           .agg(F.count_if(F.col("_x") < lo).alias("_below"),
-                F.sort_array(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x"))))
-                .alias("_band")))
-    # 0-based ranks of the two middle values, relative to the band
-    r1 = F.floor((F.col("_n") - 1) / 2).cast("long") - F.col("_below")
-    r2 = F.floor(F.col("_n") / 2).cast("long") - F.col("_below")
-    size = F.size("_band")
-    inside = (r1 >= 0) & (r2 < size)
-    med = (F.element_at("_band", (r1 + 1).cast("int")) + F.element_at("_band", (r2 + 1).cast("int"))) / 2.0
-    found = per.select("_k", F.when(inside, med).alias("_m"))
-    # Groups whose bracket missed the middle (not expected) are solved exactly the plain way.
-    missed = found.filter(F.col("_m").isNull()).select("_k")
-    fallback = vals.join(missed, "_k", "left_semi").groupBy("_k").agg(F.median("_x").alias("_m"))
-    return (found.filter(F.col("_m").isNotNull()).unionByName(fallback)
-            .select(F.col("_k").alias(key), F.col("_m").alias(out)))
+    counted = (vals.join(bounds, "_k").filter(F.col("_x") <= F.col("_q")[1])
+               .groupBy("_k", "_n", F.when(F.col("_x") >= F.col("_q")[0], F.col("_x")).alias("_x"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    in_order = Window.partitionBy("_k").orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_upto", F.sum("_c").over(in_order))
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank), F.col("_x")))
+
+    middle = (value_at(F.floor((F.col("_n") + 1) / 2)) + value_at(F.floor(F.col("_n") / 2) + 1)) / 2.0
+    return ranked.groupBy(F.col("_k").alias(key)).agg(middle.alias(out))

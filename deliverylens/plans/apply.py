@@ -364,11 +364,12 @@ def _accept(writes: DataFrame, current: DataFrame | None) -> DataFrame:
 
 
 def apply_calls(calls: DataFrame, current: DataFrame | None = None,
-                processed: DataFrame | None = None) -> DataFrame:
+                processed: DataFrame | None = None, touched_only: bool = False) -> DataFrame:
     """The store after applying ``calls`` in (posted_at, call_id) order on top of ``current``.
 
     ``processed`` holds the ``call_id`` of deliveries already applied or
-    rejected; they are skipped, so replaying a batch changes nothing.
+    rejected; they are skipped, so replaying a batch changes nothing. With
+    ``touched_only`` the rows that no call writes are left out.
 
     Store rows: table_name, id, origin, refreshedAt, values (column -> text).
     A new row takes its first write's values and origin, then every later
@@ -394,7 +395,8 @@ def apply_calls(calls: DataFrame, current: DataFrame | None = None,
             [], "table_name string, id string, origin string, refreshedAt timestamp, values map<string,string>")
     cur = current.select(F.col("table_name").alias("_t"), F.col("id").alias("_i"), F.col("origin").alias("_o"),
                          F.col("refreshedAt").alias("_r"), F.col("values").alias("_v"))
-    both = delta.join(cur, (delta["table_name"] == cur["_t"]) & (delta["id"] == cur["_i"]), "full_outer")
+    both = delta.join(cur, (delta["table_name"] == cur["_t"]) & (delta["id"] == cur["_i"]),
+                      "left" if touched_only else "full_outer")
     exists, touched = F.col("_i").isNotNull(), F.col("id").isNotNull()
     upd = F.coalesce(F.col("upd"), empty)
     base_values = F.when(exists, F.col("_v")).otherwise(F.col("first.values"))

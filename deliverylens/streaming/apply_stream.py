@@ -1,11 +1,12 @@
 """Endpoint calls applied continuously, exactly once across restarts.
 
-Each micro-batch is folded into the store written by the previous batch
-(``plans.apply.apply_calls``) and the result is written to the batch's own
-epoch folder, together with the call ids the batch delivered. A retried
-batch reads the same previous store and rewrites the same folders, and a
-delivery seen in an earlier batch is skipped, so neither a restart nor a
-replay changes the result. The source offsets live in the checkpoint.
+Each micro-batch is folded into the store as the earlier batches left it
+(``plans.apply.apply_calls``). Only the rows that it touches are written, to the
+batch's own epoch folder, together with the call ids it delivered; every
+``COMPACT_EVERY`` batches both logs are merged into a base. A retried batch
+reads the same earlier epochs and rewrites the same folders, and a delivery
+seen in an earlier batch is skipped, so neither a restart nor a replay changes
+the result. The source offsets live in the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,52 +15,59 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deliverylens.plans.apply import apply_calls, store_summary
 from deliverylens.session import checkpoint_root
 from deliverylens.sources.tables import stream_reader, table_path
-from deliverylens.streaming.sinks import epochs, run_available_now
+from deliverylens.streaming.sinks import current_view, epochs, run_available_now, write_epoch_deltas
 
 
-def _epoch_path(base: str, epoch: int) -> str:
-    return os.path.join(base, f"epoch={epoch}")
+COMPACT_EVERY = 50
+STORE_KEYS = ["table_name", "id"]
+STORE_COLUMNS = ["origin", "refreshedAt", "values"]
 
 
-def apply_batch_fn(spark: SparkSession, work: str):
+def _view(spark: SparkSession, folder: str, keys: list[str], columns: list[str], upto: int | None = None) -> DataFrame | None:
+    """The rows that the batches up to ``upto`` left; None before the first batch."""
+    written = [e for e in epochs(spark, folder) if upto is None or e <= upto]
+    return current_view(spark, folder, keys, columns, upto) if written else None
+
+
+def apply_batch_fn(spark: SparkSession, work: str, compact_every: int = COMPACT_EVERY):
     store_dir, seen_dir = os.path.join(work, "store"), os.path.join(work, "processed")
+    write_store = write_epoch_deltas(store_dir, STORE_KEYS, STORE_COLUMNS, compact_every)
+    write_seen = write_epoch_deltas(seen_dir, ["call_id"], ["epoch"], compact_every)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        earlier = [e for e in epochs(spark, store_dir) if e < epoch_id]
-        current = spark.read.parquet(_epoch_path(store_dir, earlier[-1])) if earlier else None
-        seen_epochs = [e for e in epochs(spark, seen_dir) if e < epoch_id]
-        processed = (spark.read.parquet(*[_epoch_path(seen_dir, e) for e in seen_epochs])
-                     if seen_epochs else None)
         calls = batch.persist()
-        store = apply_calls(calls, current, processed)
-        store.write.mode("overwrite").parquet(_epoch_path(store_dir, epoch_id))
-        calls.select("call_id").distinct().write.mode("overwrite").parquet(_epoch_path(seen_dir, epoch_id))
+        delivered = calls.select("call_id").distinct()
+        seen = _view(spark, seen_dir, ["call_id"], ["epoch"], epoch_id - 1)
+        if seen is not None:  # the small side of the join is the batch, not the history
+            seen = seen.join(delivered, "call_id", "left_semi")
+        current = _view(spark, store_dir, STORE_KEYS, STORE_COLUMNS, epoch_id - 1)
+        write_store(apply_calls(calls, current, seen, touched_only=True), epoch_id)
+        write_seen(delivered, epoch_id)
         calls.unpersist()
 
     return apply_batch
 
 
 def current_store(spark: SparkSession, work: str) -> DataFrame:
-    store_dir = os.path.join(work, "store")
-    found = epochs(spark, store_dir)
-    if not found:
+    store = _view(spark, os.path.join(work, "store"), STORE_KEYS, STORE_COLUMNS)
+    if store is None:
         return spark.createDataFrame(
             [], "table_name string, id string, origin string, refreshedAt timestamp, values map<string,string>")
-    return spark.read.parquet(_epoch_path(store_dir, found[-1]))
+    return store
 
 
-def run_apply_stream(spark: SparkSession, source: str, schema, work: str, max_files: int | None = None) -> DataFrame:
+def run_apply_stream(spark: SparkSession, source: str, schema, work: str, max_files: int | None = None,
+                     compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply every call file available now and return the current store."""
     reader, folder = stream_reader(spark, source, schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     writer = (reader.parquet(folder).writeStream.option("checkpointLocation", os.path.join(work, "checkpoint"))
-              .foreachBatch(apply_batch_fn(spark, work)))
+              .foreachBatch(apply_batch_fn(spark, work, compact_every)))
     run_available_now(writer)
     return current_store(spark, work)
 

@@ -76,6 +76,23 @@ def test_apply_stream_restart_equals_batch(spark, root, scratch):
     assert as_rows(final) == as_rows(batch)
 
 
+def test_apply_stream_writes_touched_rows_and_compacts(spark, root, scratch):
+    from deliverylens.plans import apply as AP
+    from deliverylens.streaming import apply_stream as S
+    calls = spark.read.parquet(f"{root}/api_calls.parquet")
+    # copies of a delivery stay in one file, and files arrive in order of time
+    first = calls.groupBy("call_id").agg(F.min("posted_at").alias("f"))
+    ordered = calls.join(first, "call_id").repartitionByRange(5, "f").drop("f")
+    source, work = os.path.join(scratch, "calls"), os.path.join(scratch, "work")
+    for n in range(5):
+        ordered.filter(F.spark_partition_id() == n).coalesce(1).write.parquet(os.path.join(source, f"part={n}"))
+        final = S.run_apply_stream(spark, source, calls.schema, work, compact_every=2)
+    as_rows = lambda df: sorted(tuple(r) for r in AP.store_summary(df).collect())
+    assert as_rows(final) == as_rows(AP.apply_calls(calls))
+    assert {"base=2", "base=4"} <= set(os.listdir(os.path.join(work, "store")))
+    assert spark.read.parquet(os.path.join(work, "store", "epoch=4")).count() < final.count()
+
+
 def test_compacted_output_equals_batch(spark, root, scratch):
     """Many small batches with compaction every two epochs give the batch counts."""
     builds = spark.read.parquet(f"{root}/cicd_build.parquet")
