@@ -26,10 +26,11 @@ def jobs() -> dict[str, object]:
         for fn_name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn_name.startswith("run_") and fn.__module__ == module.__name__:
                 found[f"{name}.{fn_name[4:]}"] = fn
-    streaming = importlib.import_module("deliverylens.streaming.jobs")
-    for fn_name, fn in inspect.getmembers(streaming, inspect.isfunction):
-        if fn_name.startswith("run_stream_") and fn.__module__ == streaming.__name__:
-            found[f"streaming.{fn_name[4:]}"] = fn
+    for name in ("jobs", "apply_stream"):
+        module = importlib.import_module(f"deliverylens.streaming.{name}")
+        for fn_name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn_name.startswith("run_stream_") and fn.__module__ == module.__name__:
+                found[f"streaming.{fn_name[4:]}"] = fn
     return found
 
 

@@ -36,21 +36,21 @@ def root_ancestors(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
                      F.col("p").isNull().alias("done")))
     state = state.checkpoint()
     total = state.count()
+    # Finished nodes stay where they were written; a round writes only the nodes still moving.
+    finished, pending = state.filter(F.col("done")), state.filter(~F.col("done"))
     rounds = 0
     limit = max(1, math.ceil(math.log2(max(total, 2)))) + 1
     while rounds < limit:
-        pending = state.filter(~F.col("done"))
         if pending.isEmpty():
             break
-        finished = state.filter(F.col("done"))
-        hop = state.select(F.col("x").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"),
+        hop = finished.unionByName(pending).select(F.col("x").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"),
                            F.col("done").alias("done2"))
         moved = (pending.join(hop, "a", "left")
                  .select("x", F.col("a2").alias("a"), (F.col("d") + F.col("d2")).alias("d"),
-                         F.col("done2").alias("done")))
-        state = finished.unionByName(moved).checkpoint()
+                         F.col("done2").alias("done"))).checkpoint()
+        finished, pending = finished.unionByName(moved.filter(F.col("done"))), moved.filter(~F.col("done"))
         rounds += 1
-    return state.select(F.col("x").alias(id_col),
+    return finished.unionByName(pending).select(F.col("x").alias(id_col),
                         F.when(F.col("done"), F.col("a")).alias("root"),
                         F.when(F.col("done"), F.col("d")).cast("int").alias("depth"))
 
