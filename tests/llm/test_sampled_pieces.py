@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from deliverylens.llm.sampled_pieces import SPACE, PieceLattice, decode_segmentations, sample_segmentations, sample_text
+from deliverylens.llm.sampled_pieces import SPACE, PieceLattice, decode_segmentations, sample_segmentations, sample_text, sample_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -60,7 +60,8 @@ def test_all_segmentations_are_drawn_once():
 
 
 def test_samples_decode_to_the_text(spark):
-    texts = [None, "", " ", "a", "Ein Wort  mehr\nund\té 日本 \U0001f600 ", "x" * 300, "one two three " * 60]
+    texts = [None, "", " ", "a", "Ein Wort  mehr\nund\té 日本 \U0001f600 ", "x" * 300, "one two three " * 60, "\U0001f600" * 120,
+             " " * 500 + "end"]
     rows = [(n, t, "x") for n, t in enumerate(texts)] + [(3, "a", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     samples = sample_segmentations(docs, MODEL, 3)
@@ -70,3 +71,12 @@ def test_samples_decode_to_the_text(spark):
     assert Counter(r.doc_id for r in got)[6] == 3 and Counter(r.doc_id for r in got)[0] == 1
     assert len({bytes(r.ids) for r in samples.collect() if r.doc_id == 6}) == 3
     assert sample_segmentations(docs.limit(0), MODEL).count() == 0
+
+
+def test_samples_do_not_depend_on_the_texts_beside_them():
+    lattice = PieceLattice(MODEL)
+    texts, seeds = ["one two", None, "three\nfour", "one"], [3, 4, 5, 6]
+    together = sample_texts(lattice, texts, seeds, 3)
+    for text, seed, samples in zip(texts, seeds, together):
+        alone = sample_text(lattice, text, seed, 3)
+        assert [s[0].tolist() for s in alone] == [s[0].tolist() for s in samples]
