@@ -13,7 +13,8 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,12 +29,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-URL_ESCAPED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-UNICODE_ESCAPED = re.compile(r"""(?:[^\s\\]*\\u[0-9A-Fa-f]{4})+[^\s\\]*""")
 #: The shortest secret, 16 characters, takes 22 characters of base64.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
 URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+ESCAPED_BYTE = 3  # characters for each byte, in %41 as in \u0041
 PLAIN_BYTES = bytes(range(32, 127)) + b"\t\n\r"
 #: Decompressed data is scanned in windows of this many bytes, which overlap.
 WINDOW, OVERLAP = 1 << 24, 1 << 12
@@ -41,17 +41,10 @@ WINDOW, OVERLAP = 1 << 24, 1 << 12
 
 @dataclass
 class Layer:
-    """Decoded text; character i stands for ``starts[i]`` to ``ends[i]`` of the original, or all for ``whole``."""
+    """Decoded text; ``original`` gives the span of the original text that some of its characters stand for."""
 
     text: str
-    starts: list[int] | None = None
-    ends: list[int] | None = None
-    whole: tuple[int, int] | None = None
-
-    def original(self, start: int, end: int) -> tuple[int, int]:
-        if self.whole:
-            return self.whole
-        return (self.starts[start], self.ends[end - 1]) if self.starts is not None else (start, end)
+    original: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end)
 
 
 def plain_findings(text: str) -> list[tuple[str, int, int]]:
@@ -65,39 +58,32 @@ def plain_findings(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _unescaped(layer: Layer, segment: re.Match, unit: re.Pattern, decode) -> Layer:
-    """The segment with each run of escapes replaced by its characters."""
-    text, starts, ends = [], [], []
-
-    def add(chars: str, start: int, end: int, step: bool) -> None:
-        text.append(chars)
-        for k in range(len(chars)):
-            a, b = layer.original(start + k, start + k + 1) if step else layer.original(start, end)
-            starts.append(a)
-            ends.append(b)
-
-    at = segment.start()
-    for match in unit.finditer(layer.text, segment.start(), segment.end()):
-        add(layer.text[at:match.start()], at, match.start(), True)
-        size = 3 if unit is URL_UNIT else 6
-        raw, units = match[0], len(match[0]) // size
-        plain = decode(raw)
-        if len(plain) == units:  # one character each
-            for k, char in enumerate(plain):
-                add(char, match.start() + size * k, match.start() + size * (k + 1), False)
-        else:
-            add(plain, match.start(), match.end(), False)
-        at = match.end()
-    add(layer.text[at:segment.end()], at, segment.end(), True)
-    return Layer("".join(text), starts, ends)
+def _unescaped(layer: Layer, unit: re.Pattern, mark: str, codec: str, errors: str) -> Layer | None:
+    """The whole text with each run of escapes replaced by its characters; None without escapes."""
+    parts, starts, places, at, size = [], [], [], 0, 0
 
+    def add(part: str, place: int, escaped: bool) -> None:
+        nonlocal size
+        parts.append(part)
+        starts.append(size)
+        places.append((place, escaped))
+        size += len(part)
 
-def _url(raw: str) -> str:
-    return bytes.fromhex(raw.replace("%", "")).decode("utf-8", "replace")
+    for match in unit.finditer(layer.text):
+        add(layer.text[at:match.start()], at, False)
+        add(bytes.fromhex(match[0].replace(mark, "")).decode(codec, errors), match.start(), True)
+        at = match.end()
+    if not at:
+        return None
+    add(layer.text[at:], at, False)
 
+    def edge(char: int, after: int) -> int:
+        """Where a character starts, or where it ends if ``after`` is 1."""
+        n = bisect_right(starts, char) - 1
+        (place, escaped), before = places[n], char - starts[n] + after
+        return place + (ESCAPED_BYTE * len(parts[n][:before].encode(codec, errors)) if escaped else before)
 
-def _unicode(raw: str) -> str:
-    return bytes.fromhex(raw.replace("\\u", "")).decode("utf-16-be", "replace")
+    return Layer("".join(parts), lambda start, end: layer.original(edge(start, 0), edge(end - 1, 1)))
 
 
 def _inflated(data: bytes) -> Iterator[str]:
@@ -122,19 +108,16 @@ def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
         return
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
         where = layer.original(match.start(), match.end())
-        yield from (Layer(text, whole=where) for text in _inflated(data))
+        yield from (Layer(text, lambda start, end: where) for text in _inflated(data))
     elif not data.translate(None, PLAIN_BYTES):
-        spans = [layer.original(match.start() + i * 4 // 3, match.start() + -(-(i + 1) * 4 // 3)) for i in range(len(data))]
-        yield Layer(data.decode("ascii"), [a for a, _ in spans], [b for _, b in spans])
+        yield Layer(data.decode("ascii"), lambda start, end: layer.original(
+            match.start() + start * 4 // 3, match.start() - (-end * 4 // 3)))
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    if "%" in layer.text:
-        for match in URL_ESCAPED.finditer(layer.text):
-            yield _unescaped(layer, match, URL_UNIT, _url)
-    if "\\u" in layer.text:
-        for match in UNICODE_ESCAPED.finditer(layer.text):
-            yield _unescaped(layer, match, UNICODE_UNIT, _unicode)
+    for escapes in ((URL_UNIT, "%", "utf-8", "surrogateescape"), (UNICODE_UNIT, "\\u", "utf-16-be", "surrogatepass")):
+        if escapes[1] in layer.text and (inner := _unescaped(layer, *escapes)):
+            yield inner
     for match in BASE64.finditer(layer.text):
         yield from _from_base64(layer, match)
 

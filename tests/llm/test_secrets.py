@@ -45,6 +45,16 @@ def test_escapes_map_to_exact_places():
     assert (kind, text[a:b]) == ("access", escape_all(KEY))
 
 
+@pytest.mark.parametrize("text,secret", [
+    (r'{"password": "\u0068unter2hunter2"}', r'password": "\u0068unter2hunter2'),
+    ("é\npassword = %68unter2hunter2 x", "password = %68unter2hunter2"),
+    ("%C3%A9%20secret%3A made-up-%66or-test", "secret%3A made-up-%66or-test"),
+    (r"\ud83d\ude00token= \u006dade-up-for-test \ud83d", r"token= \u006dade-up-for-test"),
+])
+def test_keyword_and_escaped_value_with_a_space_between(text, secret):
+    assert ("assign", secret) in [(kind, text[a:b]) for kind, a, b in find_secrets(text)[1]]
+
+
 def test_plain_text_is_left_alone():
     text = "Wir haben Donaudampfschifffahrtsgesellschaft 100% sicher \\user %zz " + "ordinarylongwordwithoutsecrets " * 50
     assert redacted(text) is text
