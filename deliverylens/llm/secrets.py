@@ -9,12 +9,11 @@ finding is reported where its encoded form stands in the original text.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,11 +29,16 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: The shortest secret, 16 characters, takes 22 characters of base64.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
+SHORTEST = 22
+DIGIT, BREAK = "[A-Za-z0-9+/_-]", r"[\x20\t]*\r?\n[\x20\t]*"
+#: Digits that may go on over line breaks; a short run counts only with a further line.
+BASE64 = re.compile(f"(?<!{DIGIT})(?:{DIGIT}{{{SHORTEST},}}+|{DIGIT}++(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
+NO_DIGIT = re.compile(r"[^A-Za-z0-9+/_-]+")
+#: Starts of gzip data and of zlib data with the usual window.
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 ESCAPED_BYTE = 3  # characters for each byte, in %41 as in \u0041
-PLAIN_BYTES = bytes(range(32, 127)) + b"\t\n\r"
 #: Decompressed data is scanned in windows of this many bytes, which overlap.
 WINDOW, OVERLAP = 1 << 24, 1 << 12
 
@@ -86,7 +90,7 @@ def _unescaped(layer: Layer, unit: re.Pattern, mark: str, codec: str, errors: st
     return Layer("".join(parts), lambda start, end: layer.original(edge(start, 0), edge(end - 1, 1)))
 
 
-def _inflated(data: bytes) -> Iterator[str]:
+def _inflated(data: bytes | memoryview) -> Iterator[str]:
     """Windows of the decompressed data; what follows a fault in the data is left out."""
     stream, tail = zlib.decompressobj(47), b""  # 47: gzip or zlib, by its header
     try:
@@ -100,18 +104,34 @@ def _inflated(data: bytes) -> Iterator[str]:
 
 
 def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
-    digits = match[0].rstrip("=")
-    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
-    try:
-        data = base64.b64decode(digits.translate({45: 43, 95: 47}) + "=" * (-len(digits) % 4))
-    except (binascii.Error, ValueError):
+    """What the digits hold from each of the four places where a group of them can start."""
+    run = match[0].rstrip("=")
+    digits = NO_DIGIT.sub("", run)
+    if len(digits) < SHORTEST:
         return
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-        where = layer.original(match.start(), match.end())
-        yield from (Layer(text, lambda start, end: where) for text in _inflated(data))
-    elif not data.translate(None, PLAIN_BYTES):
-        yield Layer(data.decode("ascii"), lambda start, end: layer.original(
-            match.start() + start * 4 // 3, match.start() - (-end * 4 // 3)))
+    places = range(match.start(), match.start() + len(run))
+    if len(digits) < len(run):
+        gaps = [match.start(), *(edge + match.start() for gap in NO_DIGIT.finditer(run) for edge in gap.span()), places.stop]
+        places = [place for start, end in zip(gaps[::2], gaps[1::2]) for place in range(start, end)]
+    digits = digits.translate({45: 43, 95: 47})
+    for first in range(4):
+        yield from _decoded(layer, digits[first:], places[first:], match.end())
+
+
+def _decoded(layer: Layer, digits: str, places: Sequence[int], end: int) -> Iterator[Layer]:
+    """The bytes of base64 digits as text, and what is compressed in them; ``places`` has each digit's in the layer."""
+    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
+    data = binascii.a2b_base64(digits + "=" * (-len(digits) % 4))
+    text = data.decode("utf-8", "surrogateescape")  # keeps each faulty byte as one character
+
+    def original(start: int, end: int) -> tuple[int, int]:
+        before, upto = (len(text[:n].encode("utf-8", "surrogateescape")) for n in (start, end))
+        return layer.original(places[before * 4 // 3], places[-(-upto * 4 // 3) - 1] + 1)
+
+    yield Layer(text, original)
+    for header in COMPRESSED.finditer(data):
+        where = layer.original(places[header.start() * 4 // 3], end)
+        yield from (Layer(text, lambda start, end, where=where: where) for text in _inflated(memoryview(data)[header.start():]))
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:

@@ -55,6 +55,27 @@ def test_keyword_and_escaped_value_with_a_space_between(text, secret):
     assert ("assign", secret) in [(kind, text[a:b]) for kind, a, b in find_secrets(text)[1]]
 
 
+@pytest.mark.parametrize("secret", [KEY, PASSWORD])
+@pytest.mark.parametrize("pack", [str.encode, lambda s: gzip.compress(s.encode()), lambda s: zlib.compress(s.encode())])
+def test_base64_on_several_lines_or_after_other_digits(pack, secret):
+    config = f"owner: Zoë\n{secret}\nplace: Köln \x00"
+    packed = b64(pack(config))
+    for width in (10, 19, 64, 76):
+        for gap in ("\n", "\r\n    "):
+            text = "data\n" + gap.join(packed[n:n + width] for n in range(0, len(packed), width)) + " end"
+            assert find_secrets(text)[1], (width, gap)
+            assert find_secrets(redacted(text))[1] == [] and redacted(text).endswith(" end")
+    for before in ("", "/", "d/", "/d/", "x.org/d/", "https://x.org/path/"):
+        assert find_secrets(before + packed)[1], before
+
+
+def test_places_in_base64_with_accents_and_line_breaks():
+    packed = b64(f"éöü {KEY} ß".encode())
+    start, end = 7 * 4 // 3, -(-(7 + len(KEY)) * 4 // 3)
+    text = f"ä: {packed[:20]}\n{packed[20:]}"
+    assert find_secrets(text)[1] == [("access", 3 + start, 4 + end)]
+
+
 def test_plain_text_is_left_alone():
     text = "Wir haben Donaudampfschifffahrtsgesellschaft 100% sicher \\user %zz " + "ordinarylongwordwithoutsecrets " * 50
     assert redacted(text) is text
