@@ -29,11 +29,12 @@ from deliverylens.sources.tables import materialise, read_table
 
 OWNER = ["owner", "text_key"]
 NO_ID = -(1 << 63)
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _filled(text: Column) -> Column:
-    """Numbers of the lines that hold more than blanks."""
-    return F.filter(F.transform(F.split(text, "\n", -1), lambda line, n: F.when(F.trim(line) != "", n)),
+    """Numbers of the lines that hold a word."""
+    return F.filter(F.transform(F.split(text, "\n", -1), lambda line, n: F.when(line.rlike(WORD), n)),
                     lambda n: n.isNotNull())
 
 
@@ -45,8 +46,7 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
 def line_sequences(docs: DataFrame) -> DataFrame:
     """(owner, text_key, at, line, words): the filled lines of each document, numbered from 0."""
     lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x: F.struct(
-        F.when(F.trim(x) != "", F.xxhash64(x)).alias("line"),
-        (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"))),
+        F.when(x.rlike(WORD), F.xxhash64(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))),
         lambda x: x.line.isNotNull())
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("owner"),
                        F.xxhash64("text").alias("text_key"), F.posexplode(lines).alias("at", "x")).select(
@@ -116,8 +116,8 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     an earlier line; rows without a doc_id come before all others, and texts
     that share a doc_id are ordered by their hash. Rows that repeat both id and
     text count as one document and get the same result. Null and blank texts
-    stay as they are. Words are counted by the spaces between them. An empty
-    input gives no rows.
+    stay as they are. Words are separated by ASCII white space; lines without a
+    word stay and do not interrupt a run. An empty input gives no rows.
     """
     lines, _ = materialise(line_sequences(docs).distinct(), "line-sequences")
     runs = later_copies(lines, min_words).groupBy(*OWNER).agg(F.collect_list(

@@ -1,22 +1,25 @@
 """Deleted lines against a comparison of all runs."""
 
 import random
+import re
 
 import pytest
 
 from deliverylens.llm.line_runs import delete_repeated_runs
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 def slow_deletion(rows, min_words):
     """Lines deleted per document, by comparing every run of enough words with all earlier positions."""
-    docs = {doc: [(n, x) for n, x in enumerate((text or "").split("\n")) if x.strip(" ")] for doc, text in rows}
+    docs = {doc: [(n, x) for n, x in enumerate((text or "").split("\n")) if WORD.search(x)] for doc, text in rows}
     places, deleted = {}, {doc: set() for doc in docs}
     for doc in sorted(docs):
         lines = docs[doc]
         for a in range(len(lines)):
             words = 0
             for b in range(a, len(lines)):
-                words += lines[b][1].count(" ") + 1
+                words += len(WORD.findall(lines[b][1]))
                 if words >= min_words:
                     run = tuple(x for _, x in lines[a:b + 1])
                     if places.setdefault(run, (doc, a)) < (doc, a):
@@ -28,7 +31,7 @@ def slow_deletion(rows, min_words):
 @pytest.mark.parametrize("min_words", [1, 5, 11])
 def test_deletion_matches_a_comparison_of_all_runs(spark, min_words):
     rng = random.Random(min_words)
-    pool = ["a b c", "d", "e f", "", "g h i j", "k", " ", "l m"]
+    pool = ["a b c", "d", "e f", "", "g h i j", "k", " ", "l m", "n\to\tp", "        q", "\t", "r  s\r"]
     rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(12)))) for i in range(40)]
     rows += [(50, rows[3][1] + "\nnew\n" + rows[7][1]), (51, None), (52, "x " * 30), (53, "x " * 30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -36,6 +39,13 @@ def test_deletion_matches_a_comparison_of_all_runs(spark, min_words):
     assert got == slow_deletion(rows, min_words)
 
 
+def test_words_are_what_white_space_separates(spark):
+    table = "\n".join("\t".join(f"w{n}" for n in range(start, start + 20)) for start in (0, 20, 40))
+    indented = " " * 60 + "end"
+    docs = spark.createDataFrame([(1, table), (2, "new\n" + table), (3, indented), (4, indented)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in delete_repeated_runs(docs).collect()} == {1: table, 2: "new", 3: indented, 4: indented}
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     rows = [(2, passage, 1), (2, passage, 2), (None, "own\n" + passage, 3), (5, None, 4), (6, "", 5)]
