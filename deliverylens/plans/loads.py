@@ -19,7 +19,6 @@ from deliverylens.sources import sync_records as R
 from deliverylens.sources.tables import has_table, materialise, new_folder, read_table, read_tables, table_path, write_table
 
 # (source, stream) -> canonical table, id prefix, field holding "organisation/repository", key field, name field.
-# Reviews and builds do not name their full parent and are not loaded.
 STREAM_TABLES = {
     ("github", "pull_requests"): ("vcs_pull_request", "GitHub", "base.repo.full_name", "number", "title"),
     ("github", "commits"): ("vcs_commit", "GitHub", "repository", "sha", None),
@@ -28,6 +27,8 @@ STREAM_TABLES = {
     ("jira", "sprints"): ("tms_sprint", "Jira", None, "id", "name"),
     ("pagerduty", "incidents"): ("ims_incident", "PagerDuty", None, "id", None),
 }
+# Streams whose records do not name their full parent, so that no row id can be built; they are rejected.
+PARENTLESS = [("github", "reviews"), ("buildkite", "builds")]
 # Tables whose streams always send everything: an origin's earlier rows are replaced.
 FULL_REFRESH = ["vcs_user", "tms_sprint"]
 
@@ -37,7 +38,7 @@ INCIDENT_CATEGORIES = {"triggered": "Created", "acknowledged": "Investigating",
 
 
 def mapped_records(records: DataFrame) -> DataFrame:
-    """The canonical table, id and name of each latest record; a NULL id marks a record without a full key."""
+    """The canonical table, id and name of each latest record, or the reason why it has no id."""
     latest = R.latest_records(records).withColumn("_v", F.try_parse_json("line"))
     table = record_id = name = F.lit(None).cast("string")
     for (source, stream), (target, prefix, repository, key, title) in STREAM_TABLES.items():
@@ -53,8 +54,13 @@ def mapped_records(records: DataFrame) -> DataFrame:
         record_id = F.when(hit, F.when(whole, pkey(*parts))).otherwise(record_id)
         if title:
             name = F.when(hit, R.data_field(title)).otherwise(name)
+    parentless = F.lit(False)
+    for source, stream in PARENTLESS:
+        parentless = parentless | ((F.col("source") == source) & (F.col("stream") == stream))
+    reason = F.when(parentless, "parent_not_named").when(table.isNull(), "no_table_for_stream").when(
+        record_id.isNull(), "missing_key_part")
     return latest.select(table.alias("table_name"), record_id.alias("id"), name.alias("name"), "origin", "emitted_at",
-                         "line").filter("table_name is not null")
+                         "line", reason.alias("reason"))
 
 
 def canonical_rows(mapped: DataFrame) -> DataFrame:
@@ -176,6 +182,6 @@ def run_load_sync_records(spark: SparkSession, root: str, store: str | None = No
     mapped, _ = materialise(mapped_records(records), "mapped-records")
     rows, _ = materialise(canonical_rows(mapped), "canonical-rows")
     rejected = R.invalid_records(records).unionByName(
-        mapped.filter("id is null").select("line", F.lit("missing_key_part").alias("reason")))
+        mapped.filter("id is null").select("line", "reason"))
     load_tables(records, rows, rejected, output or new_folder(spark, "loaded-tables"), store)
     return rows.drop("line")

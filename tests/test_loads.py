@@ -81,6 +81,18 @@ def test_loaded_rows_match_a_plain_mapping(spark, root):
     assert len(got) > 100 and sorted(map(str, (tuple(r) for r in got))) == sorted(str(v) for _, v in best.values())
 
 
+def test_each_latest_record_is_loaded_or_rejected(spark, root, scratch):
+    output = os.path.join(scratch, "tables")
+    loads.run_load_sync_records(spark, root, output=output)
+    reasons = {}
+    for row in read_table(spark, output, "sync_rejected").collect():
+        reasons.setdefault(row.line, set()).add(row.reason)
+    latest = sync.run_sync_records_latest(spark, root).collect()
+    parentless = [r.line for r in latest if r.stream in ("reviews", "builds")]
+    assert parentless and all(reasons.get(line) == {"parent_not_named"} for line in parentless)
+    assert all(expected_id(r)[1] or r.line in reasons for r in latest)
+
+
 def test_loading_merges_tables_and_a_rerun_changes_nothing(spark, root, scratch):
     store = os.path.join(scratch, "store")
     old = spark.sql("select 'GitHub|gone' id, 'gh1' origin, 'Gone' name union all select 'GitHub|other', 'elsewhere', 'Other'")
