@@ -61,15 +61,15 @@ def longest_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
 
 
 def _grams(order: int) -> Column:
-    """Number of each character together with the ``order`` characters before it."""
-    text = F.translate(F.translate(F.concat("host", "path"), UPPER, LOWER), "123456789", "0" * 9)
+    """Number of each character of the whole URL together with the ``order`` characters before it."""
+    text = F.translate(F.translate(F.coalesce("url", F.lit("")), UPPER, LOWER), "123456789", "0" * 9)
     codes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.instr(F.lit(KNOWN), c))
-    first = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
-    places = SYMBOLS ** (order + 1)
-    return F.aggregate(codes, first, lambda seen, code: F.struct(
-        ((seen.last * SYMBOLS + code) % places).cast("int").alias("last"),
-        F.concat(seen.all, F.array(((seen.last * SYMBOLS + code) % places).cast("int"))).alias("all")),
-        lambda seen: seen.all)
+
+    def gram(codes: Column, at: Column) -> Column:
+        return sum((F.coalesce(F.get(codes, at - back), F.lit(0)) * SYMBOLS ** back for back in range(1, order + 1)), F.get(codes, at))
+
+    # the array of one holds the codes, so that they are computed once a URL
+    return F.transform(F.array(codes), lambda codes: F.transform(codes, lambda _, at: gram(codes, at)))[0]
 
 
 def log_ratios(labelled: DataFrame, order: int) -> DataFrame:
@@ -127,8 +127,9 @@ def best_threshold(scored: DataFrame) -> float:
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, order: int = 2) -> DataFrame:
     """Judge every URL: page_id, host, path, rule, score and verdict (allow or block).
 
-    A URL without a scheme, or a null one, has an empty host and path and a
-    score of 0. Repeated rows are judged alike; extra columns are ignored; an
+    The score covers the whole URL with its query and fragment. A URL without a
+    scheme has an empty host and path and is scored like others; an empty or
+    null one has a score of 0. Repeated rows are judged alike; extra columns are ignored; an
     empty input gives no rows. Without URLs that the rules allow and block the
     models have nothing to tell apart, and what no rule settles is allowed.
     """

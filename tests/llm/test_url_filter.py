@@ -38,7 +38,7 @@ def test_hosts_paths_and_rules(spark):
 def test_models_match_the_formula(spark):
     rng = random.Random(1)
     texts = [("allow" if i % 2 else "block", "".join(rng.choice("ab./" if i % 2 else "abz-") for _ in range(9))) for i in range(60)]
-    df = spark.createDataFrame([(v, "", t) for v, t in texts], "verdict string, host string, path string")
+    df = spark.createDataFrame(texts, "verdict string, url string")
     got = {r.gram: r.ratio for r in uf.log_ratios(df.withColumn("grams", uf._grams(1)), 1).collect()}
     code = {c: i + 1 for i, c in enumerate(uf.KNOWN)}
     follow = {}
@@ -60,6 +60,15 @@ def test_models_match_the_formula(spark):
         assert ratio == pytest.approx(math.log(p("allow", (a,), c) / p("block", (a,), c)))
 
 
+def test_queries_fragments_and_urls_without_a_scheme_are_scored(spark):
+    texts = ["good", "evil"]
+    rows = [f"https://{'a.com' if n % 2 == 0 else 'b.org'}/{n}?{texts[n % 2] * 4}#{texts[n % 2]}" for n in range(200)]
+    probes = [f"{start}{text * 4}" for start in ("https://c.net/?", "https://c.net/#", "c.net/") for text in texts]
+    rules = (uf.Rule("allow", "a.com", "/"), uf.Rule("block", "b.org", "/"))
+    got = uf.filter_urls(spark.createDataFrame(list(enumerate(rows + probes)), "page_id long, url string"), rules).collect()
+    assert [r.score > 0 for r in sorted(got, key=lambda r: r.page_id)[200:]] == [True, False] * 3
+
+
 def test_held_out_urls_are_told_apart(spark, root):
     pages = spark.read.parquet(f"{root}/pages.parquet")
     rules = (uf.Rule("allow", "net", "/en/"), uf.Rule("block", "net", "/es/"), uf.Rule("block", "net", "/fr/"))
