@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from deliverylens.sources.tables import read_table
 
 SPACE = "▁"
-#: Spaces with the word after them, or a line feed; longer runs are cut after this many characters.
-WORDS = re.compile(f"{SPACE}{{0,48}}[^{SPACE}\n]{{1,48}}|{SPACE}{{1,48}}|\n")
+#: Spaces with the word after them, whole at any length, or a line feed.
+WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Texts are handled in groups of about this many characters; a longer text is a group of its own.
 GROUP_CHARS = 1 << 21
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +108,7 @@ class WordLattices:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(chars))
-        at = np.argsort(left.astype(np.uint8), kind="stable")
+        at = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
         number = np.zeros(len(chars) + 1, np.int64)
         number[at] = np.arange(1, len(chars) + 1)
         self.start = number[np.cumsum(sizes) - sizes]
@@ -140,16 +140,19 @@ class WordLattices:
         self._share(vocabulary, np.bincount(left)[1:], ways)
 
     def _share(self, vocabulary: PieceLattice, nodes_at: np.ndarray, ways: np.ndarray) -> None:
-        """Sum the weights of all paths from each node, the last characters first."""
-        weight = np.where(self.piece < 0, vocabulary.spelled_weight, vocabulary.weight[np.maximum(self.piece, 0)])
-        total, self.share, low = np.ones(len(ways)), np.empty(len(weight)), 1
+        """Sum the weights of all paths from each node, the last characters first; as logarithms, for long words."""
+        weight = np.log(np.where(self.piece < 0, vocabulary.spelled_weight, vocabulary.weight[np.maximum(self.piece, 0)]))
+        total, self.share, low = np.zeros(len(ways)), np.empty(len(weight)), 1
         for many in nodes_at:
             high = low + many
             if many:
                 part = slice(self.first[low], self.first[high])
-                mass = weight[part] * total[self.end[part]]
-                total[low:high] = np.add.reduceat(mass, self.first[low:high] - part.start)
-                self.share[part] = mass / np.repeat(total[low:high], ways[low:high])
+                mass, starts = weight[part] + total[self.end[part]], self.first[low:high] - part.start
+                most = np.maximum.reduceat(mass, starts)
+                mass = np.exp(mass - np.repeat(most, ways[low:high]))
+                sums = np.add.reduceat(mass, starts)
+                total[low:high] = most + np.log(sums)
+                self.share[part] = mass / np.repeat(sums, ways[low:high])
             low = high
         self.sums = np.concatenate([[0.0], np.cumsum(self.share)])
 

@@ -59,6 +59,21 @@ def test_all_segmentations_are_drawn_once():
     assert all(inclusion == 1 for _, _, inclusion in drawn)
 
 
+def test_long_words_have_one_lattice():
+    """Log-probabilities of long words against a plain sum over all their segmentations."""
+    lattice = PieceLattice(MODEL)
+    for text in ["the" * 40, "-" * 100, " " * 70 + "ab", "information" * 300]:
+        word = SPACE + text.replace(" ", SPACE)
+        total = [0.0] + [-math.inf] * len(word)
+        for end in range(1, len(word) + 1):
+            ways = [total[start] + math.log(lattice.weight[lattice.pieces[word[start:end]]])
+                    for start in range(max(0, end - 40), end) if word[start:end] in lattice.pieces]
+            total[end] = max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways))
+        for ids, log_prob, _ in sample_text(lattice, text, 1, 3):
+            want = sum(math.log(lattice.weight[i]) for i in ids) - total[-1]
+            assert math.isclose(log_prob, want, rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_samples_decode_to_the_text(spark):
     texts = [None, "", " ", "a", "Ein Wort  mehr\nund\té 日本 \U0001f600 ", "x" * 300, "one two three " * 60, "\U0001f600" * 120,
              " " * 500 + "end"]
