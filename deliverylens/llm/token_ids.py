@@ -3,8 +3,8 @@
 The supported vocabularies never build a token across the end of a word, so a
 text is the sequence of its chunks (white space, then a word), and each chunk
 is encoded once and looked up afterwards. Texts with rarer kinds of white space,
-whose runs may mix with plain spaces, are encoded whole. All ways give the ids
-that the library gives for the whole text.
+whose runs may mix with plain spaces, and texts that name a special token are
+encoded whole. All ways give the ids that the library gives for the whole text.
 """
 
 from __future__ import annotations
@@ -55,14 +55,21 @@ class _Cache(dict):
 
 
 class ChunkEncoder:
-    """Encodes texts to ids as packed unsigned integers of ``dtype``; ``end_id`` closes each text."""
+    """Encodes texts to ids as packed unsigned integers of ``dtype``; ``end_id`` closes each text.
 
-    def __init__(self, tokenizer_file: str, end_id: int | None = None, cached_chunks: int = 1_200_000):
+    As in the library, a special token's name in a text gives that token, unless
+    ``names_are_text``, which makes it ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str, end_id: int | None = None, cached_chunks: int = 1_200_000,
+                 names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        names = [] if names_are_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.names = re.compile("|".join(names) or "(?!)", re.I)  # normalising may change their case
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
         #: A vocabulary without a normaliser keeps case and the space before a word.
@@ -92,7 +99,7 @@ class ChunkEncoder:
         """The packed ids of one text; a null text counts as empty."""
         if not text:
             return self.end
-        if OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text) or self.names.search(text):
             return self._encode_whole(text) + self.end
         if not _single_spaced(text):
             return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text))) + self.end

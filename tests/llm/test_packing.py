@@ -13,16 +13,18 @@ from deliverylens.llm.token_ids import ChunkEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "a  b\n\n\n c ", "It's  we'll\t\tgo", "x  y 　 z", "café ́x \x1c  y", "日本 語123  45",
-         "<|endoftext|> a <|startoftext|>", "É\r\n\r\nÜ  ", "word " * 700]
+         "<|endoftext|> a <|startoftext|>", "a <|EndOfText|>b", "É\r\n\r\nÜ  ", "word " * 700]
 
 
+@pytest.mark.parametrize("names_are_text", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_chunks_give_the_ids_of_the_whole_text(name):
+def test_chunks_give_the_ids_of_the_whole_text(name, names_are_text):
     rng = random.Random(4)
     texts = TEXTS + ["".join(rng.choice(" \n\tab's1.é́  ") for _ in range(60)) for _ in range(400)]
     whole = Tokenizer.from_file(os.path.join(FOLDER, name))
-    whole.encode_special_tokens = True
-    codes = ChunkEncoder(os.path.join(FOLDER, name), 1, cached_chunks=50)
+    if names_are_text:
+        whole.encode_special_tokens = True
+    codes = ChunkEncoder(os.path.join(FOLDER, name), 1, cached_chunks=50, names_are_text=names_are_text)
     texts += [" ".join(rng.choice(["It's", "a", "dog.", "x,", "7.", ".", "é,", "\nNew"]) for _ in range(9)) for _ in range(300)]
     for text in texts:
         assert np.frombuffer(codes.encode(text), codes.dtype).tolist() == [
