@@ -31,15 +31,17 @@ from deliverylens.llm.token_ids import BYTE_NAMES, ChunkEncoder
 from deliverylens.sources.tables import materialise, read_table
 
 ID_BITS = 32  # a pair of ids is one number: the first id in the upper bits
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 5_000_000
 MOST_WINDOWS = 400_000
+CACHED_WORDS = 600_000
+SECOND = np.uint32(1 << 31)  # marks the ids of the second side
 
 
 class ByteTokenizer:
     """A byte-level vocabulary of the tokenizers library, applied to a space and the text."""
 
     def __init__(self, path: str):
-        self.encoder = ChunkEncoder(path, cached_chunks=300_000, names_are_text=True)
+        self.encoder = ChunkEncoder(path, cached_chunks=CACHED_WORDS, names_are_text=True)
         vocabulary = self.encoder.tokenizer.get_vocab()
         of_name = {BYTE_NAMES.get(byte, chr(byte)): byte for byte in range(256)}
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
@@ -50,54 +52,78 @@ class ByteTokenizer:
         return np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype).astype(np.uint32)
 
 
-class PieceTokenizer:
-    """A SentencePiece vocabulary, which puts the space before the text itself."""
+class PieceTokenizer(dict):
+    """A SentencePiece vocabulary, which puts the space before the text itself.
+
+    No piece of letters goes on after a space, so the words of a text with single
+    spaces are encoded one by one and remembered.
+    """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
+        super().__init__()
         self.model = SentencePieceProcessor(model_file=path)
-        names = map(self.model.id_to_piece, range(self.model.vocab_size()))
+        names = [self.model.id_to_piece(n) for n in range(self.model.vocab_size())]
         self.tokens = [bytes([int(name[3:5], 16)]) if self.model.is_byte(n) else name.replace("▁", " ").encode()
                        for n, name in enumerate(names)]
+        self.by_word = not any("▁" in name[1:] and name.strip("▁") for name in names)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids = array("I", self.model.encode(word, num_threads=1)).tobytes()
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, num_threads=1), np.uint32)
+        if not self.by_word or "  " in text or text[0] == " " or text[-1] == " " or "▁" in text:
+            return np.array(self.model.encode(text, num_threads=1), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), np.uint32)
 
 
 class Aligner(dict):
-    """Alignments of windows: from the ids of both sides, as bytes, to a window number."""
+    """Alignments of windows, by the ids of both sides as bytes; new windows of a block are aligned together."""
 
     def __init__(self, first_tokens: list[bytes], second_tokens: list[bytes]):
         super().__init__()
         self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (first_tokens, second_tokens)]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (first_tokens, second_tokens)]
-        self.groups, self.links, self.texts = array("q"), array("q"), []
-        self.pairs, self.pair_ends = array("Q"), array("q", [0])
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        first, second = (array("I", ids) for ids in window)
-        left, right = (size[np.frombuffer(ids, np.uint32)].tolist() for size, ids in zip(self.sizes, window))
-        groups, i, j = [], 0, 0
-        while i < len(first):
-            start, at, ahead = (i, j), left[i], right[j]
-            i, j = i + 1, j + 1
-            while at != ahead:
-                if at < ahead:
-                    at, i = at + left[i], i + 1
-                else:
-                    ahead, j = ahead + right[j], j + 1
-            groups.append((first[start[0]:i], second[start[1]:j]))
-        before = len(self.pairs)
-        for a, b in groups:
-            self.pairs.extend([x << ID_BITS | y for x in a for y in b])
-        self.pair_ends.append(len(self.pairs))
-        self.groups.append(len(groups))
-        self.links.append(len(self.pairs) - before)
-        self.texts.append(";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups))
-        self[window] = number = len(self.texts) - 1
+        self.groups, self.links, self.pair_ends = (np.zeros(n, np.int64) for n in (0, 0, 1))
+        self.pairs, self.texts, self.new = np.zeros(0, np.int64), [], []
+
+    def __missing__(self, window: bytes) -> int:
+        self[window] = number = len(self)
+        self.new.append(window)
         return number
 
+    def _learn(self) -> None:
+        """Align the windows that came up since the last time."""
+        ids = np.frombuffer(b"".join(self.new), np.uint32)
+        of_window = np.repeat(np.arange(len(self.new)), [len(w) // 4 for w in self.new])
+        second = ids >= SECOND
+        sides = ids[~second].astype(np.int64), (ids[second] ^ SECOND).astype(np.int64)
+        ends = [np.cumsum(size[side]) for size, side in zip(self.sizes, sides)]
+        cuts = ends[0][np.isin(ends[0], ends[1], assume_unique=True)]
+        group, other = (np.searchsorted(cuts, end) for end in ends)
+        # Every id of the first side meets all ids of the second in its group.
+        starts, held = np.searchsorted(other, np.arange(len(cuts))), np.bincount(other, minlength=len(cuts))
+        each = held[group]
+        place = np.repeat(starts[group] - (np.cumsum(each) - each), each)
+        pairs = np.repeat(sides[0], each) << ID_BITS | sides[1][place + np.arange(len(place))]
+        links = np.bincount(of_window[~second], each, len(self.new)).astype(np.int64)
+        groups = np.bincount(of_window[~second][np.r_[True, group[1:] != group[:-1]]], minlength=len(self.new))
+        # Write the ids group by group: one mark follows each, by what comes next.
+        order = np.argsort(np.r_[2 * group, 2 * other + 1], kind="stable")
+        late = order >= len(group)
+        last = np.r_[of_window[~second], of_window[second]][order]
+        marks = np.where(np.r_[last[1:] != last[:-1], True], 0, np.where(np.r_[late[1:] == late[:-1], True], 1, np.where(late, 3, 2)))
+        written = [f"{n}{',|;'[m - 1] if m else ''}" for n, m in zip(np.concatenate(sides)[order].tolist(), marks.tolist())]
+        edges = np.r_[0, np.flatnonzero(marks == 0) + 1].tolist()
+        self.texts += ["".join(written[a:b]) for a, b in zip(edges, edges[1:])]
+        self.groups, self.links = np.r_[self.groups, groups], np.r_[self.links, links]
+        self.pairs, self.pair_ends = np.r_[self.pairs, pairs], np.r_[self.pair_ends, self.pair_ends[-1] + np.cumsum(links)]
+        self.new = []
+
     def windows(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Window numbers, and the byte at which each window starts, for tokens that spell the same bytes."""
         starts = []
@@ -107,10 +133,15 @@ class Aligner(dict):
         (marked, at), (other_marked, other_at) = starts
         place = np.minimum(np.searchsorted(other_at, at), len(other_at) - 1)
         shared = other_at[place] == at
-        edges = [np.r_[m, size].tolist() for m, size in ((marked[shared] * 4, 4 * len(first)), (other_marked[place[shared]] * 4, 4 * len(second)))]
-        data, other = first.tobytes(), second.tobytes()
-        keys = ((data[a:b], other[c:d]) for a, b, c, d in zip(edges[0], edges[0][1:], edges[1], edges[1][1:]))
-        return np.fromiter(map(self.__getitem__, keys), np.int64, len(edges[0]) - 1), at[shared]
+        edge, other_edge = np.r_[marked[shared], len(first)], np.r_[other_marked[place[shared]], len(second)]
+        ids = np.empty(len(first) + len(second), np.uint32)  # window by window, the first side before the second
+        ids[np.arange(len(first)) + np.repeat(other_edge[:-1], np.diff(edge))] = first
+        ids[np.arange(len(second)) + np.repeat(edge[1:], np.diff(other_edge))] = second | SECOND
+        data, edges = ids.tobytes(), (4 * (edge + other_edge)).tolist()
+        numbers = np.fromiter((self[data[a:b]] for a, b in zip(edges, edges[1:])), np.int64, len(edges) - 1)
+        if self.new:
+            self._learn()
+        return numbers, at[shared]
 
 
 @functools.lru_cache(maxsize=1)
@@ -126,6 +157,12 @@ def _spread(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return offset + np.arange(len(offset)), sizes
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting beats the hash table of ``np.unique`` here."""
+    ordered = np.sort(values)
+    return ordered[np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]]
+
+
 def _block(aligner: Aligner, number: int, ids: list[int | None], firsts: list[np.ndarray], seconds: list[np.ndarray]) -> pa.RecordBatch:
     """One row for a block of texts: what is known of each text, its windows, and the distinct pairs of the block."""
     sizes = [np.array([len(x) for x in side], np.int64) for side in (firsts, seconds)]
@@ -137,19 +174,19 @@ def _block(aligner: Aligner, number: int, ids: list[int | None], firsts: list[np
         ends = np.cumsum(aligner.sizes[0][first])[np.cumsum(sizes[0]) - 1] * (np.cumsum(sizes[0]) > 0)
         of_text = np.searchsorted(ends, at, side="right")
         counts = np.bincount(of_text, minlength=texts)
-    total = lambda values: np.bincount(of_text, np.frombuffer(values, np.int64)[used], texts).astype(np.int64)
+    total = lambda values: np.bincount(of_text, values[used], texts).astype(np.int64)
     edges = np.r_[0, np.cumsum(counts)].tolist()
     names, numbers = aligner.texts, used.tolist()
     digests = [hashlib.sha256(";".join([names[n] for n in numbers[a:b]]).encode()).hexdigest() if b > a else ""
                for a, b in zip(edges, edges[1:])]
 
     distinct, local = np.unique(used, return_inverse=True)
-    place, spans = _spread(np.frombuffer(aligner.pair_ends, np.int64), distinct)
-    pairs, local_pairs = np.unique(np.frombuffer(aligner.pairs, np.uint64)[place], return_inverse=True)
+    place, spans = _spread(aligner.pair_ends, distinct)
+    pairs, local_pairs = np.unique(aligner.pairs[place], return_inverse=True)
     # Texts that hold a pair: count each pair once a text, from the distinct windows of the text.
-    in_text = np.unique(of_text * max(len(distinct), 1) + local)
+    in_text = _distinct(of_text * max(len(distinct), 1) + local)
     place, each = _spread(np.r_[0, np.cumsum(spans)], in_text % max(len(distinct), 1))
-    held = np.unique(np.repeat(in_text // max(len(distinct), 1), each) * max(len(pairs), 1) + local_pairs[place])
+    held = _distinct(np.repeat(in_text // max(len(distinct), 1), each) * max(len(pairs), 1) + local_pairs[place])
     holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
     columns = {
         "block": pa.array([number], pa.int64()),
@@ -159,7 +196,7 @@ def _block(aligner: Aligner, number: int, ids: list[int | None], firsts: list[np
         "windows": pa.array([local.astype(np.uint32).tobytes()], pa.binary()),
         "window_pairs": pa.array([local_pairs.astype(np.uint32).tobytes()], pa.binary()),
         "spans": pa.array([spans.astype(np.uint32).tobytes()], pa.binary()),
-        "pairs": pa.array([pairs.astype(np.int64)], pa.list_(pa.int64())),
+        "pairs": pa.array([pairs], pa.list_(pa.int64())),
         "holders": pa.array([holders.astype(np.int64)], pa.list_(pa.int64())),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -170,7 +207,7 @@ BLOCK = ("block long, ids array<long>, counts binary, digests array<string>, win
 
 
 def align_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """All texts, tokenised and aligned, in blocks of about eight million characters."""
+    """All texts, tokenised and aligned, in blocks of about five million characters."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_side, piece_side = tokenizers(byte_file, piece_file)

@@ -101,10 +101,11 @@ class ChunkEncoder:
             return self.end
         if OTHER_SPACE.search(text) or self.names.search(text):
             return self._encode_whole(text) + self.end
-        if not _single_spaced(text):
+        spaced = text[0] == " " and len(text) > 1
+        if not _single_spaced(text[spaced:]):
             return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text))) + self.end
         words = text.replace("\n", " \n").split(" ")
-        return self.chunks[words[0]] + b"".join(map(self.after_space.__getitem__, words[1:])) + self.end
+        return (b"" if spaced else self.chunks[words[0]]) + b"".join(map(self.after_space.__getitem__, words[1:])) + self.end
 
 
 @functools.lru_cache(maxsize=2)
