@@ -35,6 +35,8 @@ BLOCK_CHARS = 5_000_000
 MOST_WINDOWS = 400_000
 CACHED_WORDS = 600_000
 SECOND = np.uint32(1 << 31)  # marks the ids of the second side
+UNSPELLED = b"\xff" * 4       # no id: the tokens of a word do not spell it
+NONE = np.zeros(0, np.uint32)
 
 
 class ByteTokenizer:
@@ -47,9 +49,15 @@ class ByteTokenizer:
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for name, number in vocabulary.items():
             self.tokens[number] = bytes(of_name[c] for c in name) if all(c in of_name for c in name) else name.encode()
+        self.sizes = np.array([len(t) for t in self.tokens])
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype).astype(np.uint32)
+    def encode(self, text: str, size: int) -> np.ndarray:
+        """The ids of a text of ``size`` bytes; none if they do not spell it.
+
+        Without a normaliser each byte of the text goes into one token, so the length tells.
+        """
+        ids = np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype).astype(np.uint32)
+        return ids if self.encoder.verbatim and self.sizes[ids].sum() == size + 1 else NONE
 
 
 class PieceTokenizer(dict):
@@ -72,13 +80,21 @@ class PieceTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = array("I", self.model.encode(word, num_threads=1)).tobytes()
+        self[word] = ids = self._spelled(word)
         return ids
 
+    def _spelled(self, text: str) -> bytes:
+        ids = self.model.encode(text, num_threads=1)
+        same = b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode("utf-8", "surrogatepass")
+        return array("I", ids).tobytes() if same else UNSPELLED
+
     def encode(self, text: str) -> np.ndarray:
-        if not self.by_word or "  " in text or text[0] == " " or text[-1] == " " or "▁" in text:
-            return np.array(self.model.encode(text, num_threads=1), np.uint32)
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), np.uint32)
+        """The ids of a text; none if they do not spell it."""
+        if not self.by_word or "  " in text or text[0] == " " or text[-1] == " ":
+            found = self._spelled(text)
+        else:
+            found = b"".join(map(self.__getitem__, text.split(" ")))
+        return NONE if UNSPELLED in found else np.frombuffer(found, np.uint32)
 
 
 class Aligner(dict):
@@ -180,7 +196,9 @@ def _block(aligner: Aligner, number: int, ids: list[int | None], firsts: list[np
     digests = [hashlib.sha256(";".join([names[n] for n in numbers[a:b]]).encode()).hexdigest() if b > a else ""
                for a, b in zip(edges, edges[1:])]
 
-    distinct, local = np.unique(used, return_inverse=True)
+    distinct, local = _distinct(used), np.zeros(len(aligner) + 1, np.int64)
+    local[distinct] = np.arange(len(distinct))
+    local = local[used]
     place, spans = _spread(aligner.pair_ends, distinct)
     pairs, local_pairs = np.unique(aligner.pairs[place], return_inverse=True)
     # Texts that hold a pair: count each pair once a text, from the distinct windows of the text.
@@ -211,17 +229,16 @@ def align_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_side, piece_side = tokenizers(byte_file, piece_file)
-        number, none = TaskContext.get().partitionId() << 36, np.zeros(0, np.uint32)
+        number = TaskContext.get().partitionId() << 36
         aligner, ids, firsts, seconds, chars = Aligner(byte_side.tokens, piece_side.tokens), [], [], [], 0
         for batch in batches:
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py()
-                first = second = none
+                first = second = NONE
                 if text:
-                    first, second, whole = byte_side.encode(text), piece_side.encode(text), b" " + text.encode("utf-8", "surrogatepass")
-                    if any(b"".join(map(side.tokens.__getitem__, found.tolist())) != whole
-                           for side, found in ((byte_side, first), (piece_side, second))):
-                        first = second = none
+                    first, second = byte_side.encode(text, len(text.encode("utf-8", "surrogatepass"))), piece_side.encode(text)
+                    if not (len(first) and len(second)):
+                        first = second = NONE
                 ids.append(key)
                 firsts.append(first)
                 seconds.append(second)

@@ -59,6 +59,6 @@ def test_small_blocks_give_the_same_rows():
     byte_side, piece_side = ta.tokenizers(*FILES)
     aligner = ta.Aligner(byte_side.tokens, piece_side.tokens)
     for text in ("the cat sat", "antidisestablishmentarianism the", "the"):
-        windows, at = aligner.windows(byte_side.encode(text), piece_side.encode(text))
+        windows, at = aligner.windows(byte_side.encode(text, len(text)), piece_side.encode(text))
         assert at[0] == 0 and len(windows) == len(text.split())
     assert len(aligner) == 4  # "the" is aligned once
