@@ -3,8 +3,12 @@
     python -m deliverylens list
     python -m deliverylens run builds.unsuccessful_ci_jobs /data/lake /data/reports/unsuccessful --as-of 2026-01-01
 
+    python -m deliverylens run loads.load_sync_records /data/new /data/reports/loaded --set store=/data/store-1 --set output=/data/store-2
+    python -m deliverylens run reads.related_read /data/lake /data/reports/bugs --set 'where={"type.category": {"_eq": "Bug"}}' --set limit=100
+
 ``run`` takes ``<module>.<job>`` (the ``run_`` prefix is optional), the folder
-holding the input tables and an output folder, and writes Parquet. Under
+holding the input tables and an output folder, and writes Parquet. ``--set`` gives
+a parameter of the job, as JSON or plain text. Under
 ``spark-submit`` the cluster's session settings apply.
 """
 
@@ -13,10 +17,11 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import sys
 
 MODULES = ["builds", "pull_requests", "tasks", "epics", "sprints", "endpoints", "apply", "delivery", "sync", "store",
-           "custom", "failure_model", "flow", "releases", "loads", "models"]
+           "custom", "failure_model", "flow", "releases", "loads", "models", "reads"]
 
 
 def jobs() -> dict[str, object]:
@@ -45,6 +50,19 @@ def _summary(fn) -> str:
     return doc.splitlines()[0] if doc else ""
 
 
+def parameters(job, settings: list[str]) -> dict[str, object]:
+    """The job's parameters from ``name=value`` texts; unknown names are rejected."""
+    known, given = list(inspect.signature(job).parameters)[2:], {}
+    for name, equals, value in (setting.partition("=") for setting in settings):
+        if not equals or name not in known:
+            raise ValueError(f"unknown parameter {name}; this job takes {', '.join(known) or 'none'}")
+        try:
+            given[name] = json.loads(value)
+        except json.JSONDecodeError:
+            given[name] = value
+    return given
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="deliverylens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,6 +72,7 @@ def main(argv=None) -> int:
     run.add_argument("folder")
     run.add_argument("output")
     run.add_argument("--as-of", dest="as_of")
+    run.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -65,11 +84,16 @@ def main(argv=None) -> int:
     if name not in available:
         print(f"unknown job {args.job}; see 'list'", file=sys.stderr)
         return 2
+    try:
+        given = parameters(available[name], args.settings)
+    except ValueError as problem:
+        print(problem, file=sys.stderr)
+        return 2
     from deliverylens.session import apply_recommended, build_session
     spark = apply_recommended(build_session(f"deliverylens {name}"))
     if args.as_of:
         spark.conf.set("deliverylens.asOf", args.as_of)
-    available[name](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    available[name](spark, args.folder, **given).write.mode("overwrite").parquet(args.output)
     return 0
 
 

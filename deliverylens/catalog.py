@@ -36,6 +36,14 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
     ("tms_task_assignment", "task", "tms_task"),
 ]
 
+# All links that reads can follow; those of releases and boards are not checked as foreign keys.
+LINKS: list[tuple[str, str, str]] = FOREIGN_KEYS + [
+    ("tms_task_release_relationship", "task", "tms_task"),
+    ("tms_task_release_relationship", "release", "tms_release"),
+    ("tms_task_board_relationship", "task", "tms_task"),
+    ("tms_task_board_relationship", "board", "tms_task_board"),
+]
+
 CANONICAL_TABLES = list(KEY_PARTS)
 
 CATEGORY_DETAIL = "struct<category:string,detail:string>"

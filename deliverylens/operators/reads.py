@@ -9,6 +9,7 @@ partial aggregation per parent, relation filters are semi joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,31 +34,38 @@ _COMPARISONS = {
 }
 
 
-def where(expr: dict) -> Column:
+def where(expr: dict, test: Callable[[str, dict], Column] | None = None) -> Column:
     """A boolean expression from a nested mapping.
 
     ``{"origin": {"_eq": "a"}, "_or": [{...}, {...}], "_not": {...}}``;
     several keys at one level are ANDed; ``{}`` is TRUE. Nested column
     paths use dots (``"status.category"``). SQL NULL rules apply: a NULL
-    column matches no comparison, so a filter keeps only TRUE rows.
+    column matches no comparison, so a filter keeps only TRUE rows. ``test``
+    gives the condition for a name and its comparisons; the default takes the
+    name as a column.
     """
+    test = test or column_test
     parts = []
     for key, value in expr.items():
         if key == "_and":
-            parts.append(reduce(lambda a, b: a & b, [where(e) for e in value], F.lit(True)))
+            parts.append(reduce(lambda a, b: a & b, [where(e, test) for e in value], F.lit(True)))
         elif key == "_or":
-            parts.append(reduce(lambda a, b: a | b, [where(e) for e in value], F.lit(False)))
+            parts.append(reduce(lambda a, b: a | b, [where(e, test) for e in value], F.lit(False)))
         elif key == "_not":
-            parts.append(~where(value))
+            parts.append(~where(value, test))
         else:
-            col = F.col(key)
-            for op, arg in value.items():
-                if op not in _COMPARISONS:
-                    raise ValueError(f"unknown operator {op}")
-                parts.append(_COMPARISONS[op](col, arg))
+            parts.append(test(key, value))
     return reduce(lambda a, b: a & b, parts, F.lit(True))
 
 
+def column_test(name: str, comparisons: dict) -> Column:
+    """All comparisons of one column."""
+    unknown = set(comparisons) - set(_COMPARISONS)
+    if unknown:
+        raise ValueError(f"unknown operator {sorted(unknown)[0]}")
+    return reduce(lambda a, b: a & b, [_COMPARISONS[op](F.col(name), arg) for op, arg in comparisons.items()], F.lit(True))
+
+
 def select_where(df: DataFrame, columns: list[str], expr: dict | None = None) -> DataFrame:
     """Rows matching ``expr``, with the chosen columns."""
     out = df.filter(where(expr)) if expr else df

@@ -11,7 +11,6 @@ from deliverylens.functions.common import report_double, safe_ratio
 from deliverylens.functions.keys import pkey
 from deliverylens.functions.timefn import month_start, seconds_between, sunday_week
 from deliverylens.operators.quantiles import exact_median
-from deliverylens.operators.reads import select_where
 from deliverylens.plans.delivery import merge_leads
 from deliverylens.sources import api_calls as A
 from deliverylens.sources import cicd_events as C
@@ -107,19 +106,6 @@ def cumulative_flow(t: dict, from_day: dt.date = dt.date(2025, 1, 1), to_day: dt
     return counted.filter(F.col("tasks") > 0).select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "category", "tasks")
 
 
-#: Open tasks that are large or urgent and not tracked on GitHub.
-OPEN_AND_HEAVY = {
-    "status.category": {"_in": ["Todo", "InProgress"]},
-    "_or": [{"points": {"_gte": 5}}, {"priority": {"_ilike": "high%"}}],
-    "_not": {"source": {"_eq": "GitHub"}},
-}
-
-
-def open_heavy_tasks(t: dict, where: dict | None = None) -> DataFrame:
-    """Tasks that match a nested filter; by default open ones that are large or urgent."""
-    return select_where(t["tms_task"], ["id", "name", "priority", "points", "source", "createdAt"], where or OPEN_AND_HEAVY)
-
-
 def run_lead_time_by_repository(spark: SparkSession, root: str):
     return lead_time_by_repository(read_tables(spark, root, "vcs_pull_request", "cicd_events"))
 
@@ -142,7 +128,3 @@ def run_pull_request_journey(spark: SparkSession, root: str):
 
 def run_cumulative_flow(spark: SparkSession, root: str):
     return cumulative_flow(read_tables(spark, root, "tms_task"))
-
-
-def run_open_heavy_tasks(spark: SparkSession, root: str):
-    return open_heavy_tasks(read_tables(spark, root, "tms_task"))

@@ -30,8 +30,3 @@ l AS (SELECT day, task, arg_max({'c': category}, (moved, place)) AS last
       FROM d JOIN c ON c.moved < (epoch_ms(CAST(day AS TIMESTAMP)) + 86400000) GROUP BY day, task)
 SELECT day, last.c AS category, COUNT(*) AS tasks FROM l GROUP BY ALL
 """
-
-OPEN_AND_HEAVY_TASKS_SQL = """
-SELECT id, name, priority, points, source, createdAt FROM tms_task
-WHERE status.category IN ('Todo', 'InProgress') AND (points >= 5 OR priority ILIKE 'high%') AND NOT (source = 'GitHub')
-"""

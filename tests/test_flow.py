@@ -13,7 +13,6 @@ CASES = [
     (flow.run_deployment_rework_rate, flow_sql.DEPLOYMENTS_REWORKED_WITHIN_A_DAY_SQL),
     (flow.run_review_turnaround_by_reviewer, flow_sql.FIRST_REVIEWS_PER_REVIEWER_MONTH_SQL),
     (flow.run_cumulative_flow, flow_sql.TASKS_PER_CATEGORY_AND_DAY_SQL),
-    (flow.run_open_heavy_tasks, flow_sql.OPEN_AND_HEAVY_TASKS_SQL),
 ]
 
 
