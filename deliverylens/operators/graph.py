@@ -55,25 +55,21 @@ def root_ancestors(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
                         F.when(F.col("done"), F.col("d")).cast("int").alias("depth"))
 
 
-def blocked_closure(seeds: DataFrame, candidates: DataFrame, id_col: str = "id",
-                    parent_col: str = "parent") -> DataFrame:
-    """Candidates kept because a kept row refers to them through parent links.
+def ancestors_of(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """The seeds and all that parent links lead to from them; one column, ``id``.
 
-    ``seeds`` holds the ids of candidates already kept. A candidate whose id
-    is the parent of a kept candidate is kept too, repeatedly. Returns the
-    ids of all kept candidates.
+    ``links`` has ``id`` and ``parent``. Each round looks twice as far as the one
+    before, so long chains take few rounds, and cycles end when nothing new turns up.
     """
     checkpoint_root(seeds.sparkSession)
-    links = candidates.select(F.col(id_col).alias("c"), F.col(parent_col).alias("p"))
-    cand_ids = candidates.select(F.col(id_col).alias("p"))
-    # Each round's newly kept ids are checkpointed once; the kept set is the
-    # union of those small, already materialised pieces.
-    frontier = seeds.select(F.col(id_col).alias("c")).distinct().checkpoint()
-    pieces = [frontier]
-    while not frontier.isEmpty():
-        kept = reduce(DataFrame.unionByName, pieces)
-        parents = (frontier.join(links, "c", "inner").select("p").filter(F.col("p").isNotNull())
-                   .join(cand_ids, "p", "left_semi").distinct().withColumnRenamed("p", "c"))
-        frontier = parents.join(kept, "c", "left_anti").checkpoint()
-        pieces.append(frontier)
-    return reduce(DataFrame.unionByName, pieces).withColumnRenamed("c", id_col)
+    reached = seeds.select("id").distinct().checkpoint()
+    found, jumps = [reached], links.select("id", "parent").where("parent is not null").distinct().checkpoint()
+    while True:
+        known = reduce(DataFrame.unionByName, found)
+        reached = (known.join(jumps, "id").select(F.col("parent").alias("id")).distinct()
+                   .join(known, "id", "left_anti").checkpoint())
+        if reached.isEmpty():
+            return known
+        found.append(reached)
+        jumps = jumps.join(jumps.select(F.col("id").alias("parent"), F.col("parent").alias("next")), "parent").select(
+            "id", F.col("next").alias("parent")).distinct().checkpoint()

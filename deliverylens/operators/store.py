@@ -6,12 +6,15 @@ always goes to a new path, so a job never overwrites a table it is reading.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens.catalog import BUILD_GENERATED, BUILD_SCHEMA, FOREIGN_KEYS, KEY_PARTS
 from deliverylens.functions.timefn import parse_instant
-from deliverylens.operators.graph import blocked_closure
+from deliverylens.operators.graph import ancestors_of
+from deliverylens.sources.tables import materialise
 
 
 def conform(df: DataFrame, schema: list[tuple[str, str]], generated: list[tuple[str, str, str]], as_of) -> DataFrame:
@@ -65,64 +68,57 @@ def delete_by_origin(df: DataFrame, origin: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(~hit), report
 
 
-def purge_origin(t: dict, origin: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete one writer's rows from every table, children before parents.
+# Every table after the tables whose rows refer to it.
+CHILDREN_FIRST = ["cicd_build_step", "vcs_pull_request_review", "tms_task_assignment", "cicd_build", "vcs_pull_request",
+                  "tms_task", "cicd_pipeline", "tms_epic", "tms_sprint"]
+
 
-    A candidate row is kept (blocked) when a surviving row refers to it.
-    Returns the surviving tables and, per table, deleted and blocked counts.
+def blocked_rows(t: dict, origin: str) -> DataFrame:
+    """(table_name, id) of one writer's rows that must stay because a surviving row refers to them.
+
+    The tables are read once, for the references to rows of that writer; the
+    rest works on these alone.
     """
     hit = origin_matches(origin)
-    children: dict[str, list[tuple[str, str]]] = {}
-    for child, column, parent in FOREIGN_KEYS:
-        children.setdefault(parent, []).append((child, column))
+    own = reduce(DataFrame.unionByName, [
+        t[name].where(hit).select(F.lit(name).alias("table_name"), "id") for name in CHILDREN_FIRST])
+    references, _ = materialise(reduce(DataFrame.unionByName, [
+        t[child].where(F.col(column).isNotNull()).select(
+            F.lit(child).alias("child_table"), F.col("id").alias("child"), (~hit).alias("survives"),
+            F.lit(parent).alias("table_name"), F.col(column).alias("id")) for child, column, parent in FOREIGN_KEYS]
+    ).join(own, ["table_name", "id"], "left_semi"), "references")
+
     blocked: dict[str, DataFrame] = {}
-    survivors: dict[str, DataFrame] = {}
-
-    def referenced_ids(parent: str) -> DataFrame | None:
-        refs = []
-        for child, column in children.get(parent, []):
-            if child == parent:
-                continue
-            refs.append(survivors[child].select(F.col(column).alias("id")))
-        if not refs:
-            return None
-        out = refs[0]
-        for r in refs[1:]:
-            out = out.unionByName(r)
-        return out.filter(F.col("id").isNotNull()).distinct()
-
-    # Children before parents.
-    order = ["cicd_build_step", "vcs_pull_request_review", "tms_task_assignment", "cicd_build", "vcs_pull_request",
-             "tms_task", "cicd_pipeline", "tms_epic", "tms_sprint"]
-    for name in order:
-        df = t[name]
-        candidates = df.filter(hit)
-        refs = referenced_ids(name)
-        kept = candidates.join(refs, "id", "left_semi") if refs is not None else candidates.limit(0)
-        if name == "tms_task":
-            # A surviving task also protects its parent task, transitively.
-            survivors_tasks = df.filter(~hit).select("parent").filter(F.col("parent").isNotNull())
-            seeds = kept.select("id").unionByName(
-                candidates.join(survivors_tasks.withColumnRenamed("parent", "id"), "id", "left_semi").select("id"))
-            kept_ids = blocked_closure(seeds, candidates.select("id", "parent"))
-            kept = candidates.join(kept_ids, "id", "left_semi")
-        blocked[name] = kept
-        survivors[name] = df.filter(~hit).unionByName(kept)
-    counts = None
+    for name in CHILDREN_FIRST:
+        to_this = references.where(F.col("table_name") == name)
+        seeds = [to_this.where("survives").select("id")]
+        for child in {child for child, _, parent in FOREIGN_KEYS if parent == name != child}:
+            seeds.append(to_this.where(F.col("child_table") == child).join(
+                blocked[child].withColumnRenamed("id", "child"), "child", "left_semi").select("id"))
+        found = reduce(DataFrame.unionByName, seeds).distinct()
+        if any(child == parent == name for child, _, parent in FOREIGN_KEYS):
+            found = ancestors_of(found, to_this.where(F.col("child_table") == name).select(
+                F.col("child").alias("id"), F.col("id").alias("parent")))
+        blocked[name] = found
+    return reduce(DataFrame.unionByName, [ids.select(F.lit(name).alias("table_name"), "id") for name, ids in blocked.items()])
+
+
+def purge_origin(t: dict, origin: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Delete one writer's rows from every table, children before parents.
+
+    Returns the tables without the deleted rows, deleted and blocked counts per
+    table, and the ids of the blocked rows: those that a surviving row refers to.
+    """
+    hit = origin_matches(origin)
+    blocked, _ = materialise(blocked_rows(t, origin), "blocked-rows")
+    survivors, counts = {}, []
     for name in KEY_PARTS:
-        part = (t[name].filter(hit).select(F.lit(name).alias("table_name"), F.lit(1).alias("candidate"),
-                                           F.lit(0).alias("blocked"))
-                .unionByName(blocked[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("candidate"),
-                                                  F.lit(1).alias("blocked"))))
-        counts = part if counts is None else counts.unionByName(part)
-    report = (counts.groupBy("table_name").agg(F.sum("candidate").alias("c"), F.sum("blocked").alias("b"))
-              .select("table_name", (F.col("c") - F.col("b")).cast("long").alias("affected_rows"),
-                      F.col("b").cast("long").alias("blocked_rows")))
-    names = t[order[0]].sparkSession.createDataFrame([(n,) for n in KEY_PARTS], "table_name string")
-    report = (names.join(report, "table_name", "left")
-              .select("table_name", F.coalesce("affected_rows", F.lit(0)).cast("long").alias("affected_rows"),
-                      F.coalesce("blocked_rows", F.lit(0)).cast("long").alias("blocked_rows")))
-    return survivors, report
+        staying = blocked.where(F.col("table_name") == name).select("id", F.lit(True).alias("_stays"))
+        marked = t[name].where(hit).join(staying, "id", "left")
+        survivors[name] = t[name].where(~hit).unionByName(marked.where("_stays").drop("_stays"))
+        counts.append(marked.agg(F.lit(name).alias("table_name"), F.count_if(F.col("_stays").isNull()).alias("affected_rows"),
+                                 F.count("_stays").alias("blocked_rows")))
+    return survivors, reduce(DataFrame.unionByName, counts), blocked
 
 
 def delete_insert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataFrame:
@@ -131,9 +127,13 @@ def delete_insert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataF
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-def merge_supplied(target: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
-    """Insert new keys; on known ones replace only the columns that ``rows`` has."""
-    there, new = F.col("_new").isNotNull(), rows.select(key, F.struct("*").alias("_new"))
+def merge_supplied(target: DataFrame, rows: DataFrame, key: str = "id", time: str = "refreshedAt") -> DataFrame:
+    """Insert new keys; on known ones replace only the columns that ``rows`` has.
+
+    A known row that was written later than the new one stays as it is.
+    """
+    later = F.coalesce(F.col(f"_new.{time}") < F.col(time), F.lit(False)) if time in target.columns else F.lit(False)
+    there, new = F.col("_new").isNotNull() & ~later, rows.select(key, F.struct("*").alias("_new"))
     both = target.join(new, key, "full_outer")
     old = [F.when(there, F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in rows.columns else F.col(c)
            for c in target.columns if c != key]

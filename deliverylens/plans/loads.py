@@ -138,11 +138,21 @@ def parent_stubs(pull_requests: DataFrame, commits: DataFrame) -> dict[str, Data
     }
 
 
+def current_batches(rows: DataFrame, table: str, cursors: DataFrame) -> DataFrame:
+    """Rows of full-refresh streams without those of origins from which a later batch was loaded before."""
+    of_table = [(source, stream) for (source, stream), (target, *_) in STREAM_TABLES.items() if target == table]
+    saved = cursors.where(F.struct("source", "stream").isin([F.struct(F.lit(a), F.lit(b)) for a, b in of_table])).select(
+        "origin", "max_emitted_at")
+    newest = rows.groupBy("origin").agg(F.max("refreshedAt").alias("_newest"))
+    outdated = newest.join(saved, "origin").where("max_emitted_at > _newest").select("origin")
+    return rows.join(outdated, "origin", "left_anti")
+
+
 def load_tables(records: DataFrame, rows: DataFrame, rejected: DataFrame, output: str, store: str | None = None) -> str:
     """Merge mapped rows into the tables of ``store`` and write them all to the new folder ``output``.
 
-    Columns that a payload does not supply keep their values. Parents get a row
-    only where there is none. Also written: ``sync_rejected`` (line, reason) and
+    Columns that a payload does not supply keep their values, and so do rows that
+    were written later than the record. Parents get a row only where there is none. Also written: ``sync_rejected`` (line, reason) and
     ``sync_cursor`` (each stream's high-water marks). Loading the same records
     again gives the same tables.
     """
@@ -158,6 +168,8 @@ def load_tables(records: DataFrame, rows: DataFrame, rejected: DataFrame, output
                        *[c.alias(n) for n, c in payload_columns(name).items()]))
         old = existing(name)
         if old is not None and name in FULL_REFRESH:
+            cursors = existing("sync_cursor")
+            new = new if cursors is None else current_batches(new, name, cursors)
             renewed = new.select(F.col("origin").alias("_renewed")).distinct()
             old = old.join(renewed, F.col("origin") == F.col("_renewed"), "left_anti")
         tables[name] = new if old is None else merge_supplied(old, new)

@@ -11,7 +11,7 @@ from deliverylens.functions.timefn import parse_instant, report_as_of
 from deliverylens.operators import checks
 from deliverylens.operators import store as S
 from deliverylens.operators.graph import root_ancestors
-from deliverylens.sources.tables import read_tables
+from deliverylens.sources.tables import read_table, read_tables, save_tables
 
 EPOCH = "1970-01-01T00:00:00Z"
 DEMO_ORIGIN = "mock-writer"
@@ -43,24 +43,10 @@ def conform_pull_requests(t: dict) -> DataFrame:
 
 
 def update_rows_where(t: dict, origin_equals: str, new_priority, as_of) -> DataFrame:
-    """Set priority and refreshedAt on tasks of one origin; report which rows changed."""
+    """Tasks with priority and refreshedAt set on those of one origin, which ``changed`` marks."""
     hit = F.coalesce(F.col("origin") == F.lit(origin_equals), F.lit(False))
-    updated = S.update_where(t["tms_task"].withColumn("changed", hit), hit,
-                             {"priority": F.lit(new_priority).cast("string"),
-                              "refreshedAt": F.lit(parse_instant(as_of))})
-    return updated.select("id", "priority", "refreshedAt", "changed")
-
-
-def delete_by_origin(t: dict, origin: str) -> DataFrame:
-    """Delete one writer's tasks; report removed and remaining rows."""
-    _, report = S.delete_by_origin(t["tms_task"], origin)
-    return report
-
-
-def purge_origin(t: dict, origin: str) -> DataFrame:
-    """Deleted and blocked rows per table when one writer's rows are purged, children first."""
-    _, report = S.purge_origin(t, origin)
-    return report
+    return S.update_where(t["tms_task"].withColumn("changed", hit), hit,
+                          {"priority": F.lit(new_priority).cast("string"), "refreshedAt": F.lit(parse_instant(as_of))})
 
 
 def deployments_from_builds(t: dict, as_of, mark=EPOCH) -> DataFrame:
@@ -147,17 +133,29 @@ def run_conform_pull_requests(spark: SparkSession, root: str):
 
 
 def run_update_rows_where(spark: SparkSession, root: str, origin_equals: str = DEMO_ORIGIN,
-                          new_priority: str | None = "High", as_of=None):
-    return update_rows_where(read_tables(spark, root, "tms_task"), origin_equals, new_priority,
-                             report_as_of(spark, as_of))
+                          new_priority: str | None = "High", as_of=None, output: str | None = None):
+    """Set the priority of one writer's tasks; writes the table to ``output`` and reports which rows changed."""
+    updated = update_rows_where(read_tables(spark, root, "tms_task"), origin_equals, new_priority, report_as_of(spark, as_of))
+    save_tables(spark, {"tms_task": updated.drop("changed")}, output)
+    return updated.select("id", "priority", "refreshedAt", "changed")
+
 
+def run_delete_by_origin(spark: SparkSession, root: str, origin: str = DEMO_ORIGIN, output: str | None = None):
+    """Delete one writer's tasks; the remaining ones are written to ``output``, the counts returned."""
+    kept, report = S.delete_by_origin(read_table(spark, root, "tms_task"), origin)
+    save_tables(spark, {"tms_task": kept}, output)
+    return report
 
-def run_delete_by_origin(spark: SparkSession, root: str, origin: str = DEMO_ORIGIN):
-    return delete_by_origin(read_tables(spark, root, "tms_task"), origin)
 
+def run_purge_origin(spark: SparkSession, root: str, origin: str = DEMO_ORIGIN, output: str | None = None):
+    """Delete one writer's rows from every table; returns deleted and blocked counts.
 
-def run_purge_origin(spark: SparkSession, root: str, origin: str = DEMO_ORIGIN):
-    return purge_origin(_canonical(spark, root), origin)
+    The new folder ``output`` (default: one in the shared folder) gets all tables
+    without the deleted rows, and ``purge_blocked`` with the ids that had to stay.
+    """
+    survivors, report, blocked = S.purge_origin(_canonical(spark, root), origin)
+    save_tables(spark, survivors | {"purge_blocked": blocked}, output)
+    return report
 
 
 def run_deployments_from_builds(spark: SparkSession, root: str, as_of=None, mark=EPOCH):

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deliverylens.session import checkpoint_root
 
@@ -38,6 +40,29 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def save_tables(spark: SparkSession, tables: dict[str, DataFrame], output: str | None = None) -> dict[str, DataFrame]:
+    """Write tables to a new folder (default: one in the shared folder) and return them reread."""
+    output = output or new_folder(spark, "tables")
+    for name, table in tables.items():
+        write_table(table, table_path(output, name), "errorifexists")
+    return {name: spark.read.schema(table.schema).parquet(table_path(output, name)) for name, table in tables.items()}
+
+
+def append_batch(rows: DataFrame, path: str, batch: str | None = None) -> DataFrame:
+    """Append rows to a table as one batch, and return the batch reread.
+
+    Each batch has a partition of its own, so earlier files stay as they are and a
+    repeated batch replaces itself. Without a name the batch is named by its content:
+    the same rows, in any order, are the same batch.
+    """
+    if batch is None:
+        found = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("sum")).first()
+        batch = f"{found.n}-{int(found.sum or 0) % (1 << 64):016x}"
+    folder = os.path.join(path, f"batch={quote(batch, safe='-_.')}")
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialise(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Write an intermediate result once into the shared folder and return it reread, with its path.
 

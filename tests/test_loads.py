@@ -111,6 +111,25 @@ def test_loading_merges_tables_and_a_rerun_changes_nothing(spark, root, scratch)
                                                              "left_anti").isEmpty()
 
 
+def test_files_can_be_loaded_in_any_order(spark, root, scratch):
+    records = read_table(spark, root, "sync_records").dropDuplicates()
+    emitted = records.selectExpr("line", "get_json_object(line, '$.record.emitted_at') as at")
+    middle = emitted.selectExpr("percentile(cast(at as double), 0.5)").first()[0]
+    for name, part in (("early", f"at is null or at < {middle}"), ("late", f"at >= {middle}")):
+        write_table(emitted.where(part).select("line"), os.path.join(scratch, name, "sync_records.parquet"))
+    stores = []
+    for order in (("early", "late"), ("late", "early")):
+        store = None
+        for step, name in enumerate(order):
+            output = os.path.join(scratch, f"{order[0]}-first-{step}")
+            loads.run_load_sync_records(spark, os.path.join(scratch, name), store, output)
+            store = output
+        stores.append(store)
+    for name in ["vcs_pull_request", "vcs_commit", "tms_task", "tms_sprint", "ims_incident"]:
+        a, b = (read_table(spark, store, name) for store in stores)
+        assert not a.isEmpty() and same_rows(a, b.select(*a.columns)), name
+
+
 def test_models_run_again_on_their_own_result(spark, root, scratch):
     t = read_tables(spark, root, "cicd_build", "cicd_pipeline", "tms_task")
     first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from deliverylens.operators.graph import ancestors_of
 from deliverylens.plans import store as ST
 from deliverylens.plans import store_sql as SS
 from deliverylens.sources.tables import read_tables
@@ -85,7 +86,7 @@ def _brute_purge(tables, origin):
 
 
 @pytest.mark.parametrize("origin", ["mock-writer", "myjirasrc", "github-sync"])
-def test_purge_matches_brute_force(spark, root, origin):
+def test_purge_matches_brute_force(spark, root, scratch, origin):
     names = ["cicd_pipeline", "cicd_build", "cicd_build_step", "vcs_pull_request", "vcs_pull_request_review",
              "tms_task", "tms_epic", "tms_sprint", "tms_task_assignment"]
     cols = {"cicd_build_step": "build", "cicd_build": "pipeline", "vcs_pull_request_review": "pullRequest",
@@ -97,8 +98,24 @@ def test_purge_matches_brute_force(spark, root, origin):
         keys = ["id", "origin"] + [c.strip() for c in extra.split(",") if c.strip()]
         tables[n] = [dict(zip(keys, r)) for r in rows]
     expected = _brute_purge(tables, origin)
-    got = {r["table_name"]: (r["affected_rows"], r["blocked_rows"]) for r in ST.run_purge_origin(spark, root, origin).collect()}
-    assert got == expected
+    output = os.path.join(scratch, "purged")
+    report = ST.run_purge_origin(spark, root, origin, output)
+    assert {r["table_name"]: (r["affected_rows"], r["blocked_rows"]) for r in report.collect()} == expected
+    blocked = {}
+    for r in spark.read.parquet(f"{output}/purge_blocked.parquet").collect():
+        blocked.setdefault(r["table_name"], set()).add(r["id"])
+    for name, rows in tables.items():
+        stay = blocked.get(name, set())
+        assert len(stay) == expected[name][1]
+        assert sorted(r["id"] for r in spark.read.parquet(f"{output}/{name}.parquet").select("id").collect()) == sorted(
+            r["id"] for r in rows if r["origin"] != origin or r["id"] in stay)
+
+
+def test_ancestors_of_long_chains_and_cycles(spark):
+    links = [(f"c{i}", f"c{i - 1}") for i in range(1, 40)] + [("x", "y"), ("y", "z"), ("z", "x"), ("a", None), ("c7", "side")]
+    frame = spark.createDataFrame(links, "id string, parent string")
+    found = ancestors_of(spark.createDataFrame([("c20",), ("y",), ("c20",), ("lone",)], "id string"), frame)
+    assert sorted(r.id for r in found.collect()) == sorted([f"c{i}" for i in range(21)] + ["x", "y", "z", "side", "lone"])
 
 
 def test_incremental_rerun_changes_nothing(spark, root, scratch):
