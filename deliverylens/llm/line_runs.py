@@ -122,16 +122,18 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lines, _ = materialise(line_sequences(docs).distinct(), "line-sequences")
     runs = later_copies(lines, min_words).groupBy(*OWNER).agg(F.collect_list(
         F.sequence("at", F.col("at") + F.col("lines") - 1)).alias("runs"))
-    deleted = runs.select(F.col("owner").alias("_owner"), F.col("text_key").alias("_text_key"),
-                          F.array_distinct(F.flatten("runs")).alias("_deleted"))
-    joined = docs.join(deleted, (F.coalesce(docs.doc_id.cast("long"), F.lit(NO_ID)) == deleted._owner)
-                       & (F.xxhash64(docs.text) == deleted._text_key), "left")
-    dropped = _with(_filled(F.col("text")), lambda filled: F.transform("_deleted", lambda n: F.element_at(filled, n + 1)))
+    longest = max(docs.columns, key=len)  # names beyond it clash with no column of the documents
+    owner, text_key, gone = (f"{longest}_{name}" for name in ("owner", "text_key", "deleted"))
+    deleted = runs.select(F.col("owner").alias(owner), F.col("text_key").alias(text_key),
+                          F.array_distinct(F.flatten("runs")).alias(gone))
+    joined = docs.join(deleted, (F.coalesce(docs.doc_id.cast("long"), F.lit(NO_ID)) == deleted[owner])
+                       & (F.xxhash64(docs.text) == deleted[text_key]), "left")
+    dropped = _with(_filled(F.col("text")), lambda filled: F.transform(gone, lambda n: F.element_at(filled, n + 1)))
     rest = _with(F.split("text", "\n", -1), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda n: F.element_at(lines, n + 1)), "\n"))
-    text = F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(rest)
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest)
     return joined.select(*[text.alias(c) if c == "text" else c for c in docs.columns if c != "deleted_lines"],
-                         F.coalesce(F.size("_deleted"), F.lit(0)).alias("deleted_lines"))
+                         F.coalesce(F.size(gone), F.lit(0)).alias("deleted_lines"))
 
 
 def run_repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -241,9 +241,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     first = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row"))
     kept = first.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    joined = keyed.join(kept, keyed.doc_id.eqNullSafe(kept.kept_id) & (keyed.text_key == kept.kept_key), "left_semi")
-    return joined.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    key = max(docs.columns, key=len) + "_key"  # longer than any column, so no column of the documents is lost
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    joined = keyed.join(kept, keyed.doc_id.eqNullSafe(kept.kept_id) & (keyed[key] == kept.kept_key), "left_semi")
+    return joined.dropDuplicates(["doc_id", key]).select(*docs.columns)
 
 
 def run_document_groups(spark: SparkSession, folder: str) -> DataFrame:

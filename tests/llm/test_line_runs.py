@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from deliverylens.llm.line_runs import delete_repeated_runs
 
@@ -49,9 +50,9 @@ def test_words_are_what_white_space_separates(spark):
 def test_odd_rows(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     rows = [(2, passage, 1), (2, passage, 2), (None, "own\n" + passage, 3), (5, None, 4), (6, "", 5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, at int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at int").withColumn("_deleted", F.lit(7)).withColumn("_owner", F.lit("x"))
     result = delete_repeated_runs(docs)
-    assert result.columns == ["doc_id", "text", "at", "deleted_lines"]
+    assert result.columns == ["doc_id", "text", "at", "_deleted", "_owner", "deleted_lines"]
     assert sorted((r.at, r.text, r.deleted_lines) for r in result.collect() if r.text is not None) == [
         (1, "", 1), (2, "", 1), (3, "own\n" + passage, 0), (5, "", 0)]
     assert delete_repeated_runs(docs.limit(0)).count() == 0

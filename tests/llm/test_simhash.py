@@ -64,11 +64,11 @@ def test_groups_of_odd_rows(spark):
     base = " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) for _ in range(900))
     other = " ".join(rng.choice("stuvwxyz") * rng.randint(1, 5) for _ in range(900))
     rows = [(7, base), (3, base.upper()), (9, base + " tail"), (5, other), (5, other), (8, None), (2, ""), (None, base)]
-    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, fp string, root string")
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, fp string, text_key string")
     got = sorted(((r.doc_id is None, r.doc_id), r.component_id) for r in simhash.near_duplicates(docs).collect()
                  if r.doc_id is not None)
     assert [(k[1], c) for k, c in got] == [(2, 2), (3, 3), (5, 5), (5, 5), (7, 3), (8, 2), (9, 3)]
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5]
+    assert sorted((r.doc_id, r.text_key) for r in kept.collect()) == [(2, "y"), (3, "y"), (5, "y")]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
