@@ -378,7 +378,18 @@ def apply_calls(calls: DataFrame, current: DataFrame | None = None,
     """
     if processed is not None:
         calls = calls.join(processed.select("call_id").distinct(), "call_id", "left_anti")
-    writes = _accept(projected_writes(calls), current).withColumn(
+    return apply_writes(projected_writes(calls), current, touched_only)
+
+
+def looked_up_rows(writes: DataFrame) -> DataFrame:
+    """(table_name, id) of every store row that applying the writes reads: those written and those required."""
+    required = writes.select(F.explode("requires").alias("r")).select(F.col("r.table").alias("table_name"), "r.id")
+    return writes.select(F.col("table").alias("table_name"), "id").unionByName(required)
+
+
+def apply_writes(writes: DataFrame, current: DataFrame | None = None, touched_only: bool = False) -> DataFrame:
+    """The store after the writes of ``projected_writes``; ``current`` need only hold the rows they look up."""
+    writes = _accept(writes, current).withColumn(
         "origin", F.when(F.col("anonymous"), F.lit(None).cast("string")).otherwise(F.col("origin")))
     first = F.min_by(F.struct("origin", "values"), "seq").alias("first")
     new_origin = F.max_by(F.struct("origin"), F.when(F.array_contains("updates", "origin"), F.col("seq")))

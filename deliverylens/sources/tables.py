@@ -85,6 +85,11 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove an intermediate table that ``materialise`` wrote in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,12 +12,13 @@ resumes where it stopped without counting anything twice.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _numbered(spark: SparkSession, out: str, prefix: str) -> list[int]:
+def numbered(spark: SparkSession, out: str, prefix: str) -> list[int]:
     """Numbers of the ``<prefix>=<n>`` folders under ``out`` (listed through Hadoop's FileSystem)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out)
@@ -32,38 +33,62 @@ def _numbered(spark: SparkSession, out: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
+def shard(keys: list[str], shards: int) -> Column:
+    """The part of a store that holds a key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
+
+
 def write_epoch_deltas(out: str, keys: list[str] | None = None, columns: list[str] | None = None,
-                       compact_every: int = 100):
+                       compact_every: int = 100, schema: str | None = None, shards: int = 0):
     """A ``foreachBatch`` function writing each micro-batch to its own epoch folder.
 
     With ``keys`` and ``columns`` given, every ``compact_every`` epochs the
     current view is also written as ``base=<epoch>``, so readers skip the
     deltas before it. Rewriting the same base on a retry gives the same rows.
+    With ``shards`` the rows, of the given schema, are partitioned by a hash of their keys, so that
+    ``current_view`` can read some of them only.
     """
 
+    def save(rows: DataFrame, name: str, epoch_id: int) -> None:
+        rows = rows.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        if shards:
+            rows = rows.withColumn("shard", shard(keys, shards)).hint("rebalance", "shard")
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy("shard") if shards else writer).parquet(os.path.join(out, f"{name}={epoch_id}"))
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(out, f"epoch={epoch_id}"))
+        save(batch, "epoch", epoch_id)
         if keys and columns and compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
             spark = batch.sparkSession
-            view = current_view(spark, out, keys, columns, upto=epoch_id)
-            view.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(
-                os.path.join(out, f"base={epoch_id}"))
+            save(current_view(spark, out, keys, columns, epoch_id, schema), "base", epoch_id)
 
     return write
 
 
 def current_view(spark: SparkSession, out: str, keys: list[str], schema_columns: list[str],
-                 upto: int | None = None) -> DataFrame:
-    """The latest emitted row per key: the newest base plus the epoch deltas after it."""
-    bases = [b for b in _numbered(spark, out, "base") if upto is None or b < upto]
+                 upto: int | None = None, schema: str | None = None, only: list[int] | None = None) -> DataFrame:
+    """The latest emitted row per key: the newest base plus the epoch deltas after it.
+
+    For output written in shards, ``schema`` is that of its rows, and ``only``
+    lists the shards to read.
+    """
+    bases = [b for b in numbered(spark, out, "base") if upto is None or b < upto]
     first = bases[-1] if bases else -1
     paths = [os.path.join(out, f"base={first}")] if bases else []
-    paths += [os.path.join(out, f"epoch={e}") for e in _numbered(spark, out, "epoch")
+    paths += [os.path.join(out, f"epoch={e}") for e in numbered(spark, out, "epoch")
               if e > first and (upto is None or e <= upto)]
     if not paths:
         raise ValueError(f"no output under {out}")
-    deltas = spark.read.parquet(*paths)
+    if schema is None:
+        deltas = spark.read.parquet(*paths)
+    else:  # partitioned folders need their root, and batches without rows leave no files to read a schema from
+        reader = spark.read.schema(f"{schema}, epoch long, shard int")
+        parts = [reader.option("basePath", path).parquet(path) for path in paths if bases and path == paths[0]]
+        if len(paths) > len(parts):
+            parts.append(reader.option("basePath", out).parquet(*paths[len(parts):]))
+        deltas = reduce(DataFrame.unionByName, parts)
+    if only is not None:
+        deltas = deltas.where(F.col("shard").isin(only))
     latest = F.max_by(F.struct(*[F.col(c) for c in schema_columns]), F.col("epoch")).alias("r")
     return deltas.groupBy(*keys).agg(latest).select(*keys, *[F.col("r")[c].alias(c) for c in schema_columns])
 
@@ -78,4 +103,4 @@ def run_available_now(stream_writer) -> None:
 
 def epochs(spark: SparkSession, out: str) -> list[int]:
     """Epoch numbers written under ``out``."""
-    return _numbered(spark, out, "epoch")
+    return numbered(spark, out, "epoch")

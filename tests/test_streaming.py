@@ -93,6 +93,20 @@ def test_apply_stream_writes_touched_rows_and_compacts(spark, root, scratch):
     assert spark.read.parquet(os.path.join(work, "store", "epoch=4")).count() < final.count()
 
 
+def test_a_small_batch_reads_only_its_shards(spark, root, scratch):
+    from deliverylens.streaming import apply_stream as S
+    calls = spark.read.parquet(f"{root}/api_calls.parquet")
+    source, work = os.path.join(scratch, "calls"), os.path.join(scratch, "work")
+    calls.coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    S.run_apply_stream(spark, source, calls.schema, work, shards=16)
+    store = S._logs(spark, work)[0]
+    assert store.shards == 16  # kept, whatever the default is
+    wanted = spark.createDataFrame(store.view().select("table_name", "id").orderBy("id").limit(2).collect())
+    part = store.view(wanted=wanted)
+    assert part.count() < store.view().count() / 4
+    assert part.join(wanted, ["table_name", "id"]).count() == 2
+
+
 def test_compacted_output_equals_batch(spark, root, scratch):
     """Many small batches with compaction every two epochs give the batch counts."""
     builds = spark.read.parquet(f"{root}/cicd_build.parquet")
