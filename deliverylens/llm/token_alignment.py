@@ -31,9 +31,9 @@ from deliverylens.llm.token_ids import BYTE_NAMES, ChunkEncoder
 from deliverylens.sources.tables import materialise, read_table
 
 ID_BITS = 32  # a pair of ids is one number: the first id in the upper bits
-BLOCK_CHARS = 5_000_000
-MOST_WINDOWS = 400_000
-CACHED_WORDS = 600_000
+BLOCK_CHARS = 2_000_000
+MOST_WINDOWS = 150_000
+CACHED_WORDS = 250_000
 SECOND = np.uint32(1 << 31)  # marks the ids of the second side
 UNSPELLED = b"\xff" * 4       # no id: the tokens of a word do not spell it
 NONE = np.zeros(0, np.uint32)
@@ -225,7 +225,7 @@ BLOCK = ("block long, ids array<long>, counts binary, digests array<string>, win
 
 
 def align_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """All texts, tokenised and aligned, in blocks of about five million characters."""
+    """All texts, tokenised and aligned, in blocks of about two million characters."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_side, piece_side = tokenizers(byte_file, piece_file)
