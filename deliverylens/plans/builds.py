@@ -237,6 +237,37 @@ def build_duration_quantiles(t: dict, accuracy: int = 10_000) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def ci_concurrency(t: dict) -> DataFrame:
+    """Most builds that ran at once, and build hours, per CI organisation and UTC day.
+
+    Builds are cut at midnight. Starts and ends are summed up per instant first, so
+    only the instants of one organisation and day are put in order.
+    """
+    owner = t["cicd_pipeline"].groupBy(F.col("id").alias("pipeline")).agg(F.max("organization").alias("organization"))
+    builds = t["cicd_build"].where("endedAt > startedAt").select(
+        "pipeline", F.unix_micros("startedAt").alias("start"), F.unix_micros("endedAt").alias("end")).join(owner, "pipeline", "left")
+    days = builds.select("organization", "start", "end", F.explode(
+        F.sequence(F.expr(f"cast(floor(start / {DAY_MICROS}) as int)"), F.expr(f"cast(floor((end - 1) / {DAY_MICROS}) as int)"))).alias("day"))
+    midnight = F.col("day").cast("long") * DAY_MICROS
+    parts = days.select("organization", "day", F.greatest("start", midnight).alias("start"), F.least("end", midnight + DAY_MICROS).alias("end"))
+    changes = parts.select("organization", "day", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("ran")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("ran")))).alias("x"))
+    instants = changes.groupBy("organization", "day", F.col("x.at").alias("at")).agg(
+        F.sum("x.change").alias("change"), F.sum("x.ran").alias("ran"))
+    running = F.sum("change").over(Window.partitionBy("organization", "day").orderBy("at"))
+    return instants.withColumn("running", running).groupBy("organization", "day").agg(
+        F.max("running").alias("peak"), (F.sum("ran") / 3_600_000_000).alias("build_hours")).select(
+        "organization", F.date_from_unix_date("day").alias("day"), "peak", "build_hours")
+
+
+def run_ci_concurrency(spark: SparkSession, root: str):
+    return ci_concurrency(read_tables(spark, root, "cicd_build", "cicd_pipeline"))
+
+
 # ---- jobs over a folder of tables -------------------------------------------
 
 _BUILD_TABLES = ("cicd_build", "cicd_pipeline")

@@ -114,3 +114,16 @@ ordered AS (
   FROM cicd_build b JOIN busiest USING (pipeline))
 SELECT position::BIGINT AS position, id, uid, createdAt, statusCategory FROM ordered WHERE position <= 50
 """
+
+BUILDS_AT_ONCE_PER_ORGANIZATION_DAY_SQL = """
+WITH b AS (SELECT (SELECT max(organization) FROM cicd_pipeline p WHERE p.id = b.pipeline) AS org, startedAt AS s, endedAt AS e
+           FROM cicd_build b WHERE endedAt > startedAt),
+d AS (SELECT org, s, e, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM b),
+c AS (SELECT org, day, greatest(s, day) AS f, least(e, day + INTERVAL 1 DAY) AS t FROM d),
+n AS (SELECT x.org, x.day, x.f, count(*) AS running
+      FROM (SELECT DISTINCT org, day, f FROM c) x JOIN c y ON x.org IS NOT DISTINCT FROM y.org AND x.day = y.day AND y.f <= x.f AND y.t > x.f
+      GROUP BY ALL),
+h AS (SELECT org, day, sum(epoch_us(t) - epoch_us(f)) / 3600000000.0 AS hours FROM c GROUP BY ALL)
+SELECT n.org AS organization, CAST(n.day AS DATE) AS day, max(running) AS peak, CAST(any_value(hours) AS DOUBLE) AS build_hours
+FROM n JOIN h ON n.org IS NOT DISTINCT FROM h.org AND n.day = h.day GROUP BY n.org, n.day
+"""

@@ -21,6 +21,7 @@ CASES = [
     (B.run_build_aggregate_by_job, S.BUILD_STATS_PER_PIPELINE_SQL),
     (B.run_builds_with_parent_job, S.BUILDS_WITH_PIPELINE_COLUMNS_SQL),
     (B.run_builds_with_failed_steps, S.BUILDS_WITH_FAILED_STEPS_SQL),
+    (B.run_ci_concurrency, S.BUILDS_AT_ONCE_PER_ORGANIZATION_DAY_SQL),
     (B.run_recent_builds_page, S.BUSIEST_PIPELINE_FIRST_PAGE_SQL),
 ]
 
