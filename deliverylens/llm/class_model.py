@@ -4,13 +4,13 @@ A text's probability is the product, over its words, of the probability of the
 word's class after the class before it and of the word within its class. The
 classes come from exchange clustering: starting from classes by frequency, each
 word moves to the class that makes its neighbours in the corpus most likely,
-round after round.
+round after round, for as long as the corpus becomes more likely.
 
-Frequent words move on their own. The many rarer ones move in groups that share
-an ending, so that every word, seen or not, has a class. All counts cover the
-whole training part of the corpus. The driver holds the frequent words and
-tables of units by classes, whose sizes are parameters; counts of all other
-words stay in a table that is joined to the texts.
+Every word that occurs often enough has a class of its own choice, however large
+the corpus. The most frequent words, whose number is a parameter, are clustered in
+rounds and held in memory. For all others a table counts the classes of their
+neighbours, from which each chooses its class; that table is joined to the texts.
+Only words that are rarer still, or unseen, share the class of their ending.
 """
 
 from __future__ import annotations
@@ -34,17 +34,26 @@ BLOCKS = 32
 
 @dataclass(frozen=True)
 class Sizes:
-    """Bounds of what the driver holds."""
+    """What the model holds in memory, and from which count on a word has a class of its own."""
 
-    known_words: int = 200_000  # their counts are looked up in memory
-    own_units: int = 8_192      # of these, so many are clustered one by one
-    endings: int = 1_024        # groups of the other words
+    words: int = 60_000    # held in memory and clustered in rounds; with the endings below 65,536
+    endings: int = 1_024   # groups of words that are rare or unseen
+    own_count: int = 5     # words outside memory choose a class if they occur so often
     classes: int = 48
     rounds: int = 6
 
     @property
     def units(self) -> int:
-        return 1 + self.own_units + self.endings
+        return 1 + self.words + self.endings
+
+
+@dataclass(frozen=True)
+class Clusters:
+    """Classes of the units, of the words outside memory (word, n, class), and the likelihood after each round."""
+
+    units: np.ndarray
+    others: DataFrame
+    likelihoods: list[float]
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -72,49 +81,54 @@ def count_words(texts: DataFrame, flush_at: int = 1_000_000) -> DataFrame:
 
 
 class Lexicon(dict):
-    """Word to rank among the known words; any other word gives -1 minus its unit."""
+    """Word to unit; a word outside memory gives the unit of its ending."""
 
     def __init__(self, words: list[bytes], sizes: Sizes):
-        super().__init__(zip(words, range(len(words))))
+        super().__init__(zip(words, range(1, len(words) + 1)))
         self.sizes = sizes
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - ending_unit(word, self.sizes)
+        return ending_unit(word, self.sizes)
 
 
 def ending_unit(word: bytes, sizes: Sizes) -> int:
-    return 1 + sizes.own_units + zlib.crc32(word[-2:]) % sizes.endings
+    return 1 + sizes.words + zlib.crc32(word[-2:]) % sizes.endings
 
 
-def encode_texts(docs: DataFrame, words: list[bytes], counts: np.ndarray, sizes: Sizes) -> DataFrame:
-    """Each text as its units, with what the known words add to the score and the list of the other words."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, counts))
+def encode_texts(docs: DataFrame, words: list[bytes], sizes: Sizes) -> DataFrame:
+    """Each text as its units (unsigned 16-bit), with the list of its words outside memory."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = shared.value
-        lexicon, row = Lexicon(words, sizes), TaskContext.get().partitionId() << 36
-        units = np.array([1 + n if n < sizes.own_units else ending_unit(w, sizes) for n, w in enumerate(words)], np.int64)
-        logs = np.log10(counts + 1.0)
+        lexicon, row = Lexicon(shared.value, sizes), TaskContext.get().partitionId() << 36
         for batch in batches:
             for start in range(0, len(batch), 1024):
-                part, columns = batch.slice(start, 1024), [[] for _ in range(6)]
+                part, encoded, others = batch.slice(start, 1024), [], []
                 for text in part.column("text"):
                     found = text_words(text.as_py())
-                    ranks = np.fromiter(map(lexicon.__getitem__, found), np.int64, len(found))
-                    known = ranks >= 0
-                    own = np.empty(len(found), np.uint16)
-                    own[known], own[~known] = units[ranks[known]], -1 - ranks[~known]
-                    for column, value in zip(columns, (row, len(found), int(known.sum()), float(logs[ranks[known]].sum()),
-                                                       own.tobytes(), [found[n] for n in np.flatnonzero(~known)])):
-                        column.append(value)
-                    row += 1
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
+                    units = np.fromiter(map(lexicon.__getitem__, found), np.uint16, len(found))
+                    encoded.append(units.tobytes())
+                    others.append([found[n] for n in np.flatnonzero(units > sizes.words)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                    ["doc_id", "held_out", "row", "words", "known", "logs", "units", "others"])
+                    [part.column("doc_id"), part.column("held_out"), pa.array(range(row, row + len(part)), pa.int64()),
+                     pa.array(encoded, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
+                    ["doc_id", "held_out", "row", "units", "others"])
+                row += len(part)
+
+    return docs.mapInArrow(encode, "doc_id long, held_out boolean, row long, units binary, others array<binary>")
 
-    return docs.mapInArrow(encode, "doc_id long, held_out boolean, row long, words long, known long, logs double, "
-                                   "units binary, others array<binary>")
+
+def unit_runs(texts: pa.Array, most: int = 1 << 21) -> Iterator[np.ndarray]:
+    """The units of many texts in a row, each text between end marks; about ``most`` units at a time."""
+    run, size = [], 0
+    for units in texts.to_pylist():
+        run.append(units)
+        size += len(units) // 2 + 1
+        if size >= most:
+            yield np.frombuffer(b"\0\0" + b"\0\0".join(run) + b"\0\0", np.uint16)
+            run, size = [], 0
+    if run:
+        yield np.frombuffer(b"\0\0" + b"\0\0".join(run) + b"\0\0", np.uint16)
 
 
 def neighbour_counts(texts: DataFrame, classes: np.ndarray, sizes: Sizes) -> np.ndarray:
@@ -125,30 +139,28 @@ def neighbour_counts(texts: DataFrame, classes: np.ndarray, sizes: Sizes) -> np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCKS * per_block, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                raw = b"\0\0" + b"\0\0".join(batch.column("units").slice(start, 512).to_pylist()) + b"\0\0"
-                units = np.frombuffer(raw, np.uint16).astype(np.int64)
-                kinds = classes[units]
-                total += np.bincount(units[1:] * cells + kinds[:-1], minlength=len(total))
-                total += np.bincount(units[:-1] * cells + sizes.classes + kinds[1:], minlength=len(total))
-        blocks = total.reshape(BLOCKS, per_block)
-        used = [(n, np.flatnonzero(b)) for n, b in enumerate(blocks)]
+            for units in unit_runs(batch.column("units")):
+                kinds, cell = classes[units], units.astype(np.int64) * cells
+                total += np.bincount(cell[1:] + kinds[:-1], minlength=len(total))
+                total += np.bincount(cell[:-1] + (kinds[1:] + sizes.classes), minlength=len(total))
+        used = [(n, np.flatnonzero(b)) for n, b in enumerate(total.reshape(BLOCKS, per_block))]
         yield pa.RecordBatch.from_arrays(
             [pa.array([n for n, _ in used], pa.int32()), pa.array([at.astype(np.uint32).tobytes() for _, at in used]),
-             pa.array([blocks[n][at].tobytes() for n, at in used])], ["block", "cells", "counts"])
+             pa.array([total[n * per_block + at].tobytes() for n, at in used])], ["block", "cells", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, at, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums.setdefault(block, np.zeros(per_block, np.int64))[np.frombuffer(at, np.uint32)] += np.frombuffer(counts, np.int64)
+            for block, at, counts in zip(*batch.columns):
+                sums.setdefault(block.as_py(), np.zeros(per_block, np.int64))[
+                    np.frombuffer(at.as_buffer(), np.uint32)] += np.frombuffer(counts.as_buffer(), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                                          ["block", "counts"])
 
     merged = texts.select("units").mapInArrow(count, "block int, cells binary, counts binary").repartition(
         BLOCKS, "block").mapInArrow(merge, "block int, counts binary")
     total = np.zeros((BLOCKS, per_block), np.int64)
-    for row in merged.collect():
+    for row in merged.toLocalIterator():
         total[row.block] = np.frombuffer(row.counts, np.int64)
     return total.reshape(-1, 2, sizes.classes)[:sizes.units]
 
@@ -166,16 +178,76 @@ def smoothed(bigrams: np.ndarray, weight: float = 2.0) -> np.ndarray:
     return (bigrams + weight * share) / (bigrams.sum(1, keepdims=True) + weight)
 
 
-def exchange(counts: np.ndarray, classes: np.ndarray, sizes: Sizes) -> np.ndarray:
-    """Move every unit but the end to the class under which its neighbours are most likely."""
-    bigrams = transitions(counts, classes, sizes)
+def likelihood(bigrams: np.ndarray) -> float:
+    """Log-likelihood of the corpus under its classes, up to a part that no choice of classes changes."""
+    part = lambda n: float((n * np.log(np.maximum(n, 1))).sum())
+    return part(bigrams) - part(bigrams.sum(0)) - part(bigrams.sum(1))
+
+
+def class_gains(bigrams: np.ndarray) -> np.ndarray:
+    """What one neighbour adds to the likelihood of a word in each class but the end's.
+
+    One row for each class before the word, then one for each class after it.
+    """
     follow = np.log(smoothed(bigrams))
-    size = np.log(bigrams.sum(0) + 1)
-    gain = counts[:, 0] @ follow + counts[:, 1] @ follow.T - counts[:, 0].sum(1, keepdims=True) * size
-    gain[:, END] = -np.inf
-    moved = gain.argmax(1)
-    moved[0] = END
-    return np.where(counts.any((1, 2)), moved, classes)
+    return np.vstack([follow - np.log(bigrams.sum(0) + 1), follow.T])[:, 1:]
+
+
+def cluster_units(training: DataFrame, sizes: Sizes) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Classes of all units, counts of class pairs, and the likelihood after each round, which never falls.
+
+    All units move at once, so a round can overshoot; then the classes before it stand.
+    """
+    classes = (1 + np.arange(sizes.units) % (sizes.classes - 1)).astype(np.uint8)
+    classes[0] = END
+    kept, values = None, []
+    for _ in range(sizes.rounds + 1):
+        counts = neighbour_counts(training, classes, sizes)
+        bigrams = transitions(counts, classes, sizes)
+        value = likelihood(bigrams)
+        if kept and value <= values[-1]:
+            break
+        kept = classes, bigrams
+        values.append(value)
+        moved = 1 + (counts.reshape(sizes.units, -1) @ class_gains(bigrams)).argmax(1)
+        moved[0] = END
+        classes = np.where(counts.any((1, 2)), moved, classes).astype(np.uint8)
+    return *kept, values
+
+
+def cluster_others(training: DataFrame, classes: np.ndarray, bigrams: np.ndarray, sizes: Sizes) -> DataFrame:
+    """(word, n, class) of the words outside memory, each in the class that suits the classes of its neighbours best."""
+    gains = class_gains(bigrams)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, start = batch.column("others").flatten(), 0
+            for units in unit_runs(batch.column("units")):
+                at, kinds = np.flatnonzero(units > sizes.words), classes[units]
+                found = words.slice(start, len(at))
+                start += len(at)
+                yield from pa.table({"word": pa.chunked_array([found, found]), "cell": np.concatenate(
+                    [kinds[at - 1], kinds[at + 1] + sizes.classes]).astype(np.int16)}).group_by(["word", "cell"]).aggregate(
+                        [([], "count_all")]).select(["word", "cell", "count_all"]).rename_columns(["word", "cell", "n"]).to_batches()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                cells = part.column("cells")
+                word = np.repeat(np.arange(len(part)), cells.value_lengths().to_numpy())
+                cell, n = (c.to_numpy() for c in cells.flatten().flatten())
+                counts = np.zeros((len(part), 2 * sizes.classes))
+                counts[word, cell] = n
+                total = counts[:, :sizes.classes].sum(1).astype(np.int64)
+                ending = classes[[ending_unit(w, sizes) for w in part.column("word").to_pylist()]]
+                own = np.where(total >= sizes.own_count, 1 + (counts @ gains).argmax(1), ending)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(total), pa.array(own, pa.int16())], ["word", "n", "class"])
+
+    # Dealt by word once; both groupings keep to that.
+    return training.select("units", "others").mapInArrow(neighbours, "word binary, cell short, n long").repartition("word").groupBy(
+        "word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(choose, "word binary, n long, class short")
 
 
 def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
@@ -192,6 +264,59 @@ def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.nd
     return found.column("word").to_pylist(), found.column("n").to_numpy()
 
 
+def class_paths(texts: DataFrame, clusters: Clusters, counts: np.ndarray, sizes: Sizes) -> DataFrame:
+    """Each text as the classes of its words, with its number of known words and their part of the score."""
+    classes = clusters.units
+    logs = np.zeros(sizes.units)
+    logs[1:len(counts) + 1] = np.log10(counts + 1.0)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[] for _ in range(3)]
+            for text, found in zip(batch.column("units"), batch.column("found")):
+                units = np.frombuffer(text.as_buffer(), np.uint16)
+                path, total, other = classes[units], logs[units].sum(), units > sizes.words
+                known = len(units) - int(other.sum())
+                if found.is_valid:
+                    at, n, own = (c.to_numpy() for c in found.values.flatten())
+                    path[np.flatnonzero(other)[at]] = own
+                    total, known = total + np.log10(n + 1.0).sum(), known + len(at)
+                for column, value in zip(columns, (known, float(total), path.tobytes())):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns)],
+                                             ["doc_id", "held_out", "known", "logs", "path"])
+
+    found = texts.select("row", F.posexplode("others").alias("at", "word")).join(clusters.others, "word").groupBy("row").agg(
+        F.collect_list(F.struct("at", "n", "class")).alias("found"))
+    return texts.drop("others").join(found, "row", "left").select("doc_id", "held_out", "units", "found").mapInArrow(
+        follow, "doc_id long, held_out boolean, known long, logs double, path binary")
+
+
+def path_transitions(paths: DataFrame, sizes: Sizes) -> np.ndarray:
+    """Counts of class pairs over all texts; row: before, column: after."""
+    cells = sizes.classes ** 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in batches:
+            for path in batch.column("path"):
+                kinds = np.frombuffer(b"\0" + path.as_py() + b"\0", np.uint8).astype(np.int64)
+                total += np.bincount(kinds[:-1] * sizes.classes + kinds[1:], minlength=cells)
+        yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int32()), pa.array(total)], ["cell", "n"])
+
+    total = np.zeros(cells)
+    for row in paths.select("path").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        total[row.cell] = row.n
+    return total.reshape(sizes.classes, sizes.classes)
+
+
+def cluster_words(training: DataFrame, sizes: Sizes) -> Clusters:
+    """Choose the classes of all words of encoded texts."""
+    classes, bigrams, values = cluster_units(training, sizes)
+    others, _ = materialise(cluster_others(training, classes, bigrams, sizes), "word-classes")
+    return Clusters(classes, others, values)
+
+
 def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     """Score all texts by a class model of those not held out.
 
@@ -206,53 +331,38 @@ def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
         F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
     vocabulary, _ = materialise(count_words(keyed.where("not held_out")), "word-counts")
-    words, counts = frequent_words(vocabulary, sizes.known_words)
-    texts, _ = materialise(encode_texts(keyed, words, counts, sizes), "encoded-texts")
-    training = texts.where("not held_out")
-
-    classes = 1 + np.arange(sizes.units) % (sizes.classes - 1)
-    classes[0] = END
-    for _ in range(sizes.rounds):
-        classes = exchange(neighbour_counts(training, classes, sizes), classes, sizes)
-    bigrams = transitions(neighbour_counts(training, classes, sizes), classes, sizes)
-
-    # Words and tokens of each class; the end mark is a word of its own class.
-    totals = vocabulary.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    ends = training.count()
-    kinds = np.bincount(np.arange(1, min(len(words), sizes.own_units) + 1), minlength=sizes.units)
-    rest = F.expr(f"{1 + sizes.own_units} + crc32(substring(word, -2, 2)) % {sizes.endings}")
-    own = set(words[:sizes.own_units])
-    for row in vocabulary.groupBy(rest.cast("int").alias("unit")).agg(F.count("*").alias("kinds")).collect():
-        kinds[row.unit] = row.kinds
-    for word in own:
-        kinds[ending_unit(word, sizes)] -= 1
-    kinds[0] = min(ends, 1)
-    class_kinds = np.bincount(classes, kinds, sizes.classes)
-    within = np.log10(bigrams.sum(0) + class_kinds + 1)
-    step = np.log10(smoothed(bigrams)) - within
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, counts = frequent_words(vocabulary, sizes.words)
+    texts, _ = materialise(encode_texts(keyed, words, sizes), "encoded-texts")
+    clusters = cluster_words(texts.where("not held_out"), sizes)
+    paths, _ = materialise(class_paths(texts, clusters, counts, sizes), "class-paths")
+    bigrams = path_transitions(paths.where("not held_out"), sizes)
+
+    # Distinct words of each class; the end mark is a word of its own class.
+    ends = int(bigrams[:, END].sum())
+    kinds = np.bincount(clusters.units[1:len(words) + 1], minlength=sizes.classes)
+    kinds[END] = min(ends, 1)
+    for row in clusters.others.groupBy("class").count().collect():
+        kinds[row["class"]] += row["count"]
+    step = np.log10(smoothed(bigrams)) - np.log10(bigrams.sum(0) + kinds + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moves = []
-            for units in batch.column("units").to_pylist():
-                path = classes[np.frombuffer(b"\0\0" + units + b"\0\0", np.uint16)]
-                moves.append(float(step[path[:-1], path[1:]].sum()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "held_out", "row", "words", "known", "logs")),
-                                              pa.array(moves, pa.float64())],
-                                             ["doc_id", "held_out", "row", "words", "known", "logs", "moves"])
-
-    followed = texts.select("doc_id", "held_out", "row", "words", "known", "logs", "units").mapInArrow(
-        follow, "doc_id long, held_out boolean, row long, words long, known long, logs double, moves double")
-    others = texts.select("row", F.explode("others").alias("word")).join(vocabulary, "word").groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1))
-    everything = int(totals.n) + ends
-    size = everything + int(totals.kinds) + min(ends, 1) + 1
-    return followed.join(others, "row", "left").select(
-        "doc_id", "held_out", (F.col("words") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("more_known", F.lit(0)) + min(ends, 1)).cast("long").alias("n_known"),
+            tokens, moves = [], []
+            for path in batch.column("path"):
+                kinds = np.frombuffer(b"\0" + path.as_py() + b"\0", np.uint8)
+                tokens.append(len(kinds) - 1)
+                moves.append(float(step[kinds[:-1], kinds[1:]].sum()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "held_out", "known", "logs")),
+                                              pa.array(tokens, pa.int64()), pa.array(moves, pa.float64())],
+                                             ["doc_id", "held_out", "known", "logs", "n_tokens", "moves"])
+
+    everything = int(bigrams.sum())
+    size = everything + int(kinds.sum()) + 1
+    logs = F.col("logs") + float(np.log10(ends + 1))
+    return paths.mapInArrow(score, "doc_id long, held_out boolean, known long, logs double, n_tokens long, moves double").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + min(ends, 1)).alias("n_known"),
         F.lit(everything).cast("long").alias("train_tokens"),
-        (logs - (F.col("words") + 1) * float(np.log10(size))).alias("base_score"), (logs + F.col("moves")).alias("score"))
+        (logs - F.col("n_tokens") * float(np.log10(size))).alias("base_score"), (logs + F.col("moves")).alias("score"))
 
 
 def run_class_model(spark: SparkSession, folder: str) -> DataFrame:

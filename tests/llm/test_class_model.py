@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 
-from deliverylens.llm.class_model import Sizes, score_texts
+from deliverylens.llm.class_model import (
+    Sizes, cluster_words, count_words, encode_texts, ending_unit, frequent_words, score_texts)
+from deliverylens.sources.tables import materialise
 
-SMALL = Sizes(known_words=40, own_units=12, endings=16, classes=6, rounds=5)
+SMALL = Sizes(words=40, endings=16, own_count=3, classes=6, rounds=5)
 
 
 def held_out(doc):
@@ -31,21 +33,63 @@ def test_base_scores_match_plain_counting(spark):
     assert all(r.score < 0 for r in got)
 
 
-def test_probabilities_of_the_next_word_sum_to_one(spark):
-    """One-word texts over the whole vocabulary, with one unseen word for each class, all followed by the end."""
+def test_scores_match_a_plain_class_model(spark):
+    """Scores computed word by word from the chosen classes, for words in memory, outside it, rare and unseen."""
     rng = random.Random(5)
-    words = [a + b for a in "abcdefg" for b in "xyz"]
-    train = [(i, " ".join(rng.choices(words, k=20))) for i in range(60) if not held_out(i)]
-    free = [i for i in range(1000, 4000) if held_out(i)]
-    probes = list(zip(free, words))
-    got = score_texts(spark.createDataFrame(train + probes, "doc_id long, text string"), SMALL).collect()
-    seen = sum(10 ** r.score for r in got if r.doc_id >= 1000)
-    assert seen < 1
+    names = [a + b for a in "abcdefghij" for b in "uvwxyz"]
+    rows = [(i, " ".join(rng.choices(names, range(len(names), 0, -1), k=rng.randrange(1, 30)))) for i in range(150)]
+    rows += [(i, "never seen " + names[0]) for i in range(150, 170)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    train = [t.split() for d, t in rows if not held_out(d)]
+    words, _ = frequent_words(count_words(docs.where(docs.doc_id.isin([d for d, _ in rows if not held_out(d)]))), SMALL.words)
+    encoded, _ = materialise(encode_texts(docs.selectExpr("*", "crc32(string(doc_id)) % 7 = 2 held_out"), words, SMALL), "test")
+    clusters = cluster_words(encoded.where("not held_out"), SMALL)
+    own = {w.decode(): int(clusters.units[n]) for n, w in enumerate(words, 1)}
+    others = {r.word.decode(): (r.n, r["class"]) for r in clusters.others.collect()}
+    assert not own.keys() & others.keys()
+    counts = Counter(w for t in train for w in t)
+    assert {w: n for w, (n, _) in others.items()} == {w: n for w, n in counts.items() if w not in own}
+    kind = lambda w: own[w] if w in own else others[w][1] if w in others else int(clusters.units[ending_unit(w.encode(), SMALL)])
+
+    path = lambda t: [0, *map(kind, t), 0]
+    pairs = Counter(p for t in train for p in zip(path(t), path(t)[1:]))
+    before, after, total = Counter(), Counter(), sum(pairs.values())
+    for (a, b), n in pairs.items():
+        before[a] += n
+        after[b] += n
+    kinds = Counter(map(kind, counts)) + Counter([0])
+
+    def chance(a, b, n):
+        share = (after[b] + 1) / (total + SMALL.classes)
+        return (pairs[a, b] + 2 * share) / (before[a] + 2) * (n + 1) / (after[b] + kinds[b] + 1)
+
+    want = {d: sum(math.log10(chance(a, b, n)) for a, b, n in zip(
+        path(t.split()), path(t.split())[1:], [*(counts[w] for w in t.split()), len(train)])) for d, t in rows}
+    got = {r.doc_id: r.score for r in score_texts(docs, SMALL).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=1e-9) for d in want)
+    assert sum(chance(0, b, n) for b, n in [(kind(w), n) for w, n in counts.items()] + [(0, len(train))]) < 1
+
+
+def test_words_outside_memory_find_the_class_of_their_like(spark):
+    """Two kinds of words take turns. Words beyond those in memory join their kind, and rounds never lower the likelihood."""
+    rng = random.Random(7)
+    left, right = [f"l{i}x" for i in range(40)], [f"r{i}x" for i in range(40)]
+    weights = [60] * 10 + [5] * 30
+    rows = [(" ".join(w for _ in range(10) for w in (rng.choices(left, weights)[0], rng.choices(right, weights)[0])), i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long").selectExpr("*", "false held_out")
+    sizes = Sizes(words=20, endings=4, own_count=5, classes=3, rounds=8)
+    words, _ = frequent_words(count_words(docs), sizes.words)
+    clusters = cluster_words(encode_texts(docs, words, sizes), sizes)
+    assert clusters.likelihoods == sorted(clusters.likelihoods) and len(clusters.likelihoods) > 1
+    found = {r.word[:1]: set() for r in clusters.others.collect()}
+    for r in clusters.others.collect():
+        found[r.word[:1]].add(r["class"])
+    assert len(found) == 2 and all(len(c) == 1 for c in found.values()) and found[b"l"] != found[b"r"]
 
 
 def test_classes_beat_single_words_on_held_out_texts(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    got = [r for r in score_texts(docs, Sizes(20_000, 2_000, 256, 24, 6)).collect() if r.held_out]
+    got = [r for r in score_texts(docs, Sizes(words=2_000, endings=256, classes=24)).collect() if r.held_out]
     assert len(got) > 80
     assert sum(r.score for r in got) > 0.97 * sum(r.base_score for r in got)
     assert np.mean([r.score > r.base_score for r in got if r.n_tokens > 50]) > 0.95
