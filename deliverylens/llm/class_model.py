@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from deliverylens.sources.tables import materialise, read_table
 
 END = 0  # unit and class of the mark that closes each text
-BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -134,32 +133,33 @@ def unit_runs(texts: pa.Array, most: int = 1 << 21) -> Iterator[np.ndarray]:
 def neighbour_counts(texts: DataFrame, classes: np.ndarray, sizes: Sizes) -> np.ndarray:
     """How often each unit follows and precedes each class: an array (units, 2, classes)."""
     cells = 2 * sizes.classes
-    per_block = -(-sizes.units // BLOCKS) * cells
+    per_block = 65_536 // cells * cells  # a place within a block fits in 16 bits
+    blocks = -(-sizes.units * cells // per_block)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BLOCKS * per_block, np.int64)
+        total = np.zeros(blocks * per_block, np.int64)
         for batch in batches:
             for units in unit_runs(batch.column("units")):
                 kinds, cell = classes[units], units.astype(np.int64) * cells
                 total += np.bincount(cell[1:] + kinds[:-1], minlength=len(total))
                 total += np.bincount(cell[:-1] + (kinds[1:] + sizes.classes), minlength=len(total))
-        used = [(n, np.flatnonzero(b)) for n, b in enumerate(total.reshape(BLOCKS, per_block))]
+        used = [(n, np.flatnonzero(b)) for n, b in enumerate(total.reshape(blocks, per_block))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([n for n, _ in used], pa.int32()), pa.array([at.astype(np.uint32).tobytes() for _, at in used]),
-             pa.array([total[n * per_block + at].tobytes() for n, at in used])], ["block", "cells", "counts"])
+            [pa.array([n for n, _ in used], pa.int32()), pa.array([at.astype(np.uint16).tobytes() for _, at in used]),
+             pa.array([total[n * per_block + at].astype(np.uint32).tobytes() for n, at in used])], ["block", "cells", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, at, counts in zip(*batch.columns):
                 sums.setdefault(block.as_py(), np.zeros(per_block, np.int64))[
-                    np.frombuffer(at.as_buffer(), np.uint32)] += np.frombuffer(counts.as_buffer(), np.int64)
+                    np.frombuffer(at.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                                          ["block", "counts"])
 
     merged = texts.select("units").mapInArrow(count, "block int, cells binary, counts binary").repartition(
-        BLOCKS, "block").mapInArrow(merge, "block int, counts binary")
-    total = np.zeros((BLOCKS, per_block), np.int64)
+        blocks, "block").mapInArrow(merge, "block int, counts binary")
+    total = np.zeros((blocks, per_block), np.int64)
     for row in merged.toLocalIterator():
         total[row.block] = np.frombuffer(row.counts, np.int64)
     return total.reshape(-1, 2, sizes.classes)[:sizes.units]
@@ -226,28 +226,29 @@ def cluster_others(training: DataFrame, classes: np.ndarray, bigrams: np.ndarray
                 at, kinds = np.flatnonzero(units > sizes.words), classes[units]
                 found = words.slice(start, len(at))
                 start += len(at)
-                yield from pa.table({"word": pa.chunked_array([found, found]), "cell": np.concatenate(
-                    [kinds[at - 1], kinds[at + 1] + sizes.classes]).astype(np.int16)}).group_by(["word", "cell"]).aggregate(
-                        [([], "count_all")]).select(["word", "cell", "count_all"]).rename_columns(["word", "cell", "n"]).to_batches()
+                pair = kinds[at - 1].astype(np.int16) * sizes.classes + kinds[at + 1]
+                yield from pa.table({"word": found, "pair": pair}).group_by(["word", "pair"]).aggregate(
+                    [([], "count_all")]).select(["word", "pair", "count_all"]).rename_columns(["word", "pair", "n"]).to_batches()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
-                cells = part.column("cells")
-                word = np.repeat(np.arange(len(part)), cells.value_lengths().to_numpy())
-                cell, n = (c.to_numpy() for c in cells.flatten().flatten())
+                pairs = part.column("pairs")
+                word = np.repeat(np.arange(len(part)), pairs.value_lengths().to_numpy())
+                pair, n = (c.to_numpy() for c in pairs.flatten().flatten())
                 counts = np.zeros((len(part), 2 * sizes.classes))
-                counts[word, cell] = n
+                np.add.at(counts, (word, pair // sizes.classes), n)
+                np.add.at(counts, (word, sizes.classes + pair % sizes.classes), n)
                 total = counts[:, :sizes.classes].sum(1).astype(np.int64)
                 ending = classes[[ending_unit(w, sizes) for w in part.column("word").to_pylist()]]
                 own = np.where(total >= sizes.own_count, 1 + (counts @ gains).argmax(1), ending)
                 yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(total), pa.array(own, pa.int16())], ["word", "n", "class"])
 
     # Dealt by word once; both groupings keep to that.
-    return training.select("units", "others").mapInArrow(neighbours, "word binary, cell short, n long").repartition("word").groupBy(
-        "word", "cell").agg(F.sum("n").alias("n")).groupBy("word").agg(
-        F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(choose, "word binary, n long, class short")
+    return training.select("units", "others").mapInArrow(neighbours, "word binary, pair short, n long").repartition("word").groupBy(
+        "word", "pair").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list(F.struct("pair", "n")).alias("pairs")).mapInArrow(choose, "word binary, n long, class short")
 
 
 def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
