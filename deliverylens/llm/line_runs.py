@@ -11,8 +11,9 @@ many words lie side by side in the suffix array, and their longest common prefix
 spans the run: such an interval is found by the two ranks that cover the run's
 lines. In each interval the first occurrence stays and the later ones are
 deleted. A line is thus deleted exactly if it lies in a run of at least
-``min_words`` words that also starts at an earlier position, in order of
-document id and line.
+``min_words`` words whose first occurrence, in order of document id and line,
+ends before the run starts. Runs that overlap their own first occurrence, as in
+a text of two alternating lines, stay, so the first occurrence stays whole.
 
 All steps are joins and partial aggregates on suffixes of repeated lines; text
 is read once for the line ids and once for the result.
@@ -86,7 +87,7 @@ def _shortest_runs(suffixes: DataFrame, min_words: int) -> DataFrame:
 
 
 def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
-    """(owner, text_key, at, lines): runs of at least ``min_words`` words that occurred at an earlier position."""
+    """(owner, text_key, at, lines): runs of at least ``min_words`` words that start after their first occurrence ends."""
     repeated = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     suffixes, _ = materialise(lines.join(repeated, "line").select(*OWNER, "at", F.col("line").alias("rank"), "words"),
                               "line-suffixes")
@@ -105,7 +106,8 @@ def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
                       [*OWNER, "tail_at", "level"])
     place = F.struct(*OWNER, "at")
     first = named.groupBy("lines", "head", "tail").agg(F.min(place).alias("first"))
-    return named.join(first, ["lines", "head", "tail"]).where(place > F.col("first")).select(*OWNER, "at", "lines")
+    ended = F.struct(*[F.col(f"first.{c}") for c in OWNER], (F.col("first.at") + F.col("lines") - 1).alias("at"))
+    return named.join(first, ["lines", "head", "tail"]).where(place > ended).select(*OWNER, "at", "lines")
 
 
 def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -3,19 +3,22 @@
 The text itself is the first layer. A worklist unwraps what a layer holds in
 URL escapes, Unicode escapes or base64 (with gzip or zlib data inside), scans
 each decoded layer for the same patterns and unwraps it in turn, until nothing
-new comes out. Every layer maps its characters to the text it came from, so a
+new comes out. Only one chain of layers, each inside the one before, is in memory
+at a time, and compressed data is read in windows. Every layer maps its characters to the text it came from, so a
 finding is reported where its encoded form stands in the original text.
 """
 
 from __future__ import annotations
 
 import binascii
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +42,10 @@ COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 ESCAPED_BYTE = 3  # characters for each byte, in %41 as in \u0041
-#: Decompressed data is scanned in windows of this many bytes, which overlap.
-WINDOW, OVERLAP = 1 << 24, 1 << 12
+#: Decompressed data is scanned in windows of this many bytes, which overlap. A run of encoded text that
+#: reaches the end of a window starts the next one, unless it is longer than a window itself.
+WINDOW, OVERLAP = 1 << 22, 1 << 12
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\ \t\r\n"
 
 
 @dataclass
@@ -97,8 +102,10 @@ def _inflated(data: bytes | memoryview) -> Iterator[str]:
         while data and not stream.eof:
             piece = stream.decompress(data, WINDOW)
             data = stream.unconsumed_tail
-            yield (tail + piece).decode("utf-8", "replace")
-            tail = piece[-OVERLAP:]
+            window = tail + piece
+            yield window.decode("utf-8", "replace")
+            start = min(len(window.rstrip(ENCODED)), len(window) - OVERLAP)
+            tail = window[max(start, len(window) - WINDOW, 0):]
     except zlib.error:
         return
 
@@ -112,7 +119,7 @@ def _from_base64(layer: Layer, match: re.Match) -> Iterator[Layer]:
     places = range(match.start(), match.start() + len(run))
     if len(digits) < len(run):
         gaps = [match.start(), *(edge + match.start() for gap in NO_DIGIT.finditer(run) for edge in gap.span()), places.stop]
-        places = [place for start, end in zip(gaps[::2], gaps[1::2]) for place in range(start, end)]
+        places = np.concatenate([np.arange(start, end) for start, end in zip(gaps[::2], gaps[1::2])])
     digits = digits.translate({45: 43, 95: 47})
     for first in range(4):
         yield from _decoded(layer, digits[first:], places[first:], match.end())
@@ -126,11 +133,11 @@ def _decoded(layer: Layer, digits: str, places: Sequence[int], end: int) -> Iter
 
     def original(start: int, end: int) -> tuple[int, int]:
         before, upto = (len(text[:n].encode("utf-8", "surrogateescape")) for n in (start, end))
-        return layer.original(places[before * 4 // 3], places[-(-upto * 4 // 3) - 1] + 1)
+        return layer.original(int(places[before * 4 // 3]), int(places[-(-upto * 4 // 3) - 1]) + 1)
 
     yield Layer(text, original)
     for header in COMPRESSED.finditer(data):
-        where = layer.original(places[header.start() * 4 // 3], end)
+        where = layer.original(int(places[header.start() * 4 // 3]), end)
         yield from (Layer(text, lambda start, end, where=where: where) for text in _inflated(memoryview(data)[header.start():]))
 
 
@@ -146,14 +153,18 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
     """Findings in the text as it stands, and all findings, each ordered by start and kind."""
     order = lambda x: (x[1], KINDS.index(x[0]), x[2])
     plain = sorted(plain_findings(text or ""), key=order)
-    found, waiting, seen = set(plain), [Layer(text or "")], set()
-    while waiting:
-        for inner in _unwrapped(waiting.pop()):
-            mark = (inner.text, inner.original(0, len(inner.text)) if inner.text else None)
-            if inner.text and mark not in seen:  # a layer that leads back to itself ends here
+    found, seen, chain = set(plain), set(), [_unwrapped(Layer(text or ""))]
+    while chain:
+        inner = next(chain[-1], None)
+        if inner is None:
+            chain.pop()
+        elif inner.text:
+            digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            mark = (digest, inner.original(0, len(inner.text)))
+            if mark not in seen:  # a layer that leads back to itself ends here
                 seen.add(mark)
-                waiting.append(inner)
                 found |= {(kind, *inner.original(a, b)) for kind, a, b in plain_findings(inner.text)}
+                chain.append(_unwrapped(inner))
     return plain, sorted(found, key=order)
 
 

@@ -12,7 +12,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def slow_deletion(rows, min_words):
-    """Lines deleted per document, by comparing every run of enough words with all earlier positions."""
+    """Texts without every run of enough words that starts after the end of its first occurrence."""
     docs = {doc: [(n, x) for n, x in enumerate((text or "").split("\n")) if WORD.search(x)] for doc, text in rows}
     places, deleted = {}, {doc: set() for doc in docs}
     for doc in sorted(docs):
@@ -23,7 +23,8 @@ def slow_deletion(rows, min_words):
                 words += len(WORD.findall(lines[b][1]))
                 if words >= min_words:
                     run = tuple(x for _, x in lines[a:b + 1])
-                    if places.setdefault(run, (doc, a)) < (doc, a):
+                    first, start = places.setdefault(run, (doc, a))
+                    if (first, start + b - a) < (doc, a):
                         deleted[doc] |= {n for n, _ in lines[a:b + 1]}
     return {doc: "\n".join(x for n, x in enumerate((text or "").split("\n")) if n not in deleted[doc])
             if text is not None else None for doc, text in rows}
@@ -40,6 +41,28 @@ def test_deletion_matches_a_comparison_of_all_runs(spark, min_words):
     assert got == slow_deletion(rows, min_words)
 
 
+def test_a_run_that_overlaps_itself_keeps_its_first_occurrence(spark):
+    pair = ["a b c d e", "f g h i j"]
+    short, long = "\n".join(pair * 6), "\n".join(pair * 20)
+    docs = spark.createDataFrame([(1, short), (2, "new\n" + long)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in delete_repeated_runs(docs).collect()} == {1: short, 2: "new"}
+    alone = docs.where("doc_id = 2")
+    assert [r.text for r in delete_repeated_runs(alone).collect()] == ["new\n" + "\n".join(pair * 5)]
+
+
+def test_every_deleted_line_survives_at_an_earlier_place(spark):
+    rng = random.Random(3)
+    pool = [" ".join(f"w{n}" for n in range(size)) + f" {size}" for size in (1, 3, 4, 7)]
+    rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 30)))) for i in range(60)]
+    kept = dict(delete_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), 12)
+                .select("doc_id", "text").collect())
+    seen = set()
+    for doc, text in rows:
+        left = set(kept[doc].split("\n"))
+        assert set(text.split("\n")) <= seen | left
+        seen |= left
+
+
 def test_words_are_what_white_space_separates(spark):
     table = "\n".join("\t".join(f"w{n}" for n in range(start, start + 20)) for start in (0, 20, 40))
     indented = " " * 60 + "end"

@@ -2,12 +2,14 @@
 
 import base64
 import gzip
+import random
+import tracemalloc
 import urllib.parse
 import zlib
 
 import pytest
 
-from deliverylens.llm.secrets import find_secrets, redact_documents, redacted, scan_documents
+from deliverylens.llm.secrets import WINDOW, find_secrets, redact_documents, redacted, scan_documents
 
 KEY = "AKIA" + "EXAMPLE0MADEUP12"
 PASSWORD = "password=made-up-for-test-1"
@@ -91,3 +93,41 @@ def test_odd_rows(spark):
     assert sorted((r.text or "", r.spans) for r in clean.collect()) == [
         ("", "y"), ("", "z"), ("a [secret]", "x"), ("a [secret]", "x")]
     assert scan_documents(docs.limit(0)).count() == 0
+
+
+def test_memory_stays_small_for_a_text_that_inflates_a_thousandfold():
+    packer = zlib.compressobj()
+    data = b"".join([*(packer.compress(b"plain words, line by line.\n" * 40_000) for _ in range(200)),
+                     packer.compress(PASSWORD.encode()), packer.flush()])
+    text = b64(data)
+    tracemalloc.start()
+    found = find_secrets(text)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("assign", 0, len(text))] and peak < 100 << 20  # the layer holds 216 MB
+
+
+def test_an_encoded_layer_across_the_edge_of_a_window_stays_whole():
+    rng = random.Random(1)
+    inner = b64(gzip.compress(rng.randbytes(200_000) + f" {PASSWORD} ".encode() + rng.randbytes(200_000)))
+    text = b64(zlib.compress(b"word " * ((WINDOW - 250_000) // 5) + inner.encode() + b" end"))
+    assert ("assign", 0, len(text)) in find_secrets(text)[1]
+
+
+def runs_of(text, allowed):
+    """Start and end of each longest stretch of allowed characters."""
+    edges = [n for n in range(len(text) + 1) if (n > 0 and text[n - 1] in allowed) != (n < len(text) and text[n] in allowed)]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def test_plain_findings_match_a_character_by_character_search():
+    rng = random.Random(2)
+    parts = ["AKIA", "A", "K", "0F", "9" * 7, "abc", "deadbeef", "é", " ", "x", "-", "ZZ" * 5]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(30)))
+        expected = [("hex", a, b) for a, b in runs_of(text, "0123456789abcdef") if b - a >= 16]
+        for a, b in runs_of(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"):
+            start = text.find("AKIA", a, b)
+            if start >= 0 and b - start >= 18:
+                expected.append(("access", start, b))
+        assert sorted(find_secrets(text)[0]) == sorted(expected)
