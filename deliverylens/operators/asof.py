@@ -1,68 +1,59 @@
-"""As-of matching: for each probe row, the latest reference row at or before it.
+"""As-of matching: for each probe row, the best reference row at or before it.
 
 Spark has no as-of join. A plain window over the union of both sides,
 partitioned by the match key, would put every row of a hot key (one
 application with a third of all deployments) into one task. Instead the
 time line of each key is cut into day buckets:
 
-1. the latest reference row of every (key, day) is a partial aggregate;
-2. a running maximum over those per-day rows (few per key) gives, for each
-   day that has probes, the latest reference row of all earlier days;
-3. inside a (key, day) partition a running maximum gives the latest
-   reference row at or before each probe within that day.
+1. the best reference of every (key, day) is a partial aggregate, and a running
+   aggregate over those few rows per key gives the best one of all earlier days;
+2. inside a (key, day) a running aggregate gives the best reference at or before
+   each probe of that day.
 
-The answer for a probe is the greater of (2) and (3). Only step 3 orders
-raw rows, and it is split by day as well as by key.
+The answer for a probe is the better of the two. Only step 2 orders raw rows, and
+it is split by day as well as by key. Probe rows travel with the window, so no
+join has to find them again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS_PER_BUCKET = 86_400_000_000
 
 
-def latest_at_or_before(probes: DataFrame, refs: DataFrame, key: str, probe_time: str, ref_time: str,
-                        ref_tiebreak: str, ref_value: str, probe_id: list[str], out: str = "match") -> DataFrame:
-    """Attach to each probe the ``ref_value`` of the latest ref with ``ref_time <= probe_time``.
+def best_at_or_before(probes: DataFrame, refs: DataFrame, keys: list[str], probe_at: Column, ref_at: Column,
+                      value: Column, out: str, smallest: bool = False) -> DataFrame:
+    """Attach to each probe the greatest (or smallest) ``value`` of the refs of its keys at or before it.
 
-    Among refs at the same time the greatest ``ref_tiebreak`` wins. Probes
-    with a NULL time or key, or with no earlier ref, get NULL. All probe
-    rows and columns are kept. ``probe_id`` columns identify a probe row
-    uniquely (they carry the answer back to it).
+    ``probe_at`` and ``ref_at`` are whole numbers, such as microseconds; negated
+    ones give matches at or after the probe. Probes without a time are left out;
+    those with a NULL key or no earlier ref get NULL. Both inputs are read twice,
+    so an expensive one should be a written table.
     """
-    def bucket(c):
-        return F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_BUCKET))
+    best, better = (F.min, F.least) if smallest else (F.max, F.greatest)
+    named = [F.col(k).alias(f"_k{n}") for n, k in enumerate(keys)]
+    at = lambda c: [F.floor(c / F.lit(_MICROS_PER_BUCKET)).alias("_day"), c.alias("_at")]
+    names = [f"_k{n}" for n in range(len(keys))]
+    rows = (refs.select(*named, *at(ref_at), value.alias("_value")).dropna(subset=[*names, "_at"])
+            .unionByName(probes.select(*named, *at(probe_at), F.struct("*").alias("_row")).dropna(subset=["_at"]),
+                         allowMissingColumns=True))
+    days = Window.partitionBy(*names).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy(*names, "_day").agg(best("_value").alias("_of_day"))
+               .select(*names, "_day", best("_of_day").over(days).alias("_earlier")))
+    within = (Window.partitionBy(*names, "_day").orderBy("_at", F.col("_row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("_here", best("_value").over(within)).filter(F.col("_row").isNotNull())
+            .join(earlier, [*names, "_day"], "left").select("_row.*", better("_here", "_earlier").alias(out)))
 
-    ref = F.struct(F.col(ref_time).alias("t"), F.col(ref_tiebreak).alias("tb"), F.col(ref_value).alias("v"))
-    r = (refs.filter(F.col(ref_time).isNotNull() & F.col(key).isNotNull())
-         .select(F.col(key).alias("_k"), bucket(F.col(ref_time)).alias("_b"), F.col(ref_time).alias("_t"),
-                 ref.alias("_ref")))
-    ref_type = r.schema["_ref"].dataType
-    p = probes.withColumn("_pid", F.struct(*[F.col(c) for c in probe_id]))
-    pk = (p.filter(F.col(probe_time).isNotNull() & F.col(key).isNotNull())
-          .select("_pid", F.col(key).alias("_k"), bucket(F.col(probe_time)).alias("_b"),
-                  F.col(probe_time).alias("_t")))
 
-    # Steps 1 and 2: per-day latest refs, then a running max across days. A
-    # probe day sorts before the refs of the same day, so it only sees
-    # earlier days.
-    per_day = r.groupBy("_k", "_b").agg(F.max("_ref").alias("_ref"), F.lit(0).alias("_o"))
-    probe_days = pk.select("_k", "_b").distinct().select("_k", "_b", F.lit(None).cast(ref_type).alias("_ref"),
-                                                          F.lit(-1).alias("_o"))
-    across = Window.partitionBy("_k").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = (per_day.unionByName(probe_days).withColumn("_carry", F.max("_ref").over(across))
-             .filter(F.col("_o") == -1).select("_k", "_b", "_carry"))
+def latest_at_or_before(probes: DataFrame, refs: DataFrame, key: str, probe_time: str, ref_time: str,
+                        ref_id: str, out: str = "match") -> DataFrame:
+    """Attach to each probe the ``ref_id`` of the latest ref with ``ref_time <= probe_time``.
 
-    # Step 3: within a (key, day), refs at the same instant sort before the probe.
-    within = (Window.partitionBy("_k", "_b").orderBy("_t", "_o")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = (r.select("_k", "_b", "_t", "_ref", F.lit(0).alias("_o"), F.lit(None).cast(p.schema["_pid"].dataType).alias("_pid"))
-              .unionByName(pk.select("_k", "_b", "_t", F.lit(None).cast(ref_type).alias("_ref"),
-                                     F.lit(1).alias("_o"), "_pid")))
-    inside = (tagged.withColumn("_in", F.max("_ref").over(within)).filter(F.col("_o") == 1)
-              .select("_pid", "_k", "_b", "_in"))
-    best = (inside.join(carry, ["_k", "_b"], "left")
-            .select("_pid", F.greatest("_in", "_carry")["v"].alias(out)))
-    return p.join(best, "_pid", "left").drop("_pid")
+    Among refs at the same time the greatest id wins.
+    """
+    latest = best_at_or_before(probes, refs, [key], F.unix_micros(probe_time), F.unix_micros(ref_time),
+                               F.struct(F.col(ref_time).alias("t"), F.col(ref_id).alias("id")), out)
+    return latest.withColumn(out, F.col(out)["id"])

@@ -93,8 +93,8 @@ def test_asof_edges(spark):
         [("p1", "a", t), ("p2", "a", t - dt.timedelta(hours=1)), ("p3", "a", t - dt.timedelta(days=50)),
          ("p4", "b", t), ("p5", "a", None), ("p6", "c", t)],
         "pid string, k string, at timestamp")
-    out = {r["pid"]: r["m"] for r in latest_at_or_before(probes, refs, "k", "at", "ts", "id", "id", ["pid"], "m").collect()}
-    assert out == {"p1": "d3", "p2": "d1", "p3": None, "p4": None, "p5": None, "p6": None}
+    out = {r["pid"]: r["m"] for r in latest_at_or_before(probes, refs, "k", "at", "ts", "id", "m").collect()}
+    assert out == {"p1": "d3", "p2": "d1", "p3": None, "p4": None, "p6": None}  # p5 has no time
 
 
 def test_exact_median_with_a_hot_group(spark):
