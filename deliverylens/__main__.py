@@ -21,7 +21,7 @@ import json
 import sys
 
 MODULES = ["builds", "pull_requests", "tasks", "epics", "sprints", "endpoints", "apply", "delivery", "sync", "store",
-           "custom", "failure_model", "flow", "releases", "loads", "cicd_loads", "models", "reads"]
+           "custom", "failure_model", "flow", "releases", "loads", "cicd_loads", "models", "reads", "changesets", "forecast", "store_loads", "sync_history"]
 
 
 def jobs() -> dict[str, object]:

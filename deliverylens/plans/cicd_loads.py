@@ -15,7 +15,7 @@ from deliverylens.catalog import CATEGORY_DETAIL
 from deliverylens.functions.keys import pkey
 from deliverylens.operators.store import merge_supplied
 from deliverylens.sources import cicd_events as C
-from deliverylens.sources.tables import has_table, materialise, read_table, save_tables
+from deliverylens.sources.tables import materialise, read_table, save_tables, stored_tables
 
 # Columns that events supply, by table.
 SUPPLIED = {
@@ -93,15 +93,15 @@ def canonical_rows(events: DataFrame) -> DataFrame:
         "table_name", "id", "refreshedAt", "best.main", "best.values", "best.origin")
 
 
-def merged_tables(rows: DataFrame, store: str | None = None) -> dict[str, DataFrame]:
+def merged_tables(rows: DataFrame, *store: str | None) -> dict[str, DataFrame]:
     """The tables of ``store`` with the rows of events; rows that are only mentioned keep what they hold."""
-    spark, tables = rows.sparkSession, {}
+    existing, tables = stored_tables(rows.sparkSession, *store), {}
     for name, schema in SUPPLIED.items():
         new = rows.where(F.col("table_name") == name).select(
             "id", "origin", "refreshedAt", "main", F.from_json("values", schema).alias("v")).select(
             "id", "origin", "refreshedAt", "main", "v.*")
-        if store and has_table(spark, store, name):
-            old = read_table(spark, store, name)
+        old = existing(name)
+        if old is not None:
             new = merge_supplied(old, new.where("main").drop("main")).unionByName(
                 new.where("not main").drop("main").join(old.select("id"), "id", "left_anti"), allowMissingColumns=True)
         else:

@@ -58,15 +58,18 @@ SELECT application, env, COUNT(*)::BIGINT AS moves, ROUND(AVG(gap), 9) AS mean_s
 FROM g WHERE gap IS NOT NULL GROUP BY 1, 2
 """
 
-LEAD_TIME_FOR_CHANGES_SQL = _DEPLOYMENTS + f"""
+_LINKS = f"""
 , links AS (
   SELECT DISTINCT
     concat_ws('|', regexp_extract("commit", '{_URI}', 1), regexp_extract("commit", '{_URI}', 2),
               regexp_extract("commit", '{_URI}', 3), regexp_extract("commit", '{_URI}', 4)) AS "commit",
     concat_ws('|', regexp_extract(artifact, '{_URI}', 1), regexp_extract(artifact, '{_URI}', 2),
               regexp_extract(artifact, '{_URI}', 3), regexp_extract(artifact, '{_URI}', 4)) AS artifact
-  FROM ev WHERE kind = 'CI' AND regexp_matches("commit", '{_URI}') AND regexp_matches(artifact, '{_URI}')),
-first AS (
+  FROM ev WHERE kind = 'CI' AND regexp_matches("commit", '{_URI}') AND regexp_matches(artifact, '{_URI}'))
+"""
+
+LEAD_TIME_FOR_CHANGES_SQL = _DEPLOYMENTS + _LINKS + """
+, first AS (
   SELECT p.id, p.createdAt, d.application, MIN(d.endedAt) AS deployedAt
   FROM vcs_pull_request p JOIN links l ON l."commit" = p.mergeCommit
   JOIN dep d ON d.artifact = l.artifact AND d.envCategory = 'Prod' AND d.statusCategory = 'Success'
@@ -194,3 +197,32 @@ pairs AS (SELECT incident, application, origin FROM (
 SELECT p.incident, p.application, f.statusCategory, f.severityCategory, f.createdAt, f.resolvedAt, p.origin
 FROM pairs p JOIN fixed f ON f.incident = p.incident
 """
+
+FIRST_DEPLOYMENT_PER_PULL_REQUEST_SQL = _DEPLOYMENTS + _LINKS + """
+, prs AS (SELECT DISTINCT id, repository, mergedAt, mergeCommit FROM vcs_pull_request
+          WHERE mergedAt IS NOT NULL AND mergeCommit IS NOT NULL AND repository IS NOT NULL),
+shipped AS (
+  SELECT d.application, d.id, d.startedAt, p.repository, MAX(p.mergedAt) AS upto
+  FROM dep d JOIN links l ON d.artifact = l.artifact JOIN prs p ON p.mergeCommit = l."commit"
+  WHERE d.envCategory = 'Prod' AND d.statusCategory = 'Success' GROUP BY ALL)
+SELECT s.application, p.id AS pull_request, s.id AS deployment, p.mergeCommit AS "commit"
+FROM prs p JOIN shipped s ON s.repository = p.repository AND p.mergedAt <= s.upto
+QUALIFY ROW_NUMBER() OVER (PARTITION BY s.application, p.id ORDER BY s.startedAt NULLS LAST, s.id) = 1
+"""
+
+RELEASES_AS_DEPLOYMENTS_PER_MONTH_SQL = """
+WITH released AS (
+  SELECT l.task, MIN(r.releasedAt) AS moment FROM tms_task_release_relationship l JOIN tms_release r ON r.id = l.release
+  WHERE r.releasedAt IS NOT NULL GROUP BY 1),
+facts AS (
+  SELECT releasedAt AS moment, 'release' AS kind, NULL::DOUBLE AS seconds FROM tms_release
+  UNION ALL SELECT r.moment, 'task', (epoch_us(r.moment) - epoch_us(t.createdAt)) / 1e6 FROM released r JOIN tms_task t ON t.id = r.task
+  UNION ALL SELECT createdAt, 'bug', CASE WHEN status.category = 'Done' THEN (epoch_us(statusChangedAt) - epoch_us(createdAt)) / 1e6 END
+  FROM tms_task WHERE type.category = 'Bug'),
+months AS (
+  SELECT CAST(date_trunc('month', moment) AS DATE) AS month, COUNT(*) FILTER (kind = 'release') AS releases,
+         COUNT(*) FILTER (kind = 'task') AS tasks, AVG(seconds) FILTER (kind = 'task') AS lead_seconds,
+         COUNT(*) FILTER (kind = 'bug') AS bugs, AVG(seconds) FILTER (kind = 'bug') AS restore_seconds
+  FROM facts WHERE moment IS NOT NULL GROUP BY 1)
+SELECT month, releases, tasks, lead_seconds, bugs, bugs / NULLIF(releases, 0) AS bugs_per_release, restore_seconds FROM months
+"""

@@ -16,7 +16,7 @@ from deliverylens.functions.keys import pkey
 from deliverylens.functions.timefn import instant_from_text
 from deliverylens.operators.store import merge_supplied
 from deliverylens.sources import sync_records as R
-from deliverylens.sources.tables import has_table, materialise, new_folder, read_table, read_tables, table_path, write_table
+from deliverylens.sources.tables import materialise, new_folder, read_tables, save_tables, stored_tables
 
 # (source, stream) -> canonical table, id prefix, field holding "organisation/repository", key field, name field.
 STREAM_TABLES = {
@@ -148,20 +148,17 @@ def current_batches(rows: DataFrame, table: str, cursors: DataFrame) -> DataFram
     return rows.join(outdated, "origin", "left_anti")
 
 
-def load_tables(records: DataFrame, rows: DataFrame, rejected: DataFrame, output: str, store: str | None = None) -> str:
+def load_tables(records: DataFrame, rows: DataFrame, rejected: DataFrame, output: str, *store: str | None) -> str:
     """Merge mapped rows into the tables of ``store`` and write them all to the new folder ``output``.
 
+    Of several ``store`` folders the first that holds a table counts.
+
     Columns that a payload does not supply keep their values, and so do rows that
     were written later than the record. Parents get a row only where there is none. Also written: ``sync_rejected`` (line, reason) and
     ``sync_cursor`` (each stream's high-water marks). Loading the same records
     again gives the same tables.
     """
-    spark = rows.sparkSession
-
-    def existing(name: str) -> DataFrame | None:
-        return read_table(spark, store, name) if store and has_table(spark, store, name) else None
-
-    tables = {}
+    existing, tables = stored_tables(rows.sparkSession, *store), {}
     for name in sorted({target for target, *_ in STREAM_TABLES.values()}):
         new = (rows.filter(F.col("table_name") == name).withColumn("_v", F.try_parse_json("line"))
                .select("id", "origin", F.col("emitted_at").alias("refreshedAt"),
@@ -179,11 +176,19 @@ def load_tables(records: DataFrame, rows: DataFrame, rejected: DataFrame, output
             stubs.join(known.select("id"), "id", "left_anti"), allowMissingColumns=True)
     tables["sync_rejected"] = rejected
     tables["sync_cursor"] = R.advance_cursor(records, existing("sync_cursor"))[1]
-    for name, table in tables.items():
-        write_table(table, table_path(output, name), "errorifexists")
+    save_tables(rows.sparkSession, tables, output)
     return output
 
 
+def merge_records(records: DataFrame, output: str, *store: str | None) -> DataFrame:
+    """Load sync records into the tables of ``store``, written to ``output``; returns the loaded rows."""
+    mapped, _ = materialise(mapped_records(records), "mapped-records")
+    rows, _ = materialise(canonical_rows(mapped), "canonical-rows")
+    rejected = R.invalid_records(records).unionByName(mapped.filter("id is null").select("line", "reason"))
+    load_tables(records, rows, rejected, output, *store)
+    return rows
+
+
 def run_load_sync_records(spark: SparkSession, root: str, store: str | None = None, output: str | None = None) -> DataFrame:
     """Load sync output into the canonical tables; one row per loaded record.
 
@@ -191,9 +196,4 @@ def run_load_sync_records(spark: SparkSession, root: str, store: str | None = No
     the new folder to write (default: one in the shared folder).
     """
     records = read_tables(spark, root, "sync_records")["sync_records"]
-    mapped, _ = materialise(mapped_records(records), "mapped-records")
-    rows, _ = materialise(canonical_rows(mapped), "canonical-rows")
-    rejected = R.invalid_records(records).unionByName(
-        mapped.filter("id is null").select("line", "reason"))
-    load_tables(records, rows, rejected, output or new_folder(spark, "loaded-tables"), store)
-    return rows.drop("line")
+    return merge_records(records, output or new_folder(spark, "loaded-tables"), store).drop("line")

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.timefn import in_range, utc_date
+from deliverylens.functions.common import safe_ratio
+from deliverylens.functions.timefn import in_range, month_start, seconds_between, utc_date
 from deliverylens.sources.tables import read_tables
 
 
@@ -60,6 +61,32 @@ def release_developers(t: dict, released=None, boards=None) -> DataFrame:
 RELEASE_TABLES = ("tms_task", "tms_release", "tms_task_release_relationship")
 
 
+def release_delivery_metrics(t: dict) -> DataFrame:
+    """The four delivery metrics per UTC month, with releases as deployments and bugs as failures.
+
+    For teams without CI/CD events: releases; tasks that came out with their
+    first release and the mean seconds since their creation; bugs created, also
+    per release, and the mean seconds until those done were done.
+    """
+    seconds = lambda start, end: seconds_between(start, end).cast("double").alias("seconds")
+    none = F.lit(None).cast("double").alias("seconds")
+    releases = t["tms_release"].filter(F.col("releasedAt").isNotNull())
+    out = (t["tms_task_release_relationship"].join(releases.select(F.col("id").alias("release"), "releasedAt"), "release")
+           .groupBy(F.col("task").alias("id")).agg(F.min("releasedAt").alias("at")))
+    tasks = t["tms_task"].select("id", "createdAt").join(out, "id")
+    bugs = t["tms_task"].filter(F.col("type.category") == F.lit("Bug"))
+    until_done = F.when(F.col("status.category") == F.lit("Done"), seconds("createdAt", "statusChangedAt"))
+    facts = (releases.select(F.col("releasedAt").alias("at"), F.lit("release").alias("kind"), none)
+             .unionAll(tasks.select("at", F.lit("task"), seconds("createdAt", "at")))
+             .unionAll(bugs.select("createdAt", F.lit("bug"), until_done)))
+    number = lambda kind: F.count_if(F.col("kind") == F.lit(kind))
+    mean = lambda kind: F.avg(F.when(F.col("kind") == F.lit(kind), F.col("seconds")))
+    return (facts.filter(F.col("at").isNotNull()).groupBy(month_start("at").alias("month"))
+            .agg(number("release").alias("releases"), number("task").alias("tasks"), mean("task").alias("lead_seconds"),
+                 number("bug").alias("bugs"), safe_ratio(number("bug"), number("release")).alias("bugs_per_release"),
+                 mean("bug").alias("restore_seconds")))
+
+
 def run_release_issues(spark: SparkSession, root: str):
     return release_issues(read_tables(spark, root, *RELEASE_TABLES))
 
@@ -70,3 +97,7 @@ def run_release_issues_by_epic(spark: SparkSession, root: str):
 
 def run_release_developers(spark: SparkSession, root: str):
     return release_developers(read_tables(spark, root, *RELEASE_TABLES, "tms_task_assignment"))
+
+
+def run_release_delivery_metrics(spark: SparkSession, root: str):
+    return release_delivery_metrics(read_tables(spark, root, "tms_release", "tms_task_release_relationship", "tms_task"))

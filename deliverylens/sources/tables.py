@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def save_tables(spark: SparkSession, tables: dict[str, DataFrame], output: str | None = None) -> dict[str, DataFrame]:
     """Write tables to a new folder (default: one in the shared folder) and return them reread."""
     output = output or new_folder(spark, "tables")
-    for name, table in tables.items():
-        write_table(table, table_path(output, name), "errorifexists")
+    with ThreadPoolExecutor(8) as pool:  # most tables are small, so several jobs run at once
+        list(pool.map(lambda name: write_table(tables[name], table_path(output, name), "errorifexists"), tables))
     return {name: spark.read.schema(table.schema).parquet(table_path(output, name)) for name, table in tables.items()}
 
 
@@ -85,6 +87,23 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def stored_tables(spark: SparkSession, *folders: str | None) -> Callable[[str], DataFrame | None]:
+    """Looks a table up in several folders: the first that holds it counts; None where none does."""
+
+    def find(name: str) -> DataFrame | None:
+        return next((read_table(spark, f, name) for f in folders if f and has_table(spark, f, name)), None)
+
+    return find
+
+
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """The names of all tables in a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
