@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -62,3 +64,16 @@ def test_small_blocks_give_the_same_rows():
         windows, at = aligner.windows(byte_side.encode(text, len(text)), piece_side.encode(text))
         assert at[0] == 0 and len(windows) == len(text.split())
     assert len(aligner) == 4  # "the" is aligned once
+
+
+def test_words_between_single_spaces_in_many_blocks_of_which_few_are_read_at_once(spark, monkeypatch):
+    rng, written, write = random.Random(7), [], ta.materialise
+    words = ["It's", "unbelievable", "naïve,", "日本語", "end.\n\nNext", "12345", "<|endoftext|>", "</s>", "𝒳", "a\tb", "a", "don't", "#&%"]
+    rows = [(n, " ".join(rng.choices(words, k=rng.randrange(1, 30)))) for n in range(200)] + [(200, "a▁b a"), (201, None)]
+    monkeypatch.setattr(ta, "BLOCK_CHARS", 500)
+    monkeypatch.setattr(ta, "materialise", lambda *given: written.append(write(*given)) or written[-1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert Counter(map(tuple, ta.align_tokens(docs, *FILES).collect())) == Counter(slow_alignment(rows))
+    files = [pq.ParquetFile(path).metadata for path in Path(written[0][1].removeprefix("file:")).glob("*.parquet")]
+    groups = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(groups) > 50 and max(groups) <= 8
