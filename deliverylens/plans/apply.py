@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.keys import category_detail_key_part, epoch_key_part
 from deliverylens.sources import api_calls as A
-from deliverylens.sources.tables import read_tables
+from deliverylens.sources.tables import materialise, read_tables
 
 # table -> the columns its id joins, in key order
 TABLE_KEYS: dict[str, list[str]] = {
@@ -378,7 +378,9 @@ def apply_calls(calls: DataFrame, current: DataFrame | None = None,
     """
     if processed is not None:
         calls = calls.join(processed.select("call_id").distinct(), "call_id", "left_anti")
-    return apply_writes(projected_writes(calls), current, touched_only)
+    # Written once, as every step below reads them and bodies are costly to parse.
+    writes, _ = materialise(projected_writes(calls), "call-writes")
+    return apply_writes(writes, current, touched_only)
 
 
 def looked_up_rows(writes: DataFrame) -> DataFrame:

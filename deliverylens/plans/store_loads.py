@@ -59,7 +59,8 @@ def merged_calls(calls: DataFrame, store: str | None) -> dict[str, DataFrame]:
                             F.create_map().cast("map<string,string>").alias("values"))
         current = rows if current is None else current.unionAll(rows)
     applied = existing(APPLIED)
-    written, _ = materialise(apply_calls(calls, current, applied, touched_only=True), "written-rows")
+    # Sorted by table, so that each table reads only its own part.
+    written, _ = materialise(apply_calls(calls, current, applied, touched_only=True).sortWithinPartitions("table_name"), "written-rows")
     tables = {}
     for name in names:
         rows = typed_table(written, name)
@@ -70,14 +71,11 @@ def merged_calls(calls: DataFrame, store: str | None) -> dict[str, DataFrame]:
     return tables
 
 
-def load_report(t: dict) -> DataFrame:
+def load_report(t: dict, rejected: dict[str, DataFrame]) -> DataFrame:
     """Per input: how many records, deliveries or events were received, and how many could not be read."""
-    count = F.count("*")
-    parts = {"sync_records": (t["sync_records"], R.invalid_records(t["sync_records"])),
-             "api_calls": (t["api_calls"].select("call_id").distinct(), A.invalid_calls(t["api_calls"])),
-             "cicd_events": (t["cicd_events"], C.invalid_events(t["cicd_events"]))}
-    report = None
-    for name, (received, invalid) in parts.items():
+    count, report = F.count("*"), None
+    for name, invalid in rejected.items():
+        received = t[name].select("call_id").distinct() if name == "api_calls" else t[name]
         row = received.agg(count.alias("received")).join(invalid.agg(count.alias("invalid")))  # one row each
         row = row.select(F.lit(name).alias("input"), "received", "invalid")
         report = row if report is None else report.unionAll(row)
@@ -95,13 +93,14 @@ def run_load_store(spark: SparkSession, root: str, store: str | None = None, out
     t = read_tables(spark, root, "sync_records", "api_calls", "cicd_events")
     output = output or new_folder(spark, "store")
     after_calls, after_events = new_folder(spark, "store-calls"), new_folder(spark, "store-events")
-    save_tables(spark, merged_calls(t["api_calls"], store) | {"calls_rejected": A.invalid_calls(t["api_calls"])}, after_calls)
-    events, _ = materialise(cicd_loads.canonical_rows(t["cicd_events"]), "event-rows")
-    save_tables(spark, cicd_loads.merged_tables(events, after_calls, store)
-                | {"cicd_rejected": C.invalid_events(t["cicd_events"])}, after_events)
+    calls = save_tables(spark, merged_calls(t["api_calls"], store) | {"calls_rejected": A.invalid_calls(t["api_calls"])}, after_calls)
+    rows, _ = materialise(cicd_loads.canonical_rows(t["cicd_events"]).sortWithinPartitions("table_name"), "event-rows")
+    events = save_tables(spark, cicd_loads.merged_tables(rows, after_calls, store)
+                         | {"cicd_rejected": C.invalid_events(t["cicd_events"])}, after_events)
     merge_records(t["sync_records"], output, after_events, after_calls, store)
     done, folders = set(table_names(spark, output)), [f for f in (after_events, after_calls, store) if f]
     latest = stored_tables(spark, *folders)
     rest = {name for folder in folders for name in table_names(spark, folder)} - done
     save_tables(spark, {name: latest(name) for name in rest}, output)
-    return load_report(t)
+    return load_report(t, {"sync_records": R.invalid_records(t["sync_records"]), "api_calls": calls["calls_rejected"],
+                           "cicd_events": events["cicd_rejected"]})

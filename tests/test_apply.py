@@ -87,3 +87,8 @@ def test_typed_tables_agree_with_focused_upserts(spark, calls, store):
         assert (g["startedAt"], g["endedAt"]) == (d["startedAt"], d["endedAt"])
     tasks = AP.typed_table(store, "tms_Task")
     assert dict(tasks.dtypes)["points"] == "double" and dict(tasks.dtypes)["statusChangelog"].startswith("array")
+
+
+def test_bodies_are_parsed_once_for_all_steps(calls):
+    plan = AP.apply_calls(calls)._jdf.queryExecution().optimizedPlan().toString()
+    assert "body" not in plan and "updates" in plan
