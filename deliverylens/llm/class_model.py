@@ -8,9 +8,12 @@ round after round, for as long as the corpus becomes more likely.
 
 Every word that occurs often enough has a class of its own choice, however large
 the corpus. The most frequent words, whose number is a parameter, are clustered in
-rounds and held in memory. For all others a table counts the classes of their
-neighbours, from which each chooses its class; that table is joined to the texts.
-Only words that are rarer still, or unseen, share the class of their ending.
+rounds and held in memory. Each of the others chooses its class from the classes of
+its neighbours, which are brought together by word, and the choice goes back to the
+texts. Only words that are rarer still, or unseen, share the class of their ending.
+
+Texts are kept in blocks, and a block names each of its words outside memory once, so
+that what is written and shuffled on the way stays below four times the texts' Parquet files.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +52,7 @@ class Sizes:
 
 @dataclass(frozen=True)
 class Clusters:
-    """Classes of the units, of the words outside memory (word, n, class), and the likelihood after each round."""
+    """Classes of the units, of the words outside memory (word, n, class, places), and the likelihood after each round."""
 
     units: np.ndarray
     others: DataFrame
@@ -64,8 +68,9 @@ def count_words(texts: DataFrame, flush_at: int = 1_000_000) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                              ["word", "n"])
+            found = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                                               ["word", "n"])
+            return found.take(pc.sort_indices(found.column("word")))  # neighbours alike take less space
 
         counts: Counter[bytes] = Counter()
         for batch in batches:
@@ -94,70 +99,83 @@ def ending_unit(word: bytes, sizes: Sizes) -> int:
     return 1 + sizes.words + zlib.crc32(word[-2:]) % sizes.endings
 
 
-def encode_texts(docs: DataFrame, words: list[bytes], sizes: Sizes) -> DataFrame:
-    """Each text as its units (unsigned 16-bit), with the list of its words outside memory."""
+def encode_texts(docs: DataFrame, words: list[bytes], sizes: Sizes, most: int = 1 << 21) -> DataFrame:
+    """Texts as their units, in blocks of about ``most``; texts held out have blocks of their own.
+
+    units (unsigned 16-bit) has an end mark before each text and after the last.
+    others has the block's words outside memory, each once; spelled (unsigned
+    32-bit) says which of them stands at each place of such a word.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, row = Lexicon(shared.value, sizes), TaskContext.get().partitionId() << 36
+        def block(held_out: bool) -> pa.RecordBatch:
+            ids, texts, found = waiting.pop(held_out)
+            spelled = pa.array(found, pa.binary()).dictionary_encode()
+            order = pc.sort_indices(spelled.dictionary)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int64()), pa.array([held_out]), pa.array([ids], pa.list_(pa.int64())),
+                 pa.array([b"\0\0" + b"\0\0".join(texts) + b"\0\0"]),
+                 pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), spelled.dictionary.take(order)),
+                 pa.array([np.argsort(order).astype(np.uint32)[spelled.indices].tobytes()])],
+                ["block", "held_out", "docs", "units", "others", "spelled"])
+
+        lexicon, number = Lexicon(shared.value, sizes), TaskContext.get().partitionId() << 36
+        waiting: dict[bool, tuple[list, list, list]] = {}
+        length = {False: 0, True: 0}
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part, encoded, others = batch.slice(start, 1024), [], []
-                for text in part.column("text"):
-                    found = text_words(text.as_py())
-                    units = np.fromiter(map(lexicon.__getitem__, found), np.uint16, len(found))
-                    encoded.append(units.tobytes())
-                    others.append([found[n] for n in np.flatnonzero(units > sizes.words)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(range(row, row + len(part)), pa.int64()),
-                     pa.array(encoded, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
-                    ["doc_id", "held_out", "row", "units", "others"])
-                row += len(part)
+            for doc, held_out, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text"))):
+                found, held_out = text_words(text.as_py()), held_out.as_py()
+                units = np.fromiter(map(lexicon.__getitem__, found), np.uint16, len(found))
+                ids, texts, others = waiting.setdefault(held_out, ([], [], []))
+                ids.append(doc.as_py())
+                texts.append(units.tobytes())
+                others.extend([found[n] for n in np.flatnonzero(units > sizes.words)])
+                length[held_out] += len(units) + 1
+                if length[held_out] >= most:
+                    yield block(held_out)
+                    number, length[held_out] = number + 1, 0
+        for held_out in list(waiting):
+            yield block(held_out)
+            number += 1
 
-    return docs.mapInArrow(encode, "doc_id long, held_out boolean, row long, units binary, others array<binary>")
+    return docs.mapInArrow(
+        encode, "block long, held_out boolean, docs array<long>, units binary, others array<binary>, spelled binary")
 
 
-def unit_runs(texts: pa.Array, most: int = 1 << 21) -> Iterator[np.ndarray]:
-    """The units of many texts in a row, each text between end marks; about ``most`` units at a time."""
-    run, size = [], 0
-    for units in texts.to_pylist():
-        run.append(units)
-        size += len(units) // 2 + 1
-        if size >= most:
-            yield np.frombuffer(b"\0\0" + b"\0\0".join(run) + b"\0\0", np.uint16)
-            run, size = [], 0
-    if run:
-        yield np.frombuffer(b"\0\0" + b"\0\0".join(run) + b"\0\0", np.uint16)
+def numbers(value: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
 
 
 def neighbour_counts(texts: DataFrame, classes: np.ndarray, sizes: Sizes) -> np.ndarray:
     """How often each unit follows and precedes each class: an array (units, 2, classes)."""
     cells = 2 * sizes.classes
-    per_block = 65_536 // cells * cells  # a place within a block fits in 16 bits
+    per_block = 65_536 // cells * cells
     blocks = -(-sizes.units * cells // per_block)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(blocks * per_block, np.int64)
         for batch in batches:
-            for units in unit_runs(batch.column("units")):
+            for text in batch.column("units"):
+                units = numbers(text, np.uint16)
                 kinds, cell = classes[units], units.astype(np.int64) * cells
                 total += np.bincount(cell[1:] + kinds[:-1], minlength=len(total))
                 total += np.bincount(cell[:-1] + (kinds[1:] + sizes.classes), minlength=len(total))
-        used = [(n, np.flatnonzero(b)) for n, b in enumerate(total.reshape(blocks, per_block))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([n for n, _ in used], pa.int32()), pa.array([at.astype(np.uint16).tobytes() for _, at in used]),
-             pa.array([total[n * per_block + at].astype(np.uint32).tobytes() for n, at in used])], ["block", "cells", "counts"])
+        # Most counts are zero or small: with their bytes apart they take little space.
+        apart = total.astype(np.uint32).view(np.uint8).reshape(blocks, per_block, 4).transpose(0, 2, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array(
+            [pa.compress(b.tobytes(), "zstd", asbytes=True) for b in apart], pa.binary())], ["block", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, at, counts in zip(*batch.columns):
-                sums.setdefault(block.as_py(), np.zeros(per_block, np.int64))[
-                    np.frombuffer(at.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
+            for block, counts in zip(*batch.columns):
+                apart = np.frombuffer(pa.decompress(counts.as_buffer(), 4 * per_block, "zstd"), np.uint8).reshape(4, per_block)
+                sums.setdefault(block.as_py(), np.zeros(per_block, np.int64))[:] += np.ascontiguousarray(apart.T).view(np.uint32)[:, 0]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                                          ["block", "counts"])
 
-    merged = texts.select("units").mapInArrow(count, "block int, cells binary, counts binary").repartition(
+    merged = texts.select("units").mapInArrow(count, "block int, counts binary").repartition(
         blocks, "block").mapInArrow(merge, "block int, counts binary")
     total = np.zeros((blocks, per_block), np.int64)
     for row in merged.collect():
@@ -215,40 +233,64 @@ def cluster_units(training: DataFrame, sizes: Sizes) -> tuple[np.ndarray, np.nda
     return *kept, values
 
 
-def cluster_others(training: DataFrame, classes: np.ndarray, bigrams: np.ndarray, sizes: Sizes) -> DataFrame:
-    """(word, n, class) of the words outside memory, each in the class that suits the classes of its neighbours best."""
+def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by word, cut so that all rows of a word come together."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+        if len(rows):
+            last = len(rows) - pc.sum(pc.equal(rows.column("word"), rows.column("word")[-1])).as_py()
+            if last:
+                yield rows.slice(0, last)
+            rest = rows.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def cluster_others(texts: DataFrame, classes: np.ndarray, bigrams: np.ndarray, sizes: Sizes) -> DataFrame:
+    """(word, n, class, places) of the words outside memory, each in the class that suits the classes of its neighbours best.
+
+    Only texts that are not held out count; places are those in all texts: the block and the word's number there.
+    """
     gains = class_gains(bigrams)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, start = batch.column("others").flatten(), 0
-            for units in unit_runs(batch.column("units")):
+            for block, held_out, text, others, spelled in zip(*batch.columns):
+                units, spelled, words = numbers(text, np.uint16), numbers(spelled, np.uint32), others.values
                 at, kinds = np.flatnonzero(units > sizes.words), classes[units]
-                found = words.slice(start, len(at))
-                start += len(at)
                 pair = kinds[at - 1].astype(np.int16) * sizes.classes + kinds[at + 1]
-                yield from pa.table({"word": found, "pair": pair}).group_by(["word", "pair"]).aggregate(
-                    [([], "count_all")]).select(["word", "pair", "count_all"]).rename_columns(["word", "pair", "n"]).to_batches()
+                if held_out.as_py():
+                    pair, spelled = pair[:0], spelled[:0]
+                ends = np.append(0, 2 * np.bincount(spelled, minlength=len(words)).cumsum()).astype(np.int32)
+                pairs = pair[np.argsort(spelled, kind="stable")].astype(np.int16)
+                yield pa.RecordBatch.from_arrays(
+                    [words, pa.array(np.full(len(words), block.as_py())), pa.array(np.arange(len(words), dtype=np.int32)),
+                     pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(pairs)])],
+                    ["word", "block", "number", "pairs"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
-                pairs = part.column("pairs")
-                word = np.repeat(np.arange(len(part)), pairs.value_lengths().to_numpy())
-                pair, n = (c.to_numpy() for c in pairs.flatten().flatten())
-                counts = np.zeros((len(part), 2 * sizes.classes))
-                np.add.at(counts, (word, pair // sizes.classes), n)
-                np.add.at(counts, (word, sizes.classes + pair % sizes.classes), n)
-                total = counts[:, :sizes.classes].sum(1).astype(np.int64)
-                ending = classes[[ending_unit(w, sizes) for w in part.column("word").to_pylist()]]
-                own = np.where(total >= sizes.own_count, 1 + (counts @ gains).argmax(1), ending)
-                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(total), pa.array(own, pa.int16())], ["word", "n", "class"])
-
-    # Dealt by word once; both groupings keep to that.
-    return training.select("units", "others").mapInArrow(neighbours, "word binary, pair short, n long").repartition("word").groupBy(
-        "word", "pair").agg(F.sum("n").alias("n")).groupBy("word").agg(
-        F.collect_list(F.struct("pair", "n")).alias("pairs")).mapInArrow(choose, "word binary, n long, class short")
+        for rows in whole_words(batches):
+            rows = rows.combine_chunks()
+            column = lambda name: rows.column(name).chunk(0)
+            words = column("word").dictionary_encode()
+            row, size = words.indices.to_numpy(), len(words.dictionary)
+            word = np.repeat(row, pc.binary_length(column("pairs")).to_numpy() // 2).astype(np.int64)
+            pair = np.frombuffer(b"".join(column("pairs").to_pylist()), np.int16)
+            cells = np.concatenate([pair // sizes.classes, sizes.classes + pair % sizes.classes])
+            counts = np.bincount(np.tile(word, 2) * (2 * sizes.classes) + cells, minlength=size * 2 * sizes.classes)
+            total = np.bincount(word, minlength=size)
+            ending = classes[[ending_unit(w, sizes) for w in words.dictionary.to_pylist()]]
+            own = np.where(total >= sizes.own_count, 1 + (counts.reshape(size, -1) @ gains).argmax(1), ending)
+            starts = np.append(0, np.bincount(row, minlength=size).cumsum()).astype(np.int32)
+            places = pa.StructArray.from_arrays([column("block"), column("number")], ["block", "number"])
+            yield pa.RecordBatch.from_arrays(
+                [words.dictionary, pa.array(total), pa.array(own, pa.int16()), pa.ListArray.from_arrays(pa.array(starts), places)],
+                ["word", "n", "class", "places"]).filter(pa.array(total > 0))
+
+    return texts.select("block", "held_out", "units", "others", "spelled").mapInArrow(
+        neighbours, "word binary, block long, number int, pairs binary").repartition("word").sortWithinPartitions("word").mapInArrow(
+        choose, "word binary, n long, class short, places array<struct<block: long, number: int>>")
 
 
 def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
@@ -266,31 +308,44 @@ def frequent_words(vocabulary: DataFrame, most: int) -> tuple[list[bytes], np.nd
 
 
 def class_paths(texts: DataFrame, clusters: Clusters, counts: np.ndarray, sizes: Sizes) -> DataFrame:
-    """Each text as the classes of its words, with its number of known words and their part of the score."""
+    """Blocks of texts as the classes of their words, with each text's number of known words and their part of the score."""
     classes = clusters.units
     logs = np.zeros(sizes.units)
     logs[1:len(counts) + 1] = np.log10(counts + 1.0)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the words in memory give; the others have the class of their ending and are marked."""
         for batch in batches:
-            columns = [[] for _ in range(3)]
-            for text, found in zip(batch.column("units"), batch.column("found")):
-                units = np.frombuffer(text.as_buffer(), np.uint16)
-                path, total, other = classes[units], logs[units].sum(), units > sizes.words
-                known = len(units) - int(other.sum())
-                if found.is_valid:
-                    at, n, own = (c.to_numpy() for c in found.values.flatten())
-                    path[np.flatnonzero(other)[at]] = own
-                    total, known = total + np.log10(n + 1.0).sum(), known + len(at)
-                for column, value in zip(columns, (known, float(total), path.tobytes())):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns)],
-                                             ["doc_id", "held_out", "known", "logs", "path"])
-
-    found = texts.select("row", F.posexplode("others").alias("at", "word")).join(clusters.others, "word").groupBy("row").agg(
-        F.collect_list(F.struct("at", "n", "class")).alias("found"))
-    return texts.drop("others").join(found, "row", "left").select("doc_id", "held_out", "units", "found").mapInArrow(
-        follow, "doc_id long, held_out boolean, known long, logs double, path binary")
+            for n, text in enumerate(batch.column("units")):
+                units = numbers(text, np.uint16)
+                first, other = np.flatnonzero(units == END)[:-1], units > sizes.words
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(n, 1) for c in ("block", "held_out", "docs", "spelled")),
+                     pa.array([np.add.reduceat((units != END) & ~other, first, dtype=np.int64)]),
+                     pa.array([np.add.reduceat(logs[units], first)]),
+                     pa.array([classes[units].tobytes()]), pa.array([np.packbits(other).tobytes()])],
+                    ["block", "held_out", "docs", "spelled", "known", "logs", "path", "marks"])
+
+    def follow(block: pa.Table, found: pa.Table) -> pa.Table:
+        """Put in what was found on the words outside memory."""
+        row = block.to_pylist()[0]
+        path, spelled = np.frombuffer(row["path"], np.uint8).copy(), np.frombuffer(row["spelled"], np.uint32)
+        n, own = np.zeros(spelled.max(initial=0) + 1, np.int64), np.zeros(spelled.max(initial=0) + 1, np.uint8)
+        n[found.column("number").to_numpy()], own[found.column("number").to_numpy()] = (found.column(c).to_numpy() for c in ("n", "class"))
+        seen = n[spelled] > 0
+        at, spelled = np.flatnonzero(np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(path)))[seen], spelled[seen]
+        path[at] = own[spelled]
+        text = np.searchsorted(np.flatnonzero(path == END), at) - 1
+        known = row["known"] + np.bincount(text, minlength=len(row["docs"]))
+        total = row["logs"] + np.bincount(text, np.log10(n[spelled] + 1.0), len(row["docs"]))
+        return pa.table([block.column("held_out"), block.column("docs"), pa.array([known]), pa.array([total]), pa.array([path.tobytes()])],
+                        ["held_out", "docs", "known", "logs", "path"])
+
+    found = clusters.others.select("n", "class", F.explode("places").alias("place")).select("place.block", "place.number", "n", "class")
+    started = texts.select("block", "held_out", "docs", "units", "spelled").mapInArrow(
+        start, "block long, held_out boolean, docs array<long>, spelled binary, known array<long>, logs array<double>, path binary, marks binary")
+    return started.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        follow, "held_out boolean, docs array<long>, known array<long>, logs array<double>, path binary")
 
 
 def path_transitions(paths: DataFrame, sizes: Sizes) -> np.ndarray:
@@ -301,7 +356,7 @@ def path_transitions(paths: DataFrame, sizes: Sizes) -> np.ndarray:
         total = np.zeros(cells, np.int64)
         for batch in batches:
             for path in batch.column("path"):
-                kinds = np.frombuffer(b"\0" + path.as_py() + b"\0", np.uint8).astype(np.int64)
+                kinds = numbers(path, np.uint8).astype(np.int64)
                 total += np.bincount(kinds[:-1] * sizes.classes + kinds[1:], minlength=cells)
         yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int32()), pa.array(total)], ["cell", "n"])
 
@@ -311,10 +366,10 @@ def path_transitions(paths: DataFrame, sizes: Sizes) -> np.ndarray:
     return total.reshape(sizes.classes, sizes.classes)
 
 
-def cluster_words(training: DataFrame, sizes: Sizes) -> Clusters:
-    """Choose the classes of all words of encoded texts."""
-    classes, bigrams, values = cluster_units(training, sizes)
-    others, _ = materialise(cluster_others(training, classes, bigrams, sizes), "word-classes")
+def cluster_words(texts: DataFrame, sizes: Sizes) -> Clusters:
+    """Choose the classes of all words of encoded texts by those that are not held out."""
+    classes, bigrams, values = cluster_units(texts.where("not held_out"), sizes)
+    others, _ = materialise(cluster_others(texts, classes, bigrams, sizes), "word-classes", codec="zstd")
     return Clusters(classes, others, values)
 
 
@@ -331,11 +386,11 @@ def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
         F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
-    vocabulary, _ = materialise(count_words(keyed.where("not held_out")), "word-counts")
+    vocabulary, _ = materialise(count_words(keyed.where("not held_out")), "word-counts", codec="zstd")
     words, counts = frequent_words(vocabulary, sizes.words)
-    texts, _ = materialise(encode_texts(keyed, words, sizes), "encoded-texts")
-    clusters = cluster_words(texts.where("not held_out"), sizes)
-    paths, _ = materialise(class_paths(texts, clusters, counts, sizes), "class-paths")
+    texts, _ = materialise(encode_texts(keyed, words, sizes), "encoded-texts", rows_at_once=1, codec="zstd")
+    clusters = cluster_words(texts, sizes)
+    paths, _ = materialise(class_paths(texts, clusters, counts, sizes), "class-paths", rows_at_once=1, codec="zstd")
     bigrams = path_transitions(paths.where("not held_out"), sizes)
 
     # Distinct words of each class; the end mark is a word of its own class.
@@ -348,14 +403,13 @@ def score_texts(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, moves = [], []
-            for path in batch.column("path"):
-                kinds = np.frombuffer(b"\0" + path.as_py() + b"\0", np.uint8)
-                tokens.append(len(kinds) - 1)
-                moves.append(float(step[kinds[:-1], kinds[1:]].sum()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "held_out", "known", "logs")),
-                                              pa.array(tokens, pa.int64()), pa.array(moves, pa.float64())],
-                                             ["doc_id", "held_out", "known", "logs", "n_tokens", "moves"])
+            for held_out, ids, known, logs, path in zip(*batch.columns):
+                kinds = numbers(path, np.uint8)
+                ends = np.flatnonzero(kinds == END)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.values, pa.array(np.full(len(ids), held_out.as_py())), known.values, logs.values, pa.array(np.diff(ends)),
+                     pa.array(np.add.reduceat(step[kinds[:-1], kinds[1:]], ends[:-1]))],
+                    ["doc_id", "held_out", "known", "logs", "n_tokens", "moves"])
 
     everything = int(bigrams.sum())
     size = everything + int(kinds.sum()) + 1

@@ -6,9 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from deliverylens.llm.class_model import (
-    Sizes, cluster_words, count_words, encode_texts, ending_unit, frequent_words, score_texts)
+    Sizes, cluster_words, count_words, encode_texts, ending_unit, frequent_words, score_texts, whole_words)
 from deliverylens.sources.tables import materialise
 
 SMALL = Sizes(words=40, endings=16, own_count=3, classes=6, rounds=5)
@@ -87,6 +88,32 @@ def test_words_outside_memory_find_the_class_of_their_like(spark):
     assert len(found) == 2 and all(len(c) == 1 for c in found.values()) and found[b"l"] != found[b"r"]
 
 
+def test_blocks_name_each_word_once_and_leave_the_classes_as_they_are(spark):
+    """Many texts share a block, which spells a word outside memory once, however often it occurs; block size changes no class."""
+    rng = random.Random(11)
+    names = [a + b for a in "abcdefghij" for b in "uvwxyz"]
+    rows = [(i, " ".join(rng.choices(names, range(len(names), 0, -1), k=rng.randrange(30)))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).selectExpr("*", "doc_id % 7 = 2 held_out")
+    words, _ = frequent_words(count_words(docs.where("not held_out")), SMALL.words)
+    found = []
+    for most in (1 << 20, 200):
+        encoded, _ = materialise(encode_texts(docs, words, SMALL, most), "test", rows_at_once=1)
+        blocks = {r.block: r for r in encoded.collect()}
+        assert sorted(d for r in blocks.values() for d in r.docs) == list(range(200))
+        assert all(len(set(r.others)) == len(r.others) and r.held_out == (d % 7 == 2) for r in blocks.values() for d in r.docs)
+        others = cluster_words(encoded, SMALL).others.collect()
+        assert all(blocks[p.block].others[p.number] == r.word for r in others for p in r.places)
+        assert sum(len(r.places) for r in others) == sum(len(r.others) for r in blocks.values())
+        found.append((len(blocks), sorted((r.word, r.n, r["class"]) for r in others)))
+    assert found[0][0] == 2 and found[1][0] > 10 and found[0][1] == found[1][1]
+
+
+def test_words_stay_whole_across_batches():
+    rows = pa.RecordBatch.from_pydict({"word": [b"a", b"a", b"b", b"b", b"b", b"b", b"c"], "at": range(7)})
+    parts = list(whole_words(iter([rows.slice(0, 1), rows.slice(1, 2), rows.slice(3, 1), rows.slice(4, 0), rows.slice(4)])))
+    assert [p.column("at").to_pylist() for p in parts] == [[0, 1], [2, 3, 4, 5], [6]]
+
+
 def test_classes_beat_single_words_on_held_out_texts(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     got = [r for r in score_texts(docs, Sizes(words=2_000, endings=256, classes=24)).collect() if r.held_out]
